@@ -6,9 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.session import ensure_importable
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
+    ensure_importable(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -18,6 +18,10 @@ if str(ROOT) not in sys.path:
 def spark():
     from pyspark.sql import SparkSession
 
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (str(ROOT), os.environ.get("PYTHONPATH", "")) if p
+    )
+
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[8]")
