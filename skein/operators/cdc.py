@@ -563,3 +563,76 @@ def _ieee(hx: str, off: str, nbytes: int) -> Column:
         f"when {exp} = 2047 then if({frac} = 0, {sign} * double('inf'), double('nan')) "
         f"else {sign} * (1 + {frac} / 4503599627370496.0D) * power(2, {exp} - 1023) end"
     )
+
+
+_RECORDS_TYPE = "array<struct<off:bigint,hdr:int,pay:int,rt:int>>"
+
+
+def cdc_records(segments: DataFrame) -> DataFrame:
+    """Cut landed binary log segments into a record table.
+
+    ``segments`` has ``source``, ``first_seq`` (the log position of the
+    segment's first record) and ``value``: big-endian records packed back
+    to back, each ``i32 header_size, i32 payload_size, i32 scheme, i32
+    rec_type``, then the type's header fields, then the payload.  A segment
+    holds whole records.  Records of unknown types are skipped by their
+    total length; records whose header carries no seq (schema records) take
+    their position in the log.  The walk is an ``aggregate`` over the
+    segment's bytes, so each segment is cut in the task that reads it.
+    """
+    hx = "_seg_hx"
+    walk = f"""
+      aggregate(
+        if(_seg_n >= 1, sequence(1, _seg_n), cast(array() as array<int>)),
+        named_struct('pos', cast(0 as bigint), 'done', false, 'recs', cast(array() as {_RECORDS_TYPE})),
+        (acc, i) -> if(acc.done, acc,
+          if({be_uint(hx, 'acc.pos', 4)} is not null and {be_uint(hx, 'acc.pos + 4', 4)} is not null
+             and {be_uint(hx, 'acc.pos', 4)} >= 16
+             and length({hx}) >= 2 * (acc.pos + {be_uint(hx, 'acc.pos', 4)} + {be_uint(hx, 'acc.pos + 4', 4)}),
+             named_struct('pos', acc.pos + {be_uint(hx, 'acc.pos', 4)} + {be_uint(hx, 'acc.pos + 4', 4)},
+                          'done', false,
+                          'recs', array_append(acc.recs, named_struct(
+                              'off', acc.pos,
+                              'hdr', cast({be_uint(hx, 'acc.pos', 4)} as int),
+                              'pay', cast({be_uint(hx, 'acc.pos + 4', 4)} as int),
+                              'rt', cast({be_int(hx, 'acc.pos + 12', 4)} as int)))),
+             named_struct('pos', acc.pos, 'done', true, 'recs', acc.recs))),
+        acc -> acc.recs)
+    """
+    recs = (
+        segments.where(F.col("value").isNotNull())
+        .withColumn(hx, F.hex("value"))
+        .withColumn("_seg_n", F.expr("cast(floor(octet_length(value) / 16) as int)"))
+        .select("source", "first_seq", "value", hx, F.posexplode(F.expr(walk)).alias("_i", "r"))
+        .where(F.col("r.rt").isin(*KNOWN_TYPES))
+    )
+    o = "r.off"
+
+    def i32(at: str) -> Column:
+        return F.expr(f"cast({be_int(hx, f'{o} + {at}', 4)} as int)")
+
+    def i64(at: str) -> Column:
+        return F.expr(f"cast({be_int(hx, f'{o} + {at}', 8)} as bigint)")
+
+    rt = F.col("r.rt")
+    has_seq = rt != SCHEMA
+    n_var = ((F.col("r.hdr") - 36) / 4).cast("int")
+    var_lengths = F.transform(
+        F.when(n_var > 0, F.sequence(F.lit(0), n_var - 1)).otherwise(F.array().cast("array<int>")),
+        lambda k: F.conv(F.substring(F.col(hx), (F.col("r.off") + 36 + k * 4) * 2 + 1, 8), 16, 10).cast("int"),
+    )
+    return recs.select(
+        "source",
+        F.when(has_seq, i64("16")).otherwise(F.col("first_seq") + F.col("_i")).alias("seq"),
+        rt.alias("rec_type"),
+        F.when(has_seq, i32("24")).alias("txn_id"),
+        F.when(rt.isin(*ROW_TYPES, TRUNCATE), i32("28")).when(rt == SCHEMA, i32("16")).alias("table_id"),
+        F.when(rt.isin(*ROW_TYPES), i32("32")).when(rt == SCHEMA, i32("20")).alias("flags"),
+        F.when(rt.isin(BEGIN, COMMIT), i64("28")).alias("epoch_s"),
+        F.when(rt == BEGIN, i32("36")).alias("user_id"),
+        F.col("r.hdr").alias("header_size"),
+        F.col("r.pay").alias("payload_size"),
+        i32("8").alias("scheme"),
+        F.when(rt.isin(*ROW_TYPES), var_lengths).alias("var_lengths"),
+        F.expr("substring(value, cast(r.off + r.hdr + 1 as int), r.pay)").alias("payload"),
+    )
