@@ -1,64 +1,58 @@
 """Column expressions that read fixed-width fields out of binary values.
 
-Every helper works on the upper-case hex text of a binary column (two
-characters per byte), so the whole decode stays inside Spark's SQL
-expression engine: no Python runs per row.  Offsets are 0-based byte
+Fields are sliced straight from the binary column (``substring`` on binary
+is a constant-time byte slice) and only the few bytes of a field are turned
+into hex to read them as a number, so the whole decode stays inside Spark's
+SQL expression engine with no Python per row.  Offsets are 0-based byte
 offsets given as SQL expressions; a field that does not fit in the value
 reads as NULL instead of a partial number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def fits(b: str, off: str, nbytes: int | str) -> str:
+    """SQL condition: bytes [off, off + nbytes) lie inside binary ``b``."""
+    return f"(octet_length({b}) >= ({off}) + ({nbytes}))"
 
-def hex_text(col: str | Column) -> Column:
-    """Upper-case hex of a binary column, two characters per byte."""
-    return F.hex(col if isinstance(col, Column) else F.col(col))
 
+def _slice_hex(b: str, off: str, nbytes: int | str) -> str:
+    return f"hex(substring({b}, cast(({off}) + 1 as int), cast({nbytes} as int)))"
 
-def fits(hx: str, off: str, nbytes: int | str) -> str:
-    """SQL condition: bytes [off, off + nbytes) lie inside the hex text."""
-    return f"(length({hx}) >= 2 * (({off}) + ({nbytes})))"
 
-
-def be_uint(hx: str, off: str, nbytes: int) -> str:
+def be_uint(b: str, off: str, nbytes: int) -> str:
     """SQL expression for an unsigned big-endian integer, NULL if out of range."""
     return (
-        f"if({fits(hx, off, nbytes)}, "
-        f"cast(conv(substr({hx}, 2 * ({off}) + 1, {2 * nbytes}), 16, 10) as bigint), "
-        f"cast(null as bigint))"
+        f"if({fits(b, off, nbytes)}, "
+        f"cast(conv({_slice_hex(b, off, nbytes)}, 16, 10) as bigint), cast(null as bigint))"
     )
 
 
-def le_uint(hx: str, off: str, nbytes: int) -> str:
+def le_uint(b: str, off: str, nbytes: int) -> str:
     """SQL expression for an unsigned little-endian integer, NULL if out of range."""
-    pairs = ", ".join(
-        f"substr({hx}, 2 * ({off}) + {2 * i + 1}, 2)" for i in reversed(range(nbytes))
-    )
+    pairs = ", ".join(_slice_hex(b, f"({off}) + {i}", 1) for i in reversed(range(nbytes)))
     return (
-        f"if({fits(hx, off, nbytes)}, "
+        f"if({fits(b, off, nbytes)}, "
         f"cast(conv(concat({pairs}), 16, 10) as bigint), cast(null as bigint))"
     )
 
 
-def uint(hx: str, off: str, nbytes: int, little: str | None = None) -> str:
-    """Unsigned integer in the byte order chosen per row by the SQL boolean `little`."""
+def uint(b: str, off: str, nbytes: int, little: str | None = None) -> str:
+    """Unsigned integer in the byte order chosen per row by the SQL boolean ``little``."""
     if little is None:
-        return be_uint(hx, off, nbytes)
-    return f"if({little}, {le_uint(hx, off, nbytes)}, {be_uint(hx, off, nbytes)})"
+        return be_uint(b, off, nbytes)
+    return f"if({little}, {le_uint(b, off, nbytes)}, {be_uint(b, off, nbytes)})"
 
 
-def be_int(hx: str, off: str, nbytes: int) -> str:
+def be_int(b: str, off: str, nbytes: int) -> str:
     """SQL expression for a signed (two's complement) big-endian integer."""
     if nbytes >= 8:
         # A negative target base makes conv() read the digits as a signed 64-bit value.
         return (
-            f"if({fits(hx, off, nbytes)}, "
-            f"cast(conv(substr({hx}, 2 * ({off}) + 1, 16), 16, -10) as bigint), cast(null as bigint))"
+            f"if({fits(b, off, nbytes)}, "
+            f"cast(conv({_slice_hex(b, off, 8)}, 16, -10) as bigint), cast(null as bigint))"
         )
-    u = be_uint(hx, off, nbytes)
+    u = be_uint(b, off, nbytes)
     half = 1 << (8 * nbytes - 1)
     full = 1 << (8 * nbytes)
     return f"if({u} >= {half}, {u} - {full}, {u})"
@@ -80,3 +74,8 @@ def dotted(hex_expr: str) -> str:
 def mac(hex_expr: str) -> str:
     """SQL: lower-case hex pairs joined by ':' (an Ethernet address for 6 bytes)."""
     return f"lower(array_join(regexp_extract_all({hex_expr}, '(..)', 1), ':'))"
+
+
+def slice_hex(b: str, off: str, nbytes: int | str) -> str:
+    """SQL: hex text of ``nbytes`` bytes of ``b`` at ``off``."""
+    return _slice_hex(b, off, nbytes)

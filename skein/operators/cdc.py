@@ -494,9 +494,7 @@ def cdc_rows(
     w = dict(WIRE_WIDTHS)
     if widths:
         w.update({k.upper(): v for k, v in widths.items()})
-    rows = log.where(F.col("rec_type").isin(*ROW_TYPES) & (F.col("table_id") == table_id)).withColumn(
-        "_hx", F.hex("payload")
-    )
+    rows = log.where(F.col("rec_type").isin(*ROW_TYPES) & (F.col("table_id") == table_id))
     exprs: dict[str, Column] = {}
     off = 0
     for name, tname, ttext in schema_columns:
@@ -510,14 +508,14 @@ def cdc_rows(
         o = str(off)
         if tname in ("SMALLINT", "INTEGER", "SERIAL", "BIGINT", "INT8"):
             spark_type = {2: "smallint", 4: "int"}.get(n, "bigint")
-            exprs[name] = F.expr(f"cast({be_int('_hx', o, n)} as {spark_type})")
+            exprs[name] = F.expr(f"cast({be_int('payload', o, n)} as {spark_type})")
         elif tname in ("SMALLFLOAT", "REAL", "FLOAT", "DOUBLE"):
-            exprs[name] = _ieee("_hx", o, n)
+            exprs[name] = _ieee("payload", o, n)
         elif tname in ("DECIMAL", "NUMERIC", "MONEY"):
             p = int(args.group(1)) if args else 16
             sc = int(args.group(2)) if args and args.group(2) else 0
             exprs[name] = F.expr(
-                f"cast(cast({be_int('_hx', o, n)} as decimal(38,0)) / power(10, {sc}) "
+                f"cast(cast({be_int('payload', o, n)} as decimal(38,0)) / power(10, {sc}) "
                 f"as decimal({max(p, sc)},{sc}))"
             )
         elif tname == "CHAR":
@@ -580,7 +578,7 @@ def cdc_records(segments: DataFrame) -> DataFrame:
     their position in the log.  The walk is an ``aggregate`` over the
     segment's bytes, so each segment is cut in the task that reads it.
     """
-    hx = "_seg_hx"
+    hx = "value"
     walk = f"""
       aggregate(
         if(_seg_n >= 1, sequence(1, _seg_n), cast(array() as array<int>)),
@@ -588,7 +586,7 @@ def cdc_records(segments: DataFrame) -> DataFrame:
         (acc, i) -> if(acc.done, acc,
           if({be_uint(hx, 'acc.pos', 4)} is not null and {be_uint(hx, 'acc.pos + 4', 4)} is not null
              and {be_uint(hx, 'acc.pos', 4)} >= 16
-             and length({hx}) >= 2 * (acc.pos + {be_uint(hx, 'acc.pos', 4)} + {be_uint(hx, 'acc.pos + 4', 4)}),
+             and octet_length({hx}) >= acc.pos + {be_uint(hx, 'acc.pos', 4)} + {be_uint(hx, 'acc.pos + 4', 4)},
              named_struct('pos', acc.pos + {be_uint(hx, 'acc.pos', 4)} + {be_uint(hx, 'acc.pos + 4', 4)},
                           'done', false,
                           'recs', array_append(acc.recs, named_struct(
@@ -601,9 +599,8 @@ def cdc_records(segments: DataFrame) -> DataFrame:
     """
     recs = (
         segments.where(F.col("value").isNotNull())
-        .withColumn(hx, F.hex("value"))
         .withColumn("_seg_n", F.expr("cast(floor(octet_length(value) / 16) as int)"))
-        .select("source", "first_seq", "value", hx, F.posexplode(F.expr(walk)).alias("_i", "r"))
+        .select("source", "first_seq", "value", F.posexplode(F.expr(walk)).alias("_i", "r"))
         .where(F.col("r.rt").isin(*KNOWN_TYPES))
     )
     o = "r.off"
@@ -619,7 +616,7 @@ def cdc_records(segments: DataFrame) -> DataFrame:
     n_var = ((F.col("r.hdr") - 36) / 4).cast("int")
     var_lengths = F.transform(
         F.when(n_var > 0, F.sequence(F.lit(0), n_var - 1)).otherwise(F.array().cast("array<int>")),
-        lambda k: F.conv(F.substring(F.col(hx), (F.col("r.off") + 36 + k * 4) * 2 + 1, 8), 16, 10).cast("int"),
+        lambda k: F.conv(F.hex(F.substring(F.col("value"), (F.col("r.off") + 37 + k * 4).cast("int"), F.lit(4))), 16, 10).cast("int"),
     )
     return recs.select(
         "source",

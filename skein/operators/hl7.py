@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skein.functions import hl7text as T
 from skein.functions.ordering import number_within
+from skein.functions.plan import materialize
 
 SEG_TYPE = "array<struct<seg_no:int,seg_type:string,fields:array<string>>>"
 GROUP_COLUMNS = ["msg_id", "group_no", "segments"]
@@ -38,7 +39,7 @@ def with_segments(df: DataFrame, body: str = "body") -> DataFrame:
             T.segment_fields(s, F.col("delims")).alias("fields"),
         ),
     )
-    return out.withColumn("segs", F.when(F.col("delims").isNotNull(), segs).cast(SEG_TYPE))
+    return materialize(out.withColumn("segs", F.when(F.col("delims").isNotNull(), segs).cast(SEG_TYPE)))
 
 
 def hl7_segments(df: DataFrame, types: Iterable[str] | None = None) -> DataFrame:

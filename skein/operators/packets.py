@@ -20,7 +20,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.functions.binary import be_uint, dotted, fits, hex_pairs, mac, uint
+from skein.functions.plan import materialize
+from skein.functions.binary import be_uint, dotted, fits, hex_pairs, mac, slice_hex, uint
 
 PCAP_MAGIC = "A1B2C3D4"  # classic pcap magic, as written by a big-endian writer
 PCAP_MAGIC_SWAPPED = "D4C3B2A1"  # the same magic read from a little-endian file
@@ -48,8 +49,8 @@ def pcap_records(df: DataFrame, value: str = "value", key: str = "msg_id") -> Da
     NULL or empty values give no rows; a record cut short by the end of the
     value ends the walk.
     """
-    hx = "_pc_hx"
-    little = f"(substr({hx}, 1, 8) = '{PCAP_MAGIC_SWAPPED}')"
+    hx = value
+    little = "_pc_little"
 
     def cap_len(off: str) -> str:
         return uint(hx, f"{off} + 8", 4, little)
@@ -66,13 +67,12 @@ def pcap_records(df: DataFrame, value: str = "value", key: str = "msg_id") -> Da
              named_struct('pos', acc.pos, 'done', true, 'recs', acc.recs))),
         acc -> acc.recs)
     """
+    magic = F.hex(F.substring(value, 1, 4))
     recs = (
-        df.where(F.col(value).isNotNull())
-        .withColumn(hx, F.hex(value))
-        .where(F.substring(hx, 1, 8).isin(PCAP_MAGIC, PCAP_MAGIC_SWAPPED))
+        df.where(F.col(value).isNotNull() & magic.isin(PCAP_MAGIC, PCAP_MAGIC_SWAPPED))
+        .withColumn("_pc_little", magic == PCAP_MAGIC_SWAPPED)
         .withColumn("_pc_n", F.expr(f"cast(floor((octet_length({value}) - 24) / 16) as int)"))
         .withColumn("link_type", F.expr(f"cast({uint(hx, '20', 4, little)} as int)"))
-        .withColumn("_pc_little", F.expr(little))
         .select("*", F.posexplode(F.expr(walk)).alias("rec_no", "_pc_rec"))
     )
     off = "_pc_rec.off"
@@ -92,10 +92,6 @@ def pcap_records(df: DataFrame, value: str = "value", key: str = "msg_id") -> Da
     )
 
 
-def _with_frame_hex(df: DataFrame) -> DataFrame:
-    return df.withColumn("_fh", F.hex("frame"))
-
-
 def ethernet_ip_udp(df: DataFrame) -> DataFrame:
     """Decode Ethernet, VLAN tags, IPv4 and UDP header fields of ``frame``.
 
@@ -105,17 +101,21 @@ def ethernet_ip_udp(df: DataFrame) -> DataFrame:
     field that does not fit in the captured bytes is NULL.  Also adds the
     private offsets ``_ip_off``, ``_udp_off`` used by the RADIUS decoder.
     """
-    fh = "_fh"
+    fh = "frame"
     tpids = "|".join(VLAN_TPIDS)
-    d = _with_frame_hex(df).withColumn(
-        "_tags", F.expr(f"regexp_extract(substr({fh}, 25), '^((?:(?:{tpids})[0-9A-F]{{4}})*)', 1)")
+    d = df.withColumn(
+        "_tags",
+        F.expr(
+            f"regexp_extract(hex(substring({fh}, 13, octet_length({fh}))), "
+            f"'^((?:(?:{tpids})[0-9A-F]{{4}})*)', 1)"
+        ),
     )
     d = d.withColumn("_ntags", F.expr("cast(length(_tags) / 8 as int)"))
     d = d.withColumn("_ip_off", F.expr("14 + 4 * _ntags"))
     d = d.select(
         "*",
-        F.expr(f"if({fits(fh, '0', 6)}, {mac(f'substr({fh}, 1, 12)')}, null)").alias("dst_mac"),
-        F.expr(f"if({fits(fh, '6', 6)}, {mac(f'substr({fh}, 13, 12)')}, null)").alias("src_mac"),
+        F.expr(f"if({fits(fh, '0', 6)}, {mac(slice_hex(fh, '0', 6))}, null)").alias("dst_mac"),
+        F.expr(f"if({fits(fh, '6', 6)}, {mac(slice_hex(fh, '6', 6))}, null)").alias("src_mac"),
         F.expr(
             f"transform(regexp_extract_all(_tags, '(?:{tpids})([0-9A-F]{{4}})', 1), "
             f"t -> cast(conv(t, 16, 10) as int) & 4095)"
@@ -131,11 +131,11 @@ def ethernet_ip_udp(df: DataFrame) -> DataFrame:
         F.expr(f"if({ip}, cast({be_uint(fh, '_ip_off + 9', 1)} as int), null)").alias("protocol"),
         F.expr(
             f"if({ip} and {fits(fh, '_ip_off + 12', 4)}, "
-            f"{dotted(f'substr({fh}, 2 * (_ip_off + 12) + 1, 8)')}, null)"
+            f"{dotted(slice_hex(fh, '_ip_off + 12', 4))}, null)"
         ).alias("src_ip"),
         F.expr(
             f"if({ip} and {fits(fh, '_ip_off + 16', 4)}, "
-            f"{dotted(f'substr({fh}, 2 * (_ip_off + 16) + 1, 8)')}, null)"
+            f"{dotted(slice_hex(fh, '_ip_off + 16', 4))}, null)"
         ).alias("dst_ip"),
         F.expr(f"if({ip}, cast(({be_uint(fh, '_ip_off', 1)} & 15) * 4 as int), null)").alias(
             "ip_header_len"
@@ -174,7 +174,7 @@ def filter_udp(records: DataFrame, ports: Iterable[int] = RADIUS_PORTS) -> DataF
     ).select("msg_id", "rec_no", "dst_port")
 
 
-def with_radius(decoded: DataFrame) -> DataFrame:
+def with_radius(decoded: DataFrame, only_radius: bool = False) -> DataFrame:
     """Add RADIUS fields to rows of ``ethernet_ip_udp`` output.
 
     ``code``, ``packet_id`` (unsigned bytes), ``length`` (16-bit),
@@ -182,12 +182,15 @@ def with_radius(decoded: DataFrame) -> DataFrame:
     while a whole attribute fits in the captured bytes; the walk stops before
     a truncated attribute or one whose length is below 2, and ``truncated``
     tells whether bytes were left over.  ``_rad_len`` is the number of
-    captured bytes after the UDP header.
+    captured bytes after the UDP header; ``only_radius`` keeps only packets
+    with at least the 20 bytes of a RADIUS header, before decoding.
     """
-    fh = "_fh"
+    fh = "frame"
     d = decoded.withColumn("_rad_off", F.expr("_udp_off + 8")).withColumn(
-        "_rad_len", F.expr(f"cast(length({fh}) / 2 - _rad_off as int)")
+        "_rad_len", F.expr(f"cast(octet_length({fh}) - _rad_off as int)")
     )
+    if only_radius:
+        d = d.where(F.col("_rad_len") >= 20)
     avp_len = f"{be_uint(fh, 'acc.pos + 1', 1)}"
     walk = f"""
       aggregate(
@@ -205,7 +208,7 @@ def with_radius(decoded: DataFrame) -> DataFrame:
     """
     ok = "(_rad_len >= 20)"
     d = d.withColumn("_walk", F.expr(f"if({ok}, {walk}, null)"))
-    return d.select(
+    return materialize(d.select(
         "*",
         F.expr(f"if({ok}, cast({be_uint(fh, '_rad_off', 1)} as int), null)").alias("code"),
         F.expr(f"if({ok}, cast({be_uint(fh, '_rad_off + 1', 1)} as int), null)").alias("packet_id"),
@@ -215,8 +218,8 @@ def with_radius(decoded: DataFrame) -> DataFrame:
             "transform(_walk.avps, a -> named_struct('type', a.type, 'length', a.length, "
             "'data', substring(frame, cast(a.off + 3 as int), a.length - 2)))"
         ).alias("avps"),
-        F.expr("_walk.end < length(_fh) / 2").alias("truncated"),
-    )
+        F.expr("_walk.end < octet_length(frame)").alias("truncated"),
+    ))
 
 
 RADIUS_COLUMNS = ["code", "packet_id", "length", "authenticator", "avps", "truncated"]
@@ -229,7 +232,7 @@ def _ipv4_udp(records: DataFrame) -> DataFrame:
 
 def radius_packets(records: DataFrame) -> DataFrame:
     """RADIUS messages of every IPv4 UDP packet on Ethernet, on any port."""
-    d = with_radius(_ipv4_udp(records)).where(F.col("_rad_len") >= 20)
+    d = with_radius(_ipv4_udp(records), only_radius=True)
     return d.select("msg_id", "rec_no", *RADIUS_COLUMNS)
 
 
@@ -364,10 +367,10 @@ def radius_filter(
         .when(~F.col("code").isin(codes), "code")
         .when(~nas_ok, "nas")
     )
-    return d.withColumn("reject_reason", reason).withColumn(
+    return materialize(d.withColumn("reject_reason", reason).withColumn(
         "value",
         F.when(F.col("reject_reason").isNull(), F.concat("_file_header", "_record")),
-    )
+    ))
 
 
 def reject_stats(filtered: DataFrame) -> DataFrame:
