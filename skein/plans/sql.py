@@ -112,7 +112,81 @@ FROM cdc_log l JOIN capture_tables t ON t.table_id = l.table_id
 WHERE l.rec_type IN (40, 41, 42, 43, 119)
 """
 
+BUS_THROUGHPUT_REPORT_SQL = """
+SELECT source,
+  count(*) FILTER (WHERE kind = 'data') AS messages,
+  coalesce(sum(n_bytes) FILTER (WHERE kind = 'data'), 0) AS bytes,
+  count(*) FILTER (WHERE kind = 'retransmit') AS retransmits,
+  count(*) FILTER (WHERE kind = 'recovered') AS recovered,
+  count(*) FILTER (WHERE kind = 'unrecoverable') AS lost,
+  min(ts) AS first_ts, max(ts) AS last_ts,
+  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds,
+  CASE WHEN (epoch_us(max(ts)) - epoch_us(min(ts))) > 0
+       THEN count(*) FILTER (WHERE kind = 'data') / ((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6) ELSE 0 END AS msg_rate,
+  CASE WHEN (epoch_us(max(ts)) - epoch_us(min(ts))) > 0
+       THEN 8 * coalesce(sum(n_bytes) FILTER (WHERE kind = 'data'), 0) / ((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6)
+       ELSE 0 END AS bit_rate
+FROM bus_events GROUP BY source
+"""
+
+THROUGHPUT_WINDOWS_SQL = """
+SELECT to_timestamp(floor(epoch_us(ts) / 1000000)) AS window_start,
+  to_timestamp(floor(epoch_us(ts) / 1000000) + 1) AS window_end, source,
+  count(*) FILTER (WHERE kind = 'data') AS messages,
+  coalesce(sum(n_bytes) FILTER (WHERE kind = 'data'), 0) AS bytes,
+  count(*) FILTER (WHERE kind = 'data') / 1.0 AS msg_rate,
+  8 * coalesce(sum(n_bytes) FILTER (WHERE kind = 'data'), 0) / 1.0 AS bit_rate,
+  count(*) FILTER (WHERE kind = 'retransmit') AS retransmits,
+  count(*) FILTER (WHERE kind = 'recovered') AS recovered,
+  count(*) FILTER (WHERE kind = 'unrecoverable') AS lost
+FROM bus_events WHERE ts IS NOT NULL
+GROUP BY 1, 2, source
+"""
+
+LOSS_DELTAS_SQL = """
+WITH totals AS (
+  SELECT receiver, ts, coalesce(sum(lost), 0) AS total FROM transport_samples GROUP BY receiver, ts
+)
+SELECT receiver, ts, total,
+  greatest(total - coalesce(lag(total) OVER (PARTITION BY receiver ORDER BY ts), 0), 0) AS delta
+FROM totals
+"""
+
+FETCH_STATS_SQL = """
+SELECT url, count(*) AS attempts, count(status) AS connected,
+  count(*) FILTER (WHERE status IS NULL) AS failed,
+  count(*) FILTER (WHERE status = 200) AS ok,
+  count(*) FILTER (WHERE status <> 200 AND (lower(body) LIKE '%tokenexpired%'
+    OR lower(body) LIKE '%badtoken%' OR lower(body) LIKE '%notoken%')) AS token_errors
+FROM http_fetches GROUP BY url
+"""
+
+DROP_EMPTY_SQL = """
+SELECT * FROM feed_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+"""
+
+FEED_ROUTED_DELIVERY_SQL = """
+SELECT msg_id, channel, "partition", "offset",
+  CASE WHEN props['DESTINATION'] IN ('orders', 'billing', 'shipping', 'inventory', 'audit', 'errors',
+    'adt', 'orm', 'oru') THEN props['DESTINATION'] ELSE 'unrouted' END AS topic, value
+FROM feed_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+"""
+
+HL7_STRUCTURE_SQL = """
+SELECT msg_id, len(list_filter(string_split(body, chr(13)), lambda s: s <> '')) AS n_segments,
+  array_to_string(list_transform(list_filter(string_split(body, chr(13)), lambda s: s <> ''),
+    lambda s: substr(s, 1, 3)), ' ') AS types
+FROM hl7_messages WHERE body IS NOT NULL
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
+    "throughput_windows": THROUGHPUT_WINDOWS_SQL,
+    "loss_deltas": LOSS_DELTAS_SQL,
+    "fetch_stats": FETCH_STATS_SQL,
+    "drop_empty": DROP_EMPTY_SQL,
+    "feed_routed_delivery": FEED_ROUTED_DELIVERY_SQL,
+    "hl7_structure": HL7_STRUCTURE_SQL,
     "cdc_changes": CDC_CHANGES_SQL,
     "cdc_committed": CDC_COMMITTED_SQL,
     "cdc_uncommitted": CDC_UNCOMMITTED_SQL,
