@@ -484,7 +484,9 @@ def hl7_assemble(values: DataFrame, escape: bool = True) -> DataFrame:
     message's delimiters.
     """
     key = ["msg_id", "seg_no", "seg_type", "field_no", "rep_no", "comp_no", "sub_no"]
-    leaves = values.repartition("msg_id").groupBy(*key).agg(F.first("value").alias("value"))
+    # Copies of a message give equal leaves: they collapse in the map-side
+    # part of this aggregation, before the shuffle on msg_id.
+    leaves = values.groupBy(*key).agg(F.first("value").alias("value")).repartition("msg_id")
     delims = leaves.where((F.col("seg_type") == "MSH") & (F.col("field_no").isin(1, 2))).groupBy(
         "msg_id"
     ).agg(

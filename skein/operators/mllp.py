@@ -7,9 +7,10 @@ unfinished last frame yield nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.ordering import number_within, scan_within
 from skein.operators.hl7 import mllp_frame, utf8_from_hex
 
 # Each match ends at one marker byte (0x0B start or 0x1C end), anchored at the
@@ -63,22 +64,20 @@ def mllp_reassemble(chunks: DataFrame) -> DataFrame:
     """Rebuild the frames of each connection's byte stream from its chunks.
 
     Chunks join in ``seq`` order per ``conn``; a repeated ``(conn, seq)``
-    counts once.  No connection's bytes are gathered in one place: only
-    the small per-chunk metadata and the frame markers are ordered per
-    connection, and each frame then collects just the slices of the chunks
-    it spans.  Returns conn, frame_no (0-based per connection), body (UTF-8,
-    invalid bytes replaced) and n_bytes.
+    counts once.  No connection's bytes are gathered in one place: the
+    chunk offsets, the frame markers and the frame numbers come from
+    range-partitioned scans (:mod:`skein.functions.ordering`), so even a
+    connection with most of the traffic is ordered by many tasks, and each
+    frame then collects just the slices of the chunks it spans.  Returns
+    conn, frame_no (0-based per connection), body (UTF-8, invalid bytes
+    replaced) and n_bytes.
     """
     c = chunks.where(F.col("value").isNotNull()).dropDuplicates(["conn", "seq"]).withColumn(
         "_len", F.octet_length("value").cast("bigint")
     )
-    by_seq = Window.partitionBy("conn").orderBy("seq")
-    meta = c.select(
-        "conn", "seq", "_len",
-        F.coalesce(
-            F.sum("_len").over(by_seq.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.row_number().over(by_seq).alias("_idx"),
+    meta = number_within(
+        scan_within(c.select("conn", "seq", "_len"), ["conn"], ["seq"], sum_col="_len", sum_name="_off"),
+        ["conn"], ["seq"], "_idx",
     )
     marks = chunk_markers(c.select("conn", "seq", "value")).select(
         "conn", "seq", F.explode("_marks").alias("m")
@@ -86,22 +85,22 @@ def mllp_reassemble(chunks: DataFrame) -> DataFrame:
     marks = marks.join(meta.select("conn", "seq", "_off", "_idx"), ["conn", "seq"]).select(
         "conn", "_idx", (F.col("_off") + F.col("m.pos")).alias("_abs"), F.col("m.kind").alias("_kind")
     )
-    by_pos = Window.partitionBy("conn").orderBy("_abs")
-    frames = marks.select(
-        "conn", "_idx", "_abs", "_kind",
-        F.lag("_kind").over(by_pos).alias("_pk"),
-        F.lag("_abs").over(by_pos).alias("_start"),
-        F.lag("_idx").over(by_pos).alias("_first_idx"),
-    ).where((F.col("_kind") == "1C") & (F.col("_pk") == "0B"))
-    frames = frames.select(
-        "conn", "_start", F.col("_abs").alias("_end"), "_first_idx", F.col("_idx").alias("_last_idx"),
-        (F.row_number().over(Window.partitionBy("conn").orderBy("_start")) - 1).cast("bigint").alias("frame_no"),
+    marks = scan_within(marks, ["conn"], ["_abs"], prev_cols=["_kind", "_abs", "_idx"], prev_name="_p")
+    frames = marks.where((F.col("_kind") == "1C") & (F.col("_p._kind") == "0B")).select(
+        "conn", F.col("_p._abs").alias("_start"), F.col("_abs").alias("_end"),
+        F.col("_p._idx").alias("_first_idx"), F.col("_idx").alias("_last_idx"),
+    )
+    frames = number_within(frames, ["conn"], ["_start"], "frame_no").withColumn(
+        "frame_no", F.col("frame_no") - 1
     )
     spans = frames.select(
         "conn", "frame_no", "_start", "_end",
         F.explode(F.sequence("_first_idx", "_last_idx")).alias("_idx"),
     )
-    pieces = spans.join(c.join(meta, ["conn", "seq", "_len"]).select("conn", "_idx", "_off", "_len", "value"), ["conn", "_idx"])
+    pieces = spans.join(
+        c.join(meta.select("conn", "seq", "_off", "_idx"), ["conn", "seq"]).select("conn", "_idx", "_off", "_len", "value"),
+        ["conn", "_idx"],
+    )
     lo = F.greatest(F.col("_start") + 1, F.col("_off"))
     hi = F.least(F.col("_end") - 1, F.col("_off") + F.col("_len") - 1)
     pieces = pieces.select(
