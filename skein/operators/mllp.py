@@ -75,9 +75,9 @@ def mllp_reassemble(chunks: DataFrame) -> DataFrame:
     c = chunks.where(F.col("value").isNotNull()).dropDuplicates(["conn", "seq"]).withColumn(
         "_len", F.octet_length("value").cast("bigint")
     )
-    meta = number_within(
-        scan_within(c.select("conn", "seq", "_len"), ["conn"], ["seq"], sum_col="_len", sum_name="_off"),
-        ["conn"], ["seq"], "_idx",
+    meta = scan_within(
+        c.select("conn", "seq", "_len", F.lit(1).alias("_one")), ["conn"], ["seq"],
+        sums={"_off": "_len", "_idx": "_one"},
     )
     marks = chunk_markers(c.select("conn", "seq", "value")).select(
         "conn", "seq", F.explode("_marks").alias("m")
