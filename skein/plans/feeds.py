@@ -11,7 +11,10 @@ from skein.operators import http as HT
 from skein.operators import metrics as MT
 from skein.operators import routes as R
 from skein.plans.common import table, work_dir
+from skein.session import ensure_importable
 from skein.sources import sinks
+from skein.sources.files import read_landed
+from skein.streaming.jobs import run_to_files
 
 # Parameters of the registered filter and split jobs over the landed feed.
 WHOLE_BODY_PATTERN = r"[^<{]*\border\b.*"  # text bodies that mention an order, not XML or JSON
@@ -167,10 +170,16 @@ def named_transform(spark, data_dir):
 
 
 def feed_routed_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver non-empty records to their topics, one folder per topic; returns what was written."""
+    """Deliver non-empty records to their topics as a checkpointed stream, one folder per topic.
+
+    The landed table is read as a file stream and written through the
+    exactly-once file sink, so a restart from the checkpoint repeats no
+    message.  Returns what was written.
+    """
     base = work_dir(spark, "feed_routed_delivery", out_dir)
-    routed = E.routed(_feed(spark, data_dir))
-    sinks.write_routed(routed, f"{base}/topics")
+    ensure_importable(spark)
+    stream = read_landed(spark, data_dir, "feed_messages", stream=True)
+    run_to_files(E.routed(stream), f"{base}/topics", f"{base}/checkpoint", partition_by=["topic"])
     return sinks.read_routed(spark, f"{base}/topics").select(
         "msg_id", "channel", "partition", "offset", "topic", "value"
     )
