@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions import hl7text as T
@@ -26,8 +26,14 @@ GROUP_COLUMNS = ["msg_id", "group_no", "segments"]
 
 # --------------------------------------------------------------- segments
 
-def with_segments(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``delims`` and ``segs`` (NULL for bodies that do not start with MSH)."""
+def with_segments(df: DataFrame, body: str = "body", keep: Sequence[str] | None = ("msg_id",)) -> DataFrame:
+    """Add ``delims`` and ``segs`` (NULL for bodies that do not start with MSH).
+
+    Only ``keep`` columns and the body are carried (all columns when
+    ``keep`` is None), so the scan reads no more than the job needs.
+    """
+    if keep is not None:
+        df = df.select(*keep, body)
     d = T.Delims(F.col(body))
     out = df.withColumn("delims", d.all)
     texts = T.segment_texts(F.col(body))
@@ -66,14 +72,17 @@ def hl7_values(df: DataFrame) -> DataFrame:
 
     Field numbers are standard: MSH-1 is the field separator and MSH-2 the
     encoding characters, both kept literal.  Empty leaves are rows with ''.
+    One pass over the segments: for MSH the separator is put in front of
+    the fields so that every field's number is its position.
     """
     seg = hl7_segments(df)
     dl = T.delim_columns(F.col("delims"))
     is_msh = F.col("seg_type") == "MSH"
+    numbered = F.when(is_msh, F.concat(F.array(dl["field"]), F.col("fields"))).otherwise(F.col("fields"))
     fields = seg.select(
-        "msg_id", "seg_no", "seg_type", "delims", F.posexplode("fields").alias("_fi", "ftext")
-    ).withColumn("field_no", (F.col("_fi") + F.when(is_msh, 2).otherwise(1)).cast("int"))
-    literal = is_msh & (F.col("field_no") == 2)
+        "msg_id", "seg_no", "seg_type", "delims", F.posexplode(numbered).alias("_fi", "ftext")
+    ).withColumn("field_no", (F.col("_fi") + 1).cast("int"))
+    literal = is_msh & F.col("field_no").isin(1, 2)
     reps = fields.select(
         "*",
         F.posexplode(
@@ -98,18 +107,13 @@ def hl7_values(df: DataFrame) -> DataFrame:
             )
         ).alias("_si", "stext"),
     )
-    leaves = subs.select(
+    return subs.select(
         "msg_id", "seg_no", "seg_type", "field_no",
         (F.col("_ri") + 1).cast("int").alias("rep_no"),
         (F.col("_ci") + 1).cast("int").alias("comp_no"),
         (F.col("_si") + 1).cast("int").alias("sub_no"),
         F.when(literal, F.col("stext")).otherwise(T.unescape(F.col("stext"), F.col("delims"))).alias("value"),
     )
-    separators = seg.where(is_msh).select(
-        "msg_id", "seg_no", "seg_type", F.lit(1).alias("field_no"), F.lit(1).alias("rep_no"),
-        F.lit(1).alias("comp_no"), F.lit(1).alias("sub_no"), dl["field"].alias("value"),
-    )
-    return separators.unionByName(leaves)
 
 
 # ---------------------------------------------------------------- headers
@@ -475,63 +479,60 @@ def hl7_to_xml(df: DataFrame) -> DataFrame:
 def hl7_assemble(values: DataFrame, escape: bool = True) -> DataFrame:
     """Rebuild message text from a leaf table.
 
-    Leaves are grouped level by level (subcomponents, components,
-    repetitions, fields, segments), each level joined by its separator up
-    to the highest number present, after one shuffle on ``msg_id``: every
-    later aggregation's keys contain ``msg_id``, so Spark keeps that
-    partitioning.  Repeated leaves at one position (from repeated messages)
-    count once.  MSH-1 and MSH-2 are written literally and give the
-    message's delimiters.
+    Leaves are ordered by position within each message; each leaf is
+    preceded by the separators that lead from the previous leaf to it (a
+    segment break, then as many field, repetition, component and
+    subcomponent separators as the position numbers advance), so missing
+    positions come out empty and one ordered ``collect_list`` per message
+    gives the text.  Repeated leaves at one position (from repeated
+    messages) count once and collapse before the shuffle on ``msg_id``;
+    the window and the final aggregation reuse that partitioning.  MSH-1
+    and MSH-2 are written literally and give the message's delimiters.
     """
     key = ["msg_id", "seg_no", "seg_type", "field_no", "rep_no", "comp_no", "sub_no"]
-    # Copies of a message give equal leaves: they collapse in the map-side
-    # part of this aggregation, before the shuffle on msg_id.
     leaves = values.groupBy(*key).agg(F.first("value").alias("value")).repartition("msg_id")
-    delims = leaves.where((F.col("seg_type") == "MSH") & (F.col("field_no").isin(1, 2))).groupBy(
-        "msg_id"
-    ).agg(
+    per_msg = Window.partitionBy("msg_id")
+    is_msh = F.col("seg_type") == "MSH"
+    d = leaves.withColumn(
+        "delims",
         F.concat(
-            F.max(F.when(F.col("field_no") == 1, F.col("value"))),
-            F.max(F.when(F.col("field_no") == 2, F.col("value"))),
-        ).alias("delims")
-    )
-    d = leaves.join(delims, "msg_id")
+            F.max(F.when(is_msh & (F.col("field_no") == 1), F.col("value"))).over(per_msg),
+            F.max(F.when(is_msh & (F.col("field_no") == 2), F.col("value"))).over(per_msg),
+        ),
+    ).where(F.col("delims").isNotNull() & ~(is_msh & (F.col("field_no") == 1)))
     dl = T.delim_columns(F.col("delims"))
-    literal = (F.col("seg_type") == "MSH") & F.col("field_no").isin(1, 2)
+    literal = is_msh & (F.col("field_no") == 2)
     text = F.col("value")
     if escape:
         text = F.when(literal, text).otherwise(T.escape(text, F.col("delims")))
-    d = d.withColumn("value", F.coalesce(text, F.lit("")))
-
-    # array_join cannot take a per-row separator, so pieces are joined with a
-    # private marker that is then replaced by the message's separator.
-    marker = "\u0000"
-
-    def level(df: DataFrame, keys: list[str], num: str, sep: Column) -> DataFrame:
-        g = df.groupBy(*keys, "delims").agg(
-            F.map_from_entries(F.collect_list(F.struct(num, "value"))).alias("_m"),
-            F.max(num).alias("_max"),
+    order = ["seg_no", "field_no", "rep_no", "comp_no", "sub_no"]
+    w = Window.partitionBy("msg_id").orderBy(*order)
+    d = d.withColumn("_prev", F.lag(F.struct(*order)).over(w))
+    prev = F.col("_prev")
+    new_seg = prev.isNull() | (prev["seg_no"] != F.col("seg_no"))
+    f, r, c, sub = (F.col(x) for x in order[1:])
+
+    def rep(sep: Column, n: Column) -> Column:
+        return F.repeat(sep, F.greatest(n, F.lit(0)))
+
+    lead_in = F.concat(rep(dl["rep"], r - 1), rep(dl["comp"], c - 1), rep(dl["sub"], sub - 1))
+    base = F.when(is_msh, F.lit(1)).otherwise(F.lit(0))
+    prefix = (
+        F.when(
+            new_seg,
+            F.concat(F.when(prev.isNotNull(), F.lit(T.CR)).otherwise(F.lit("")), F.col("seg_type"),
+                     rep(dl["field"], f - base), lead_in),
         )
-        joined = F.array_join(
-            F.transform(F.sequence(F.lit(1), F.col("_max")), lambda i: F.coalesce(F.col("_m")[i], F.lit(""))),
-            marker,
-        )
-        return g.select(*keys, "delims", F.replace(joined, F.lit(marker), sep).alias("value"))
-
-    comps = level(d, key[:-1], "sub_no", dl["sub"])
-    reps = level(comps, key[:-2], "comp_no", dl["comp"])
-    fields = level(reps, key[:-3], "rep_no", dl["rep"])
-    # MSH-1 is the separator itself; number the other MSH fields from 1.
-    is_msh = F.col("seg_type") == "MSH"
-    fields = fields.where(~(is_msh & (F.col("field_no") == 1))).withColumn(
-        "field_no", F.when(is_msh, F.col("field_no") - 1).otherwise(F.col("field_no"))
+        .when(f > prev["field_no"], F.concat(rep(dl["field"], f - prev["field_no"]), lead_in))
+        .when(r > prev["rep_no"], F.concat(rep(dl["rep"], r - prev["rep_no"]), rep(dl["comp"], c - 1), rep(dl["sub"], sub - 1)))
+        .when(c > prev["comp_no"], F.concat(rep(dl["comp"], c - prev["comp_no"]), rep(dl["sub"], sub - 1)))
+        .otherwise(rep(dl["sub"], sub - prev["sub_no"]))
     )
-    segs = level(fields, ["msg_id", "seg_no", "seg_type"], "field_no", dl["field"])
-    segs = segs.withColumn("value", F.concat(F.col("seg_type"), dl["field"], F.col("value")))
-    msgs = segs.groupBy("msg_id").agg(
-        F.array_sort(F.collect_list(F.struct("seg_no", "value"))).alias("_s")
+    pieces = d.select("msg_id", *order, F.concat(prefix, F.coalesce(text, F.lit(""))).alias("_piece"))
+    msgs = pieces.groupBy("msg_id").agg(
+        F.array_sort(F.collect_list(F.struct(*order, "_piece"))).alias("_p")
     )
-    return msgs.select("msg_id", F.array_join(F.transform("_s", lambda s: s["value"]), T.CR).alias("body"))
+    return msgs.select("msg_id", F.array_join(F.transform("_p", lambda p: p["_piece"]), "").alias("body"))
 
 
 # ------------------------------------------------------------------- acks
