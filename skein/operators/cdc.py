@@ -11,9 +11,10 @@ the matching is positional.  For every record we look, within the same
 * the next later terminator (COMMIT or ROLLBACK), which tells how it ends.
 
 Both come from running ``last(..., ignorenulls)`` frames over one window
-partitioning, so the whole classification costs a single shuffle on
-``(source, txn_id)``; the backward-looking frame runs in descending order so
-that neither frame has to be recomputed per row.
+partitioning on ``(source, txn_id, seq chunk)``, so the classification
+costs a single shuffle of the log and a hot id is split by log position; a
+small table of per-chunk first and last control records carries the frames
+across chunks (:func:`skein.functions.ordering.fill_within`).
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.binary import be_int, be_uint
+from skein.functions.ordering import fill_within
 from skein.functions.sizing import bounded_broadcast, is_small
 
 # Record types of the change log.
@@ -67,7 +69,7 @@ def cdc_changes(log: DataFrame) -> DataFrame:
     )
 
 
-def transaction_context(log: DataFrame) -> DataFrame:
+def transaction_context(log: DataFrame, chunk_span: int = 1 << 16) -> DataFrame:
     """Control and change records with their positional transaction context.
 
     Adds ``prev_ctl`` (type of the latest earlier control record with the
@@ -75,24 +77,19 @@ def transaction_context(log: DataFrame) -> DataFrame:
     ``term_epoch_s`` (the next later COMMIT or ROLLBACK with that id), and
     ``is_open`` (the transaction is open at this record: ``prev_ctl`` is
     BEGIN).  Schema, timeout, error and unknown records are left out before
-    the shuffle.
+    the shuffle.  Rows are windowed per id and per ``chunk_span`` log
+    positions, so an id reused all through the log, or one very long
+    transaction, is spread over many tasks.
     """
     rel = log.where(F.col("rec_type").isin(*CONTROL_TYPES, *ROW_TYPES, TRUNCATE))
-    key = ["source", "txn_id"]
-    before = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    after = (
-        Window.partitionBy(*key)
-        .orderBy(F.col("seq").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     is_term = F.col("rec_type").isin(COMMIT, ROLLBACK)
-    term = F.when(is_term, F.struct("rec_type", "seq", "epoch_s"))
-    ctx = rel.select(
-        "*",
-        F.last(F.when(F.col("rec_type").isin(*CONTROL_TYPES), F.col("rec_type")), True)
-        .over(before)
-        .alias("prev_ctl"),
-        F.last(term, True).over(after).alias("_term"),
+    ctx = fill_within(
+        rel,
+        ["source", "txn_id"],
+        "seq",
+        last_before={"prev_ctl": F.when(F.col("rec_type").isin(*CONTROL_TYPES), F.col("rec_type"))},
+        first_after={"_term": F.when(is_term, F.struct("rec_type", "seq", "epoch_s"))},
+        chunk=F.floor(F.col("seq") / chunk_span),
     )
     return ctx.select(
         *[c for c in rel.columns],
@@ -184,19 +181,18 @@ def cdc_transactions(log: DataFrame, context: DataFrame | None = None) -> DataFr
 
     A transaction starts at a BEGIN whose id is not already open and ends at
     the next COMMIT or ROLLBACK with its id.  Changes are counted to the
-    transaction that is open at them.  The second window reuses the first
-    one's partitioning, and so does the final aggregation.
+    transaction that is open at them.  The opening BEGIN and the changes of
+    one transaction share their next terminator (NULL only for the last,
+    still open, transaction of an id), so ``(source, txn_id, term_seq)``
+    names the transaction and one aggregation with map-side partial
+    counts summarises it, however long it is.
     """
     ctx = context if context is not None else transaction_context(log)
     opening = (F.col("rec_type") == BEGIN) & ~F.col("is_open")
-    running = Window.partitionBy("source", "txn_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    tagged = ctx.withColumn(
-        "begin_seq", F.last(F.when(opening, F.col("seq")), True).over(running)
-    ).where(opening | (F.col("rec_type").isin(*ROW_TYPES, TRUNCATE) & F.col("is_open")))
+    tagged = ctx.where(opening | (F.col("rec_type").isin(*ROW_TYPES, TRUNCATE) & F.col("is_open")))
     is_begin = F.col("rec_type") == BEGIN
-    return tagged.groupBy("source", "txn_id", "begin_seq").agg(
+    return tagged.groupBy("source", "txn_id", "term_seq").agg(
+        F.max(F.when(is_begin, F.col("seq"))).alias("begin_seq"),
         F.max(F.when(is_begin, F.col("user_id"))).alias("user_id"),
         F.max(F.when(is_begin, F.col("epoch_s"))).alias("start_epoch_s"),
         F.max(F.when(is_begin, F.col("term_seq"))).alias("end_seq"),

@@ -25,3 +25,43 @@ def test_poll_renews_token_and_stops(spark):
     rows = sorted((r.url, r.attempt, r.status) for r in HTTP.poll(urls.coalesce(1), fetch, renew).collect())
     assert rows == [("http://x/always", 1, 401), ("http://x/always", 2, 401), ("http://x/always", 3, 401),
                     ("http://x/down", 1, None), ("http://x/expired", 1, 401), ("http://x/expired", 2, 200)]
+
+
+def _brute_polls(rows, max_attempts=3):
+    """The poll rule row by row in plain Python."""
+    words = ("tokenexpired", "badtoken", "notoken")
+
+    def token(status, body):
+        return status != 200 and status is not None and body is not None and any(w in body.lower() for w in words)
+
+    by_url = {}
+    for r in sorted(rows, key=lambda r: (r.url, r.fetched_at, r.attempt, r.status is not None, r.status or 0,
+                                         r.body is not None, r.body or "")):
+        by_url.setdefault(r.url, []).append(r)
+    out = []
+    for url, rs in by_url.items():
+        polls = []
+        for r in rs:
+            if r.attempt == 1:
+                polls.append([r])
+            elif polls:
+                polls[-1].append(r)
+        for p in polls:
+            used = min(len(p), max_attempts)
+            for i, r in enumerate(p[:max_attempts]):
+                if r.status == 200 or not token(r.status, r.body):
+                    used = i + 1
+                    break
+            last = p[used - 1]
+            renewed = any(token(r.status, r.body) for r in p[: used - 1])
+            out.append((url, p[0].fetched_at, used, last.status, last.body, renewed))
+    return sorted(out, key=repr)
+
+
+def test_poll_events_match_row_by_row_rule(spark, small_dir, odd_dir):
+    from skein.operators.http import poll_events
+
+    for d in (small_dir, odd_dir):
+        fetches = spark.read.parquet(f"{d}/http_fetches.parquet")
+        got = sorted((tuple(r) for r in poll_events(fetches).collect()), key=repr)
+        assert got == _brute_polls(fetches.collect())
