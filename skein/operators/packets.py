@@ -295,7 +295,7 @@ def _address_list(spark, addresses) -> tuple[list[str] | None, DataFrame | None]
     if isinstance(addresses, DataFrame):
         col = addresses.columns[0]
         table = addresses.select(F.col(col).alias("_nas_ip")).where(F.col("_nas_ip").isNotNull()).distinct()
-        n = table.count()
+        n = table.limit(MAX_LITERAL_ADDRESSES + 1).count()
         if n <= MAX_LITERAL_ADDRESSES:
             return [r[0] for r in table.collect()], None
         return None, table
