@@ -179,6 +179,98 @@ SELECT msg_id, len(list_filter(string_split(body, chr(13)), lambda s: s <> ''))
 FROM hl7_messages WHERE body IS NOT NULL
 """
 
+# Header fields of the first segment, split plainly on the message's own field separator.
+HL7_HEADERS_SQL = r"""
+WITH m AS (
+  SELECT msg_id, body, substr(body, 4, 5) AS d
+  FROM hl7_messages
+  WHERE body IS NOT NULL AND starts_with(body, 'MSH') AND length(body) >= 8
+), f AS (
+  SELECT msg_id, d,
+         string_split(list_filter(string_split(body, chr(13)), lambda x: x <> '')[1], substr(d, 1, 1)) AS p
+  FROM m
+)
+SELECT msg_id,
+       nullif(p[3], '') AS sending_app, nullif(p[4], '') AS sending_facility,
+       nullif(p[5], '') AS receiving_app, nullif(p[6], '') AS receiving_facility,
+       nullif(p[7], '') AS msg_time, nullif(p[9], '') AS msg_type, nullif(p[10], '') AS control_id,
+       nullif(p[11], '') AS processing_id, nullif(p[12], '') AS version,
+       CASE WHEN regexp_full_match(trim(p[13]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[13]) AS BIGINT) END AS sequence_no,
+       nullif(p[14], '') AS continuation, nullif(p[15], '') AS accept_ack, nullif(p[16], '') AS app_ack,
+       nullif(p[17], '') AS country, nullif(p[18], '') AS charset, nullif(p[19], '') AS language,
+       nullif(string_split(p[9], substr(d, 2, 1))[1], '') AS type,
+       nullif(string_split(p[9], substr(d, 2, 1))[2], '') AS trigger
+FROM f
+"""
+
+# Non-empty LF-separated lines of successful responses, CR before LF removed, numbered per response.
+HTTP_FETCH_LINES_SQL = r"""
+WITH ok AS (
+  SELECT row_number() OVER () AS rid, url, fetched_at, attempt, string_split(body, chr(10)) AS parts
+  FROM http_fetches
+  WHERE status = 200 AND body IS NOT NULL
+), p AS (
+  SELECT rid, url, fetched_at, attempt, i,
+         CASE WHEN i < len(parts) AND ends_with(parts[i], chr(13)) THEN left(parts[i], length(parts[i]) - 1)
+              ELSE parts[i] END AS piece
+  FROM (SELECT *, unnest(range(1, len(parts) + 1)) AS i FROM ok)
+)
+SELECT url, fetched_at, attempt,
+       CAST(row_number() OVER (PARTITION BY rid ORDER BY i) - 1 AS INTEGER) AS line_no,
+       piece || chr(10) AS line
+FROM p
+WHERE piece <> ''
+"""
+
+# Schema records cut on commas outside "(n,m)", with type names matched longest prefix first.
+CDC_SCHEMAS_SQL = r"""
+WITH s AS (
+  SELECT source, table_id, string_split(regexp_replace(decode(payload), ',(\s*\d+\s*\))', chr(1) || '\1', 'g'), ',') AS pieces
+  FROM cdc_log
+  WHERE rec_type = 200
+), p AS (
+  SELECT source, table_id, i - 1 AS position, trim(replace(pieces[i], chr(1), ',')) AS piece
+  FROM (SELECT *, unnest(range(1, len(pieces) + 1)) AS i FROM s)
+), t AS (
+  SELECT source, table_id, position, regexp_extract(piece, '^(\S+)', 1) AS name,
+         trim(regexp_extract(piece, '^\S+\s*(.*)$', 1)) AS type_text
+  FROM p
+), n AS (
+  SELECT *,
+    CASE
+      WHEN starts_with(upper(type_text), 'SMALLFLOAT') THEN 'SMALLFLOAT'
+      WHEN starts_with(upper(type_text), 'SMALLINT') THEN 'SMALLINT'
+      WHEN starts_with(upper(type_text), 'DATETIME') THEN 'DATETIME'
+      WHEN starts_with(upper(type_text), 'INTERVAL') THEN 'INTERVAL'
+      WHEN starts_with(upper(type_text), 'INTEGER') THEN 'INTEGER'
+      WHEN starts_with(upper(type_text), 'NUMERIC') THEN 'NUMERIC'
+      WHEN starts_with(upper(type_text), 'DECIMAL') THEN 'DECIMAL'
+      WHEN starts_with(upper(type_text), 'VARCHAR') THEN 'VARCHAR'
+      WHEN starts_with(upper(type_text), 'SERIAL') THEN 'SERIAL'
+      WHEN starts_with(upper(type_text), 'BIGINT') THEN 'BIGINT'
+      WHEN starts_with(upper(type_text), 'DOUBLE') THEN 'DOUBLE'
+      WHEN starts_with(upper(type_text), 'FLOAT') THEN 'FLOAT'
+      WHEN starts_with(upper(type_text), 'MONEY') THEN 'MONEY'
+      WHEN starts_with(upper(type_text), 'INT8') THEN 'INT8'
+      WHEN starts_with(upper(type_text), 'REAL') THEN 'REAL'
+      WHEN starts_with(upper(type_text), 'CHAR') THEN 'CHAR'
+      WHEN starts_with(upper(type_text), 'DATE') THEN 'DATE'
+      WHEN starts_with(upper(type_text), 'BYTE') THEN 'BYTE'
+      WHEN starts_with(upper(type_text), 'TEXT') THEN 'TEXT'
+      ELSE 'UNKNOWN' END AS type_name
+  FROM t
+)
+SELECT source, table_id, CAST(position AS INTEGER) AS position, name, type_name,
+  CAST(CASE type_name
+    WHEN 'SMALLINT' THEN 2 WHEN 'INTEGER' THEN 4 WHEN 'SERIAL' THEN 4 WHEN 'BIGINT' THEN 10 WHEN 'INT8' THEN 10
+    WHEN 'SMALLFLOAT' THEN 2 WHEN 'REAL' THEN 4 WHEN 'FLOAT' THEN 4 WHEN 'DOUBLE' THEN 8
+    WHEN 'NUMERIC' THEN 4 WHEN 'DATE' THEN 4
+    WHEN 'CHAR' THEN coalesce(TRY_CAST(nullif(regexp_extract(type_text, '\(\s*(\d+)\s*\)', 1), '') AS INTEGER), 1)
+    END AS INTEGER) AS width,
+  type_name <> 'VARCHAR' AS fixed
+FROM n
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -194,4 +286,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cdc_transactions": CDC_TRANSACTIONS_SQL,
     "cdc_label_codes": CDC_LABEL_CODES_SQL,
     "cdc_capture": CDC_CAPTURE_SQL,
+    "hl7_headers": HL7_HEADERS_SQL,
+    "http_fetch_lines": HTTP_FETCH_LINES_SQL,
+    "cdc_schemas": CDC_SCHEMAS_SQL,
 }
