@@ -271,6 +271,18 @@ SELECT source, table_id, CAST(position AS INTEGER) AS position, name, type_name,
 FROM n
 """
 
+# Segments of each message with fields split plainly after the type; MSH keeps its encoding characters first.
+HL7_SEGMENTS_SQL = r"""
+WITH m AS (
+  SELECT msg_id, substr(body, 4, 5) AS d, list_filter(string_split(body, chr(13)), lambda x: x <> '') AS segs
+  FROM hl7_messages
+  WHERE body IS NOT NULL AND starts_with(body, 'MSH') AND length(body) >= 8
+)
+SELECT msg_id, CAST(i - 1 AS INTEGER) AS seg_no, substr(segs[i], 1, 3) AS seg_type,
+       string_split(substr(segs[i], 5), substr(d, 1, 1)) AS fields, d AS delims
+FROM (SELECT *, unnest(range(1, len(segs) + 1)) AS i FROM m)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -289,4 +301,5 @@ REFERENCE_SQL: dict[str, str] = {
     "hl7_headers": HL7_HEADERS_SQL,
     "http_fetch_lines": HTTP_FETCH_LINES_SQL,
     "cdc_schemas": CDC_SCHEMAS_SQL,
+    "hl7_segments": HL7_SEGMENTS_SQL,
 }
