@@ -484,30 +484,37 @@ def hl7_assemble(values: DataFrame, escape: bool = True) -> DataFrame:
     segment break, then as many field, repetition, component and
     subcomponent separators as the position numbers advance), so missing
     positions come out empty and one ordered ``collect_list`` per message
-    gives the text.  Repeated leaves at one position (from repeated
-    messages) count once and collapse before the shuffle on ``msg_id``;
-    the window and the final aggregation reuse that partitioning.  MSH-1
-    and MSH-2 are written literally and give the message's delimiters.
+    gives the text.  Everything runs over one shuffle on ``msg_id`` and one
+    sort by position: repeated leaves at one position (from repeated
+    messages) are dropped by comparing each leaf with the one before it,
+    the message's delimiters come from an unbounded frame of the same
+    window, and the final aggregation reuses the partitioning.  MSH-1 and
+    MSH-2 are written literally and give the message's delimiters.
     """
-    key = ["msg_id", "seg_no", "seg_type", "field_no", "rep_no", "comp_no", "sub_no"]
-    leaves = values.groupBy(*key).agg(F.first("value").alias("value")).repartition("msg_id")
-    per_msg = Window.partitionBy("msg_id")
+    order = ["seg_no", "field_no", "rep_no", "comp_no", "sub_no"]
     is_msh = F.col("seg_type") == "MSH"
-    d = leaves.withColumn(
-        "delims",
-        F.concat(
-            F.max(F.when(is_msh & (F.col("field_no") == 1), F.col("value"))).over(per_msg),
-            F.max(F.when(is_msh & (F.col("field_no") == 2), F.col("value"))).over(per_msg),
-        ),
-    ).where(F.col("delims").isNotNull() & ~(is_msh & (F.col("field_no") == 1)))
+    # Ties on a position are broken by type and text, so the kept leaf does not depend on arrival order.
+    w = Window.partitionBy("msg_id").orderBy(*order, "seg_type", "value")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pos = F.struct(*order)
+    d = (
+        values.select("msg_id", "seg_type", *order, "value")
+        .withColumn(
+            "delims",
+            F.concat(
+                F.max(F.when(is_msh & (F.col("field_no") == 1), F.col("value"))).over(whole),
+                F.max(F.when(is_msh & (F.col("field_no") == 2), F.col("value"))).over(whole),
+            ),
+        )
+        .withColumn("_repeat", F.coalesce(F.lag(pos).over(w) == pos, F.lit(False)))
+        .where(F.col("delims").isNotNull() & ~(is_msh & (F.col("field_no") == 1)) & ~F.col("_repeat"))
+    )
     dl = T.delim_columns(F.col("delims"))
     literal = is_msh & (F.col("field_no") == 2)
     text = F.col("value")
     if escape:
         text = F.when(literal, text).otherwise(T.escape(text, F.col("delims")))
-    order = ["seg_no", "field_no", "rep_no", "comp_no", "sub_no"]
-    w = Window.partitionBy("msg_id").orderBy(*order)
-    d = d.withColumn("_prev", F.lag(F.struct(*order)).over(w))
+    d = d.withColumn("_prev", F.lag(pos).over(w))
     prev = F.col("_prev")
     new_seg = prev.isNull() | (prev["seg_no"] != F.col("seg_no"))
     f, r, c, sub = (F.col(x) for x in order[1:])

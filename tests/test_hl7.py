@@ -128,6 +128,13 @@ def test_assemble_escapes_for_the_wire(spark):
     assert out == body
 
 
+def test_assemble_counts_a_repeated_message_once(spark):
+    body = "MSH|^~\\&|A|B\rPID|1||X^Y~Z\rPV1|1|I"
+    df = spark.createDataFrame([("m1", "src", body)] * 3, "msg_id string, source string, body string")
+    rows = H.hl7_assemble(H.hl7_values(df)).collect()
+    assert [(r.msg_id, r.body) for r in rows] == [("m1", body)]
+
+
 def test_acks(spark):
     b1 = "MSH|^~\\&|SAPP|SFAC|RAPP|RFAC|20260301||ADT^A04|CTRL1|P|2.4"
     b2 = "MSH|^~\\&|X|Y|Z|W|20260302||ORU|CTRL2|T|2.3"
