@@ -8,6 +8,8 @@ the tests compare the two.
 
 from __future__ import annotations
 
+from skein.plans import feeds as P
+
 # Positional transaction context of every control and change record.
 _CDC_CONTEXT = """
 WITH rel AS (
@@ -283,6 +285,61 @@ SELECT msg_id, CAST(i - 1 AS INTEGER) AS seg_no, substr(segs[i], 1, 3) AS seg_ty
 FROM (SELECT *, unnest(range(1, len(segs) + 1)) AS i FROM m)
 """
 
+# Feed values decoded as UTF-8 with each maximal invalid subsequence replaced by U+FFFD.  Valid
+# values decode directly; the others are cut into well-formed sequences, maximal prefixes of a
+# well-formed sequence and single bytes (on the hex text), and everything but the first kind
+# becomes EF BF BD.  The byte ranges are those of the Unicode table of well-formed UTF-8.
+_UTF8_TAIL = "[89AB][0-9A-F]"
+_UTF8_VALID = (
+    "[0-7][0-9A-F]"
+    f"|(?:C[2-9A-F]|D[0-9A-F]){_UTF8_TAIL}"
+    f"|E0[AB][0-9A-F]{_UTF8_TAIL}"
+    f"|E[1-9A-CEF]{_UTF8_TAIL}{_UTF8_TAIL}"
+    f"|ED[89][0-9A-F]{_UTF8_TAIL}"
+    f"|F0(?:9[0-9A-F]|[AB][0-9A-F]){_UTF8_TAIL}{_UTF8_TAIL}"
+    f"|F[1-3]{_UTF8_TAIL}{_UTF8_TAIL}{_UTF8_TAIL}"
+    f"|F48[0-9A-F]{_UTF8_TAIL}{_UTF8_TAIL}"
+)
+_UTF8_PARTIAL = (
+    f"E0[AB][0-9A-F]|E[1-9A-CEF]{_UTF8_TAIL}|ED[89][0-9A-F]"
+    f"|F0(?:9[0-9A-F]|[AB][0-9A-F])(?:{_UTF8_TAIL})?"
+    f"|F[1-3]{_UTF8_TAIL}(?:{_UTF8_TAIL})?"
+    f"|F48[0-9A-F](?:{_UTF8_TAIL})?"
+)
+_FEED_BODY = (
+    "coalesce(try(decode(value)), decode(unhex(array_to_string("
+    f"list_transform(regexp_extract_all(hex(value), '{_UTF8_VALID}|{_UTF8_PARTIAL}|[0-9A-F]{{2}}'), "
+    f"lambda t: CASE WHEN regexp_full_match(t, '{_UTF8_VALID}') THEN t ELSE 'EFBFBD' END), ''))))"
+)
+_FEED_BODIES = f"""SELECT msg_id, "offset", {_FEED_BODY} AS body FROM feed_messages WHERE value IS NOT NULL"""
+
+# Bodies containing, starting with or ending with the registered texts.
+FILTER_CONTAINS_SQL = f"SELECT * FROM ({_FEED_BODIES}) WHERE contains(body, '{P.CONTAINS_TEXT}')"
+FILTER_STARTS_WITH_SQL = f"SELECT * FROM ({_FEED_BODIES}) WHERE starts_with(body, '{P.PREFIX_TEXT}')"
+FILTER_ENDS_WITH_SQL = f"SELECT * FROM ({_FEED_BODIES}) WHERE ends_with(body, '{P.SUFFIX_TEXT}')"
+
+# Bodies wholly matching the registered pattern; its final ``.`` is spelled as a class of every
+# character but Java's line terminators, which is what ``.`` means there.
+FILTER_REGEX_SQL = (
+    f"SELECT * FROM ({_FEED_BODIES}) "
+    "WHERE regexp_full_match(body, '[^<{]*\\border\\b[^\\n\\r\\x{85}\\x{2028}\\x{2029}]*')"
+)
+
+# Non-empty pieces between runs of spaces, numbered among all pieces.
+SPLIT_TOKEN_SQL = f"""
+SELECT msg_id, "offset", CAST(i - 1 AS INTEGER) AS part_no, parts[i] AS piece
+FROM (SELECT *, string_split_regex(body, '{P.SPLIT_TOKEN}') AS parts FROM ({_FEED_BODIES}))
+CROSS JOIN LATERAL (SELECT unnest(range(1, len(parts) + 1)) AS i)
+WHERE parts[i] <> ''
+"""
+
+# Topic records with a value as text events, flagged when the bytes were valid UTF-8.
+TOPIC_TEXT_DECODE_SQL = f"""
+SELECT channel AS topic, "partition", "offset", ts, {_FEED_BODY} AS body,
+       try(decode(value)) IS NOT NULL AS valid
+FROM feed_messages WHERE value IS NOT NULL
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -302,4 +359,10 @@ REFERENCE_SQL: dict[str, str] = {
     "http_fetch_lines": HTTP_FETCH_LINES_SQL,
     "cdc_schemas": CDC_SCHEMAS_SQL,
     "hl7_segments": HL7_SEGMENTS_SQL,
+    "filter_contains": FILTER_CONTAINS_SQL,
+    "filter_starts_with": FILTER_STARTS_WITH_SQL,
+    "filter_ends_with": FILTER_ENDS_WITH_SQL,
+    "filter_regex": FILTER_REGEX_SQL,
+    "split_token": SPLIT_TOKEN_SQL,
+    "topic_text_decode": TOPIC_TEXT_DECODE_SQL,
 }
