@@ -340,6 +340,56 @@ SELECT channel AS topic, "partition", "offset", ts, {_FEED_BODY} AS body,
 FROM feed_messages WHERE value IS NOT NULL
 """
 
+def _template(t: str) -> str:
+    """SQL text of a decoration template with its host, time and line-break tokens replaced."""
+    lit = "'" + t.replace("'", "''") + "'"
+    for token, value in (("#HOSTNAME", f"'{P.HOST_NAME}'"), ("#HOSTIP", f"'{P.HOST_IP}'"),
+                         ("#TIMESTAMP", f"'{P.STAMP_MS}'"), ("#CRLF", "chr(13) || chr(10)"), ("#LF", "chr(10)")):
+        lit = f"replace({lit}, '{token}', {value})"
+    return lit
+
+
+# Every body between the registered prefix and suffix.
+DECORATE_TEXT_SQL = f"""
+SELECT msg_id, "offset", {_template(P.DECORATE_PREFIX)} || body || {_template(P.DECORATE_SUFFIX)} AS body
+FROM ({_FEED_BODIES})
+"""
+
+# Bodies with a comma, cut at every comma, each non-empty cell bracketed; cells numbered among all.
+ROUTE_SQL = f"""
+SELECT msg_id, "offset", CAST(i - 1 AS INTEGER) AS part_no, '[' || parts[i] || ']' AS body
+FROM (SELECT *, string_split(body, ',') AS parts FROM ({_FEED_BODIES}) WHERE contains(body, ','))
+CROSS JOIN LATERAL (SELECT unnest(range(1, len(parts) + 1)) AS i)
+WHERE parts[i] <> ''
+"""
+
+# One framed record per non-empty message: 0x0B, the UTF-8 body, 0x1C, 0x0D.
+MLLP_EXPORT_SQL = r"""
+SELECT msg_id, '\x0B'::BLOB || encode(body) || '\x1C\x0D'::BLOB AS framed
+FROM hl7_messages WHERE body IS NOT NULL AND length(body) > 0
+"""
+
+# An AA acknowledgement per message starting with MSH, numbered per source by arrival, then id;
+# header fields split plainly on the message's own separators.
+HL7_ACKS_SQL = r"""
+WITH m AS (
+  SELECT source, msg_id, received_at, substr(body, 4, 1) AS fs, substr(body, 5, 1) AS cs,
+         string_split(string_split(body, chr(13))[1], substr(body, 4, 1)) AS p
+  FROM hl7_messages
+  WHERE body IS NOT NULL AND starts_with(body, 'MSH') AND length(body) >= 8
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY received_at NULLS FIRST, msg_id NULLS FIRST) AS ack_no
+  FROM m
+)
+SELECT source, msg_id, ack_no,
+       'MSH' || fs || coalesce(p[2], '') || fs || coalesce(p[5], '') || fs || coalesce(p[4], '') || fs
+       || coalesce(p[3], '') || fs || coalesce(p[6], '') || fs || coalesce(p[7], '') || fs || fs
+       || 'ACK' || cs || coalesce(string_split(p[9], cs)[2], '') || fs || printf('HL7ACK%05d', ack_no) || fs
+       || coalesce(p[11], '') || fs || coalesce(p[12], '') || chr(13)
+       || 'MSA' || fs || 'AA' || fs || coalesce(p[10], '') || fs || fs || '0' || chr(13) AS ack
+FROM n
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -365,4 +415,8 @@ REFERENCE_SQL: dict[str, str] = {
     "filter_regex": FILTER_REGEX_SQL,
     "split_token": SPLIT_TOKEN_SQL,
     "topic_text_decode": TOPIC_TEXT_DECODE_SQL,
+    "decorate_text": DECORATE_TEXT_SQL,
+    "route": ROUTE_SQL,
+    "mllp_export": MLLP_EXPORT_SQL,
+    "hl7_acks": HL7_ACKS_SQL,
 }
