@@ -390,6 +390,30 @@ SELECT source, msg_id, ack_no,
 FROM n
 """
 
+# Words per 5-second window aligned to the epoch; a body splits on single spaces with trailing
+# empty tokens dropped, so '' is one empty word and a body of spaces has none.
+_BUS_WORD_COUNTS = """
+WITH t AS (
+  SELECT make_timestamp(epoch_us(ts) - ((epoch_us(ts) % 5000000) + 5000000) % 5000000) AS window_start,
+         CASE WHEN body = '' THEN ['']
+              WHEN rtrim(body, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(body, ' '), ' ') END AS words
+  FROM bus_events WHERE ts IS NOT NULL AND body IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, word, count(*) AS count
+FROM (SELECT window_start, unnest(words) AS word FROM t)
+GROUP BY window_start, word
+"""
+BUS_WORD_COUNT_STREAM_SQL = _BUS_WORD_COUNTS
+
+# The 100 most frequent words of each window, ties by word.
+PREVIEW_SQL = f"""
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS INTEGER) AS rank
+  FROM ({_BUS_WORD_COUNTS})
+) WHERE rank <= 100
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -419,4 +443,6 @@ REFERENCE_SQL: dict[str, str] = {
     "route": ROUTE_SQL,
     "mllp_export": MLLP_EXPORT_SQL,
     "hl7_acks": HL7_ACKS_SQL,
+    "bus_word_count_stream": BUS_WORD_COUNT_STREAM_SQL,
+    "preview": PREVIEW_SQL,
 }
