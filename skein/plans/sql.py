@@ -8,6 +8,7 @@ the tests compare the two.
 
 from __future__ import annotations
 
+from skein.operators import formats as FM
 from skein.plans import feeds as P
 
 # Positional transaction context of every control and change record.
@@ -414,6 +415,31 @@ SELECT * FROM (
 ) WHERE rank <= 100
 """
 
+# Lines trimmed of Java white space, cut on commas, cells named by position (the default names,
+# then column<i>); when a surplus cell's name repeats a configured one, the later cell wins.
+_CSV_NAMES = "[" + ", ".join(f"'{c}'" for c in FM.DEFAULT_COLUMNS) + "]"
+_CSV_ENTRIES = rf"""
+WITH c AS (
+  SELECT msg_id, "offset",
+         string_split(regexp_replace(body, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), ',') AS cells
+  FROM ({_FEED_BODIES})
+), n AS (
+  SELECT msg_id, "offset",
+         list_transform(range(len(cells)), lambda i: {{'k': coalesce({_CSV_NAMES}[i + 1], 'column' || i), 'v': cells[i + 1]}}) AS named
+  FROM c
+)
+SELECT msg_id, "offset",
+       list_filter(named, lambda e, i: NOT list_contains(list_transform(list_slice(named, i + 1, len(named)), lambda x: x.k), e.k)) AS entries
+FROM n
+"""
+CSV_TO_FIELDS_SQL = f"""SELECT msg_id, "offset", map_from_entries(entries) AS fields FROM ({_CSV_ENTRIES})"""
+
+# The same cells as a JSON object of strings, keys in code-point order, then LF.
+CSV_TO_JSON_SQL = f"""
+SELECT msg_id, "offset", CAST(to_json(map_from_entries(list_sort(entries))) AS VARCHAR) || chr(10) AS json
+FROM ({_CSV_ENTRIES})
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -445,4 +471,6 @@ REFERENCE_SQL: dict[str, str] = {
     "hl7_acks": HL7_ACKS_SQL,
     "bus_word_count_stream": BUS_WORD_COUNT_STREAM_SQL,
     "preview": PREVIEW_SQL,
+    "csv_to_fields": CSV_TO_FIELDS_SQL,
+    "csv_to_json": CSV_TO_JSON_SQL,
 }
