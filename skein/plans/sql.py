@@ -9,7 +9,9 @@ the tests compare the two.
 from __future__ import annotations
 
 from skein.operators import formats as FM
+from skein.operators import hl7 as H
 from skein.plans import feeds as P
+from skein.plans import hl7 as HP
 
 # Positional transaction context of every control and change record.
 _CDC_CONTEXT = """
@@ -440,6 +442,147 @@ SELECT msg_id, "offset", CAST(to_json(map_from_entries(list_sort(entries))) AS V
 FROM ({_CSV_ENTRIES})
 """
 
+# Segment groups starting at each PID or MRG, per landed message row (repeated rows stay).
+_HL7_ROW_SEGMENTS = r"""
+WITH m AS (
+  SELECT row_number() OVER () AS rid, msg_id, substr(body, 4, 5) AS d,
+         list_filter(string_split(body, chr(13)), lambda x: x <> '') AS segs
+  FROM hl7_messages
+  WHERE body IS NOT NULL AND starts_with(body, 'MSH') AND length(body) >= 8
+)
+SELECT rid, msg_id, CAST(i - 1 AS INTEGER) AS seg_no, substr(segs[i], 1, 3) AS seg_type,
+       string_split(substr(segs[i], 5), substr(d, 1, 1)) AS fields
+FROM (SELECT *, unnest(range(1, len(segs) + 1)) AS i FROM m)
+"""
+_PATIENT_START_LIST = ", ".join(f"'{t}'" for t in H.PATIENT_STARTS)
+HL7_GROUPS_SQL = f"""
+WITH g AS (
+  SELECT *, sum(CASE WHEN seg_type IN ({_PATIENT_START_LIST}) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY rid ORDER BY seg_no ROWS UNBOUNDED PRECEDING) AS k
+  FROM ({_HL7_ROW_SEGMENTS})
+)
+SELECT msg_id, CAST(k - 1 AS INTEGER) AS group_no, list(row(seg_no, seg_type, fields) ORDER BY seg_no) AS segments
+FROM g WHERE k > 0
+GROUP BY rid, msg_id, k
+"""
+HL7_PATIENTS_SQL = HL7_GROUPS_SQL
+
+def _in_list(types) -> str:
+    return "(" + ", ".join(f"'{t}'" for t in types) + ")"
+
+
+# Patient groups as parents (or, for a message without patients, all its segments but MSH):
+# one row per member segment, ``parent`` numbering the parents of a message row in order.
+_HL7_PATIENT_PARENTS = f"""
+hs AS ({_HL7_ROW_SEGMENTS}),
+hp AS (
+  SELECT *, sum(CASE WHEN seg_type IN {_in_list(H.PATIENT_STARTS)} THEN 1 ELSE 0 END)
+              OVER (PARTITION BY rid ORDER BY seg_no ROWS UNBOUNDED PRECEDING) AS k,
+            max(CASE WHEN seg_type IN {_in_list(H.PATIENT_STARTS)} THEN 1 ELSE 0 END) OVER (PARTITION BY rid) AS has_pat
+  FROM hs
+),
+pat AS (
+  SELECT rid, msg_id, CASE WHEN has_pat = 1 THEN k ELSE 1 END AS parent, seg_no, seg_type, fields
+  FROM hp WHERE (has_pat = 1 AND k > 0) OR (has_pat = 0 AND seg_type <> 'MSH')
+)"""
+
+
+def _child_groups(name: str, src: str, start: str, prefix_drop=(), cut=()) -> str:
+    """CTEs giving ``name``: members of the child groups of every parent in ``src``.
+
+    A child group is the parent's segments before its first start (less
+    ``prefix_drop``), then one start segment up to the next start, cut
+    before the first segment of a ``cut`` type.  ``g`` numbers the groups of
+    a message row from 1, parents first, then starts.
+    """
+    drop = f"AND x.seg_type NOT IN {_in_list(prefix_drop)}" if prefix_drop else ""
+    cut_col = (
+        f"min(CASE WHEN seg_type IN {_in_list(cut)} THEN seg_no END) OVER (PARTITION BY rid, parent, c)"
+        if cut else "CAST(NULL AS INTEGER)"
+    )
+    return f"""
+{name}_c AS (
+  SELECT *, sum(CASE WHEN {start} THEN 1 ELSE 0 END)
+              OVER (PARTITION BY rid, parent ORDER BY seg_no ROWS UNBOUNDED PRECEDING) AS c
+  FROM {src}
+),
+{name}_x AS (SELECT *, {cut_col} AS cut_at FROM {name}_c),
+{name}_n AS (
+  SELECT rid, msg_id, parent, c, row_number() OVER (PARTITION BY rid ORDER BY parent, c) AS g
+  FROM (SELECT DISTINCT rid, msg_id, parent, c FROM {name}_c WHERE c > 0)
+),
+{name} AS (
+  SELECT n.rid, n.msg_id, n.g, x.seg_no, x.seg_type, x.fields
+  FROM {name}_n n JOIN {name}_x x ON x.rid = n.rid AND x.parent = n.parent
+  WHERE (x.c = 0 {drop}) OR (x.c = n.c AND (x.cut_at IS NULL OR x.seg_no < x.cut_at))
+)"""
+
+
+def _groups_select(name: str) -> str:
+    return (
+        f"SELECT msg_id, CAST(g - 1 AS INTEGER) AS group_no, "
+        f"list(row(seg_no, seg_type, fields) ORDER BY seg_no) AS segments FROM {name} GROUP BY rid, msg_id, g"
+    )
+
+
+# Visits: within each patient parent, one group per PV1 with the patient's leading segments.
+_HL7_VISITS = _HL7_PATIENT_PARENTS + "," + _child_groups("vis", "pat", "seg_type = 'PV1'")
+HL7_VISITS_SQL = f"WITH {_HL7_VISITS}\n{_groups_select('vis')}"
+
+# Parents of the order-like groups: the visits, else the patients, else the message without MSH.
+_HL7_CHILD_PARENTS = _HL7_VISITS + """,
+par AS (
+  SELECT rid, msg_id, g AS parent, seg_no, seg_type, fields FROM vis
+  UNION ALL
+  SELECT rid, msg_id, parent, seg_no, seg_type, fields FROM pat WHERE rid NOT IN (SELECT rid FROM vis)
+)"""
+
+HL7_PROCEDURES_SQL = (
+    f"WITH {_HL7_CHILD_PARENTS},"
+    + _child_groups("proc", "par", "seg_type = 'PR1'", cut=("GT1", "IN1"))
+    + f"\n{_groups_select('proc')}"
+)
+HL7_GUARANTORS_SQL = (
+    f"WITH {_HL7_CHILD_PARENTS},"
+    + _child_groups("gua", "par", "seg_type = 'GT1'", prefix_drop=("PR1", "ROL"), cut=("IN1",))
+    + f"\n{_groups_select('gua')}"
+)
+HL7_INSURANCES_SQL = (
+    f"WITH {_HL7_CHILD_PARENTS},"
+    + _child_groups("ins", "par", "seg_type = 'IN1'", prefix_drop=("PR1", "ROL", "GT1"))
+    + f"\n{_groups_select('ins')}"
+)
+# Orders start at ORC when the parent has one, else at OBR.
+HL7_ORDERS_SQL = (
+    f"WITH {_HL7_CHILD_PARENTS},"
+    + """
+opar AS (
+  SELECT *, CASE WHEN max(CASE WHEN seg_type = 'ORC' THEN 1 ELSE 0 END) OVER (PARTITION BY rid, parent) = 1
+                 THEN 'ORC' ELSE 'OBR' END AS start_type
+  FROM par
+),"""
+    + _child_groups("ord", "opar", "seg_type = start_type")
+    + f"\n{_groups_select('ord')}"
+)
+
+# Patient groups less the registered dropped types, each cut before its first registered cut type;
+# a group left empty keeps its row.
+HL7_TRIM_GROUPS_SQL = f"""
+WITH g AS (
+  SELECT *, sum(CASE WHEN seg_type IN {_in_list(H.PATIENT_STARTS)} THEN 1 ELSE 0 END)
+              OVER (PARTITION BY rid ORDER BY seg_no ROWS UNBOUNDED PRECEDING) AS k
+  FROM ({_HL7_ROW_SEGMENTS})
+), t AS (
+  SELECT *, seg_type NOT IN {_in_list(HP.TRIM_DROP)} AS kept,
+         min(CASE WHEN seg_type IN {_in_list(HP.TRIM_CUT_AT)} THEN seg_no END) OVER (PARTITION BY rid, k) AS cut_at
+  FROM g WHERE k > 0
+)
+SELECT msg_id, CAST(k - 1 AS INTEGER) AS group_no,
+       coalesce(list(row(seg_no, seg_type, fields) ORDER BY seg_no)
+                  FILTER (WHERE kept AND (cut_at IS NULL OR seg_no < cut_at)), []) AS segments
+FROM t GROUP BY rid, msg_id, k
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -473,4 +616,12 @@ REFERENCE_SQL: dict[str, str] = {
     "preview": PREVIEW_SQL,
     "csv_to_fields": CSV_TO_FIELDS_SQL,
     "csv_to_json": CSV_TO_JSON_SQL,
+    "hl7_groups": HL7_GROUPS_SQL,
+    "hl7_patients": HL7_PATIENTS_SQL,
+    "hl7_visits": HL7_VISITS_SQL,
+    "hl7_procedures": HL7_PROCEDURES_SQL,
+    "hl7_guarantors": HL7_GUARANTORS_SQL,
+    "hl7_insurances": HL7_INSURANCES_SQL,
+    "hl7_orders": HL7_ORDERS_SQL,
+    "hl7_trim_groups": HL7_TRIM_GROUPS_SQL,
 }
