@@ -583,6 +583,96 @@ SELECT msg_id, CAST(k - 1 AS INTEGER) AS group_no,
 FROM t GROUP BY rid, msg_id, k
 """
 
+def _u(hx: str, off: str, n: int, little: str | None = None) -> str:
+    """Unsigned n-byte integer at byte ``off`` of hex text ``hx``, NULL past its end."""
+    def pairs(order):
+        return " || ".join(f"substr({hx}, 2 * ({off}) + {2 * i + 1}, 2)" for i in order)
+    big = f"('0x' || {pairs(range(n))})::UBIGINT"
+    value = big if little is None else f"CASE WHEN {little} THEN ('0x' || {pairs(reversed(range(n)))})::UBIGINT ELSE {big} END"
+    return f"CASE WHEN length({hx}) >= 2 * (({off}) + {n}) THEN CAST({value} AS BIGINT) END"
+
+
+# Complete records of every capture, walked with a recursive query from byte 24; the magic
+# number chooses the byte order of the header fields.
+_PCAP_RECORDS = f"""
+cap AS (
+  SELECT row_number() OVER () AS rid, msg_id, hex(value) AS hx, substr(hex(value), 1, 8) = 'D4C3B2A1' AS little
+  FROM packet_captures
+  WHERE value IS NOT NULL AND substr(hex(value), 1, 8) IN ('A1B2C3D4', 'D4C3B2A1')
+),
+walk AS (
+  SELECT rid, 0 AS rec_no, CAST(24 AS BIGINT) AS pos FROM cap
+  UNION ALL
+  SELECT w.rid, w.rec_no + 1, w.pos + 16 + {_u('c.hx', 'w.pos + 8', 4, 'c.little')}
+  FROM walk w JOIN cap c ON c.rid = w.rid
+  WHERE length(c.hx) >= 2 * (w.pos + 16 + {_u('c.hx', 'w.pos + 8', 4, 'c.little')})
+),
+rec AS (
+  SELECT c.rid, c.msg_id, w.rec_no, {_u('c.hx', '20', 4, 'c.little')} AS link_type,
+         {_u('c.hx', 'w.pos', 4, 'c.little')} AS sec, {_u('c.hx', 'w.pos + 4', 4, 'c.little')} AS usec,
+         {_u('c.hx', 'w.pos + 8', 4, 'c.little')} AS cap_len, {_u('c.hx', 'w.pos + 12', 4, 'c.little')} AS orig_len,
+         substr(c.hx, 2 * (w.pos + 16) + 1, 2 * {_u('c.hx', 'w.pos + 8', 4, 'c.little')}) AS f
+  FROM walk w JOIN cap c ON c.rid = w.rid
+  WHERE length(c.hx) >= 2 * (w.pos + 16 + {_u('c.hx', 'w.pos + 8', 4, 'c.little')})
+)"""
+
+PCAP_RECORDS_SQL = f"""
+WITH RECURSIVE {_PCAP_RECORDS}
+SELECT msg_id, CAST(rec_no AS INTEGER) AS rec_no, CAST(link_type AS INTEGER) AS link_type,
+       make_timestamp(sec * 1000000 + usec) AS ts, CAST(cap_len AS INTEGER) AS cap_len,
+       CAST(orig_len AS INTEGER) AS orig_len, unhex(f) AS frame
+FROM rec
+"""
+
+
+def _dotted(hx: str, off: str) -> str:
+    return (f"CASE WHEN length({hx}) >= 2 * (({off}) + 4) THEN array_to_string(list_transform(range(4), "
+            f"lambda i: CAST(('0x' || substr({hx}, 2 * ({off} + i) + 1, 2))::INTEGER AS VARCHAR)), '.') END")
+
+
+def _mac(hx: str, off: int) -> str:
+    return (f"CASE WHEN length({hx}) >= 2 * ({off} + 6) THEN array_to_string(list_transform(range(6), "
+            f"lambda i: lower(substr({hx}, 2 * ({off} + i) + 1, 2))), ':') END")
+
+
+# Ethernet packets: addresses, 802.1Q/QinQ tags, then IPv4 fields when the EtherType after the tags
+# is 0x0800 and UDP fields when the protocol is 17; a field past the captured bytes is NULL.
+_PACKET_HEADERS = f"""
+eth AS (
+  SELECT *, regexp_extract(substr(f, 25), '^((?:(?:8100|9100)[0-9A-F]{{4}})*)', 1) AS tags FROM rec WHERE link_type = 1
+),
+eth2 AS (SELECT *, 14 + 4 * (length(tags) // 8) AS ipo, {_u('f', '12 + 4 * (length(tags) // 8)', 2)} AS ether_type FROM eth),
+ip AS (
+  SELECT *, CASE WHEN ether_type = 2048 THEN {_u('f', 'ipo', 1)} END AS ip0,
+         CASE WHEN ether_type = 2048 THEN {_u('f', 'ipo + 9', 1)} END AS protocol
+  FROM eth2
+),
+hdr AS (
+  SELECT msg_id, CAST(rec_no AS INTEGER) AS rec_no, {_mac('f', 0)} AS dst_mac, {_mac('f', 6)} AS src_mac,
+         list_transform(range(length(tags) // 8), lambda i: CAST(('0x' || substr(tags, 8 * i + 5, 4))::INTEGER & 4095 AS INTEGER)) AS vlan_ids,
+         CAST(ether_type AS INTEGER) AS ether_type,
+         CAST(CASE WHEN ether_type = 2048 THEN {_u('f', 'ipo + 1', 1)} END AS INTEGER) AS tos,
+         CAST(CASE WHEN ether_type = 2048 THEN {_u('f', 'ipo + 4', 2)} END AS INTEGER) AS ip_id,
+         CAST(CASE WHEN ether_type = 2048 THEN {_u('f', 'ipo + 8', 1)} END AS INTEGER) AS ttl,
+         CAST(protocol AS INTEGER) AS protocol,
+         CASE WHEN ether_type = 2048 THEN {_dotted('f', 'ipo + 12')} END AS src_ip,
+         CASE WHEN ether_type = 2048 THEN {_dotted('f', 'ipo + 16')} END AS dst_ip,
+         CAST((ip0 & 15) * 4 AS INTEGER) AS ip_header_len,
+         CAST(CASE WHEN protocol = 17 THEN {_u('f', 'ipo + (ip0 & 15) * 4', 2)} END AS INTEGER) AS src_port,
+         CAST(CASE WHEN protocol = 17 THEN {_u('f', 'ipo + (ip0 & 15) * 4 + 2', 2)} END AS INTEGER) AS dst_port,
+         CAST(CASE WHEN protocol = 17 THEN {_u('f', 'ipo + (ip0 & 15) * 4 + 4', 2)} END AS INTEGER) AS udp_len,
+         CAST(CASE WHEN protocol = 17 THEN {_u('f', 'ipo + (ip0 & 15) * 4 + 6', 2)} END AS INTEGER) AS udp_checksum
+  FROM ip
+)"""
+
+PACKET_HEADERS_SQL = f"WITH RECURSIVE {_PCAP_RECORDS},{_PACKET_HEADERS}\nSELECT * FROM hdr"
+
+# IPv4 UDP packets on Ethernet to the RADIUS ports.
+FILTER_UDP_SQL = (
+    f"WITH RECURSIVE {_PCAP_RECORDS},{_PACKET_HEADERS}\n"
+    f"SELECT msg_id, rec_no, dst_port FROM hdr WHERE ether_type = 2048 AND protocol = 17 AND dst_port IN (1812, 1813)"
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -624,4 +714,7 @@ REFERENCE_SQL: dict[str, str] = {
     "hl7_insurances": HL7_INSURANCES_SQL,
     "hl7_orders": HL7_ORDERS_SQL,
     "hl7_trim_groups": HL7_TRIM_GROUPS_SQL,
+    "pcap_records": PCAP_RECORDS_SQL,
+    "packet_headers": PACKET_HEADERS_SQL,
+    "filter_udp": FILTER_UDP_SQL,
 }
