@@ -309,11 +309,16 @@ _UTF8_PARTIAL = (
     f"|F[1-3]{_UTF8_TAIL}(?:{_UTF8_TAIL})?"
     f"|F48[0-9A-F](?:{_UTF8_TAIL})?"
 )
-_FEED_BODY = (
-    "coalesce(try(decode(value)), decode(unhex(array_to_string("
-    f"list_transform(regexp_extract_all(hex(value), '{_UTF8_VALID}|{_UTF8_PARTIAL}|[0-9A-F]{{2}}'), "
-    f"lambda t: CASE WHEN regexp_full_match(t, '{_UTF8_VALID}') THEN t ELSE 'EFBFBD' END), ''))))"
-)
+def _utf8(blob: str) -> str:
+    """SQL text of ``blob`` decoded as UTF-8 with the replacement rule above."""
+    return (
+        f"coalesce(try(decode({blob})), decode(unhex(array_to_string("
+        f"list_transform(regexp_extract_all(hex({blob}), '{_UTF8_VALID}|{_UTF8_PARTIAL}|[0-9A-F]{{2}}'), "
+        f"lambda t: CASE WHEN regexp_full_match(t, '{_UTF8_VALID}') THEN t ELSE 'EFBFBD' END), ''))))"
+    )
+
+
+_FEED_BODY = _utf8("value")
 _FEED_BODIES = f"""SELECT msg_id, "offset", {_FEED_BODY} AS body FROM feed_messages WHERE value IS NOT NULL"""
 
 # Bodies containing, starting with or ending with the registered texts.
@@ -673,6 +678,77 @@ FILTER_UDP_SQL = (
     f"SELECT msg_id, rec_no, dst_port FROM hdr WHERE ether_type = 2048 AND protocol = 17 AND dst_port IN (1812, 1813)"
 )
 
+# RADIUS messages after the UDP header of IPv4 UDP packets (any port) with at least 20 bytes;
+# attributes are walked recursively from byte 20 while a whole one of length 2 or more fits.
+_RADIUS = _PACKET_HEADERS + f""",
+rad AS (
+  SELECT rid, msg_id, rec_no, f, ipo + (ip0 & 15) * 4 + 8 AS ro, length(f) // 2 AS flen
+  FROM ip WHERE ether_type = 2048 AND protocol = 17 AND length(f) // 2 - (ipo + (ip0 & 15) * 4 + 8) >= 20
+),
+avw AS (
+  SELECT rid, rec_no, 0 AS avp_no, ro + 20 AS pos FROM rad
+  UNION ALL
+  SELECT a.rid, a.rec_no, a.avp_no + 1, a.pos + {_u('r.f', 'a.pos + 1', 1)}
+  FROM avw a JOIN rad r ON r.rid = a.rid AND r.rec_no = a.rec_no
+  WHERE r.flen >= a.pos + 2 AND {_u('r.f', 'a.pos + 1', 1)} >= 2 AND r.flen >= a.pos + {_u('r.f', 'a.pos + 1', 1)}
+),
+avp AS (
+  SELECT a.rid, a.rec_no, a.avp_no, CAST({_u('r.f', 'a.pos', 1)} AS INTEGER) AS type,
+         CAST({_u('r.f', 'a.pos + 1', 1)} AS INTEGER) AS alen,
+         unhex(substr(r.f, 2 * (a.pos + 2) + 1, 2 * ({_u('r.f', 'a.pos + 1', 1)} - 2))) AS data
+  FROM avw a JOIN rad r ON r.rid = a.rid AND r.rec_no = a.rec_no
+  WHERE r.flen >= a.pos + 2 AND {_u('r.f', 'a.pos + 1', 1)} >= 2 AND r.flen >= a.pos + {_u('r.f', 'a.pos + 1', 1)}
+),
+pkt AS (
+  SELECT r.rid, r.msg_id, CAST(r.rec_no AS INTEGER) AS rec_no,
+         CAST({_u('r.f', 'r.ro', 1)} AS INTEGER) AS code, CAST({_u('r.f', 'r.ro + 1', 1)} AS INTEGER) AS packet_id,
+         CAST({_u('r.f', 'r.ro + 2', 2)} AS INTEGER) AS length, unhex(substr(r.f, 2 * (r.ro + 4) + 1, 32)) AS authenticator,
+         (SELECT max(pos) FROM avw w WHERE w.rid = r.rid AND w.rec_no = r.rec_no) < r.flen AS truncated
+  FROM rad r
+)"""
+
+RADIUS_PACKETS_SQL = f"""
+WITH RECURSIVE {_PCAP_RECORDS},{_RADIUS}
+SELECT p.msg_id, p.rec_no, p.code, p.packet_id, p.length, p.authenticator,
+       coalesce(list(row(a.type, a.alen, a.data) ORDER BY a.avp_no) FILTER (WHERE a.avp_no IS NOT NULL), []) AS avps,
+       p.truncated
+FROM pkt p LEFT JOIN avp a ON a.rid = p.rid AND a.rec_no = p.rec_no
+GROUP BY p.rid, p.msg_id, p.rec_no, p.code, p.packet_id, p.length, p.authenticator, p.truncated
+"""
+
+
+def _avp_value(quote_doubled: bool = False) -> str:
+    text = _utf8("a.data")
+    if quote_doubled:
+        text = f"replace({text}, '\"', '\"\"')"
+    return (
+        f"CASE WHEN a.type = 1 THEN {text} "
+        "WHEN a.type = 4 THEN array_to_string(list_transform(range(octet_length(a.data)), "
+        "lambda i: CAST(('0x' || substr(hex(a.data), 2 * i + 1, 2))::INTEGER AS VARCHAR)), '.') "
+        "ELSE trim(regexp_replace(hex(a.data), '(..)', '\\1 ', 'g')) END"
+    )
+
+
+# One row per attribute: user names as text, NAS addresses dotted, the rest as hex pairs.
+RADIUS_ATTRIBUTES_SQL = f"""
+WITH RECURSIVE {_PCAP_RECORDS},{_RADIUS}
+SELECT p.msg_id, p.rec_no, CAST(a.avp_no AS INTEGER) AS avp_no, a.type, a.alen AS length, {_avp_value()} AS value
+FROM pkt p JOIN avp a ON a.rid = p.rid AND a.rec_no = p.rec_no
+"""
+
+# Packets whose attributes fill the message exactly, at least one and none of length 2 or less,
+# as ragged CSV lines.
+RADIUS_TO_CSV_SQL = f"""
+WITH RECURSIVE {_PCAP_RECORDS},{_RADIUS}
+SELECT p.msg_id, p.rec_no,
+       p.code || ',' || p.packet_id || ',' || p.length || ',"' || trim(regexp_replace(hex(p.authenticator), '(..)', '\\1 ', 'g')) || '"'
+       || ',' || string_agg(a.type || ',' || a.alen || ',"' || {_avp_value(True)} || '"', ',' ORDER BY a.avp_no) AS line
+FROM pkt p JOIN avp a ON a.rid = p.rid AND a.rec_no = p.rec_no
+WHERE NOT p.truncated
+GROUP BY p.rid, p.msg_id, p.rec_no, p.code, p.packet_id, p.length, p.authenticator
+HAVING min(a.alen) > 2
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -717,4 +793,7 @@ REFERENCE_SQL: dict[str, str] = {
     "pcap_records": PCAP_RECORDS_SQL,
     "packet_headers": PACKET_HEADERS_SQL,
     "filter_udp": FILTER_UDP_SQL,
+    "radius_packets": RADIUS_PACKETS_SQL,
+    "radius_attributes": RADIUS_ATTRIBUTES_SQL,
+    "radius_to_csv": RADIUS_TO_CSV_SQL,
 }
