@@ -613,7 +613,7 @@ walk AS (
   WHERE length(c.hx) >= 2 * (w.pos + 16 + {_u('c.hx', 'w.pos + 8', 4, 'c.little')})
 ),
 rec AS (
-  SELECT c.rid, c.msg_id, w.rec_no, {_u('c.hx', '20', 4, 'c.little')} AS link_type,
+  SELECT c.rid, c.msg_id, w.rec_no, c.hx, w.pos, {_u('c.hx', '20', 4, 'c.little')} AS link_type,
          {_u('c.hx', 'w.pos', 4, 'c.little')} AS sec, {_u('c.hx', 'w.pos + 4', 4, 'c.little')} AS usec,
          {_u('c.hx', 'w.pos + 8', 4, 'c.little')} AS cap_len, {_u('c.hx', 'w.pos + 12', 4, 'c.little')} AS orig_len,
          substr(c.hx, 2 * (w.pos + 16) + 1, 2 * {_u('c.hx', 'w.pos + 8', 4, 'c.little')}) AS f
@@ -749,6 +749,56 @@ GROUP BY p.rid, p.msg_id, p.rec_no, p.code, p.packet_id, p.length, p.authenticat
 HAVING min(a.alen) > 2
 """
 
+def _dotted_blob(blob: str) -> str:
+    return (f"array_to_string(list_transform(range(octet_length({blob})), "
+            f"lambda i: CAST(('0x' || substr(hex({blob}), 2 * i + 1, 2))::INTEGER AS VARCHAR)), '.')")
+
+
+# Every packet classified by the first failing test (link, ether, protocol, port, code, nas,
+# with malformed where a needed field is beyond the captured bytes); the NAS test passes when a
+# type-4 attribute is on the allow-list (an empty list passes all).  Kept packets carry their
+# first listed NAS address and a one-packet capture: the file header and the record.
+_RADIUS_FILTER = _RADIUS + f""",
+flt AS (
+  SELECT r.rid, r.msg_id, CAST(r.rec_no AS INTEGER) AS rec_no, r.link_type, i.ether_type, i.protocol,
+         CASE WHEN i.protocol = 17 THEN {_u('i.f', 'i.ipo + (i.ip0 & 15) * 4 + 2', 2)} END AS dst_port, p.code,
+         (SELECT min_by({_dotted_blob('a.data')}, a.avp_no) FROM avp a
+           WHERE a.rid = r.rid AND a.rec_no = r.rec_no AND a.type = 4
+             AND {_dotted_blob('a.data')} IN (SELECT nas_ip FROM nas_allowlist WHERE nas_ip IS NOT NULL)) AS nas_ip,
+         unhex(substr(r.hx, 1, 48) || substr(r.hx, 2 * r.pos + 1, 2 * (16 + r.cap_len))) AS capture
+  FROM rec r
+  LEFT JOIN ip i ON i.rid = r.rid AND i.rec_no = r.rec_no
+  LEFT JOIN pkt p ON p.rid = r.rid AND p.rec_no = r.rec_no
+),
+cls AS (
+  SELECT *, CASE
+      WHEN link_type <> 1 THEN 'link'
+      WHEN ether_type IS NULL THEN 'malformed' WHEN ether_type <> 2048 THEN 'ether'
+      WHEN protocol IS NULL THEN 'malformed' WHEN protocol <> 17 THEN 'protocol'
+      WHEN dst_port IS NULL THEN 'malformed' WHEN dst_port NOT IN (1812, 1813) THEN 'port'
+      WHEN code IS NULL THEN 'malformed' WHEN code NOT IN (1, 4) THEN 'code'
+      WHEN nas_ip IS NULL AND (SELECT count(nas_ip) FROM nas_allowlist) > 0 THEN 'nas'
+    END AS reject_reason
+  FROM flt
+)"""
+
+RADIUS_FILTER_SQL = f"""
+WITH RECURSIVE {_PCAP_RECORDS},{_RADIUS_FILTER}
+SELECT msg_id, rec_no, reject_reason, CASE WHEN reject_reason IS NULL THEN capture END AS value FROM cls
+"""
+
+# Rejected packets per reason.
+RADIUS_REJECT_STATS_SQL = f"""
+WITH RECURSIVE {_PCAP_RECORDS},{_RADIUS_FILTER}
+SELECT reject_reason, count(*) AS packets FROM cls WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+"""
+
+# Kept packets per first listed NAS address and code.
+RADIUS_NAS_TRAFFIC_SQL = f"""
+WITH RECURSIVE {_PCAP_RECORDS},{_RADIUS_FILTER}
+SELECT nas_ip, code, count(*) AS packets FROM cls WHERE reject_reason IS NULL GROUP BY nas_ip, code
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -796,4 +846,7 @@ REFERENCE_SQL: dict[str, str] = {
     "radius_packets": RADIUS_PACKETS_SQL,
     "radius_attributes": RADIUS_ATTRIBUTES_SQL,
     "radius_to_csv": RADIUS_TO_CSV_SQL,
+    "radius_filter": RADIUS_FILTER_SQL,
+    "radius_reject_stats": RADIUS_REJECT_STATS_SQL,
+    "radius_nas_traffic": RADIUS_NAS_TRAFFIC_SQL,
 }
