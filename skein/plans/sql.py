@@ -799,6 +799,76 @@ WITH RECURSIVE {_PCAP_RECORDS},{_RADIUS_FILTER}
 SELECT nas_ip, code, count(*) AS packets FROM cls WHERE reject_reason IS NULL GROUP BY nas_ip, code
 """
 
+def _rx(c: str) -> str:
+    """SQL text of a regular-expression atom matching exactly the character in column ``c``."""
+    return f"('\\x{{' || printf('%x', unicode({c})) || '}}')"
+
+
+_HL7_SEPS = f"('[' || {_rx('fs')} || {_rx('cs')} || {_rx('rs')} || {_rx('ss')} || ']')"
+
+
+def _split_esc(t: str, x: str) -> str:
+    """``t`` cut on separator column ``x`` except inside an escape; plain cut when there is none."""
+    token = (f"('((?:' || {_rx('es')} || '[EFRST]' || {_rx('es')} || '|' || {_rx('es')} || {_HL7_SEPS} "
+             f"|| '|[^' || {_rx(x)} || '])*)' || {_rx(x)})")
+    return f"CASE WHEN instr({t}, es) = 0 THEN string_split({t}, {x}) ELSE regexp_extract_all({t} || {x}, {token}, 1) END"
+
+
+def _unescape(t: str) -> str:
+    """One left-to-right pass: \\E\\ \\F\\ \\S\\ \\R\\ \\T\\ and escape+separator decoded, others kept."""
+    piece = (f"({_rx('es')} || '[EFRST]' || {_rx('es')} || '|' || {_rx('es')} || {_HL7_SEPS} "
+             f"|| '|[^' || {_rx('es')} || ']+|' || {_rx('es')})")
+    return (
+        f"CASE WHEN instr({t}, es) = 0 THEN {t} ELSE array_to_string(list_transform(regexp_extract_all({t}, {piece}, 0), "
+        "lambda p: CASE WHEN length(p) = 3 AND p[1] = es AND p[3] = es THEN "
+        "CASE p[2] WHEN 'E' THEN es WHEN 'F' THEN fs WHEN 'S' THEN cs WHEN 'R' THEN rs WHEN 'T' THEN ss END "
+        "WHEN length(p) = 2 AND p[1] = es THEN p[2] ELSE p END), '') END"
+    )
+
+
+# Leaves of every message: segments cut on CR, fields, repetitions, components and
+# subcomponents split honouring escapes, values decoded; MSH-1 and MSH-2 kept literal.
+_HL7_LEAVES = f"""
+hm AS (
+  SELECT msg_id, substr(body, 4, 1) AS fs, substr(body, 5, 1) AS cs, substr(body, 6, 1) AS rs,
+         substr(body, 7, 1) AS es, substr(body, 8, 1) AS ss,
+         list_filter(string_split(body, chr(13)), lambda x: x <> '') AS segs
+  FROM hl7_messages
+  WHERE body IS NOT NULL AND starts_with(body, 'MSH') AND length(body) >= 8
+),
+hseg AS (
+  SELECT *, CAST(i - 1 AS INTEGER) AS seg_no, substr(segs[i], 1, 3) AS seg_type,
+         CASE WHEN length(segs[i]) <= 3 THEN []::VARCHAR[] ELSE {_split_esc('substr(segs[i], 5)', 'fs')} END AS fl
+  FROM (SELECT *, unnest(range(1, len(segs) + 1)) AS i FROM hm)
+),
+hfld AS (
+  SELECT *, CAST(j AS INTEGER) AS field_no, nf[j] AS ftext, seg_type = 'MSH' AND j IN (1, 2) AS lit
+  FROM (SELECT *, CASE WHEN seg_type = 'MSH' THEN list_prepend(fs, fl) ELSE fl END AS nf FROM hseg)
+  CROSS JOIN LATERAL (SELECT unnest(range(1, len(nf) + 1)) AS j)
+),
+hrep AS (
+  SELECT *, CAST(a AS INTEGER) AS rep_no, rl[a] AS rtext
+  FROM (SELECT *, CASE WHEN lit THEN [ftext] ELSE {_split_esc('ftext', 'rs')} END AS rl FROM hfld)
+  CROSS JOIN LATERAL (SELECT unnest(range(1, len(rl) + 1)) AS a)
+),
+hcomp AS (
+  SELECT *, CAST(b AS INTEGER) AS comp_no, cl[b] AS ctext
+  FROM (SELECT *, CASE WHEN lit THEN [rtext] ELSE {_split_esc('rtext', 'cs')} END AS cl FROM hrep)
+  CROSS JOIN LATERAL (SELECT unnest(range(1, len(cl) + 1)) AS b)
+),
+hsub AS (
+  SELECT *, CAST(c AS INTEGER) AS sub_no, sl[c] AS stext
+  FROM (SELECT *, CASE WHEN lit THEN [ctext] ELSE {_split_esc('ctext', 'ss')} END AS sl FROM hcomp)
+  CROSS JOIN LATERAL (SELECT unnest(range(1, len(sl) + 1)) AS c)
+)"""
+
+HL7_VALUES_SQL = f"""
+WITH {_HL7_LEAVES}
+SELECT msg_id, seg_no, seg_type, field_no, rep_no, comp_no, sub_no,
+       CASE WHEN lit THEN stext ELSE {_unescape('stext')} END AS value
+FROM hsub
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -849,4 +919,5 @@ REFERENCE_SQL: dict[str, str] = {
     "radius_filter": RADIUS_FILTER_SQL,
     "radius_reject_stats": RADIUS_REJECT_STATS_SQL,
     "radius_nas_traffic": RADIUS_NAS_TRAFFIC_SQL,
+    "hl7_values": HL7_VALUES_SQL,
 }
