@@ -826,11 +826,10 @@ def _unescape(t: str) -> str:
     )
 
 
-# Leaves of every message: segments cut on CR, fields, repetitions, components and
-# subcomponents split honouring escapes, values decoded; MSH-1 and MSH-2 kept literal.
-_HL7_LEAVES = f"""
+# Messages with their own delimiters and escape-aware segment fields.
+_HL7_ESCAPED_SEGMENTS = f"""
 hm AS (
-  SELECT msg_id, substr(body, 4, 1) AS fs, substr(body, 5, 1) AS cs, substr(body, 6, 1) AS rs,
+  SELECT row_number() OVER () AS rid, msg_id, substr(body, 4, 1) AS fs, substr(body, 5, 1) AS cs, substr(body, 6, 1) AS rs,
          substr(body, 7, 1) AS es, substr(body, 8, 1) AS ss,
          list_filter(string_split(body, chr(13)), lambda x: x <> '') AS segs
   FROM hl7_messages
@@ -840,7 +839,11 @@ hseg AS (
   SELECT *, CAST(i - 1 AS INTEGER) AS seg_no, substr(segs[i], 1, 3) AS seg_type,
          CASE WHEN length(segs[i]) <= 3 THEN []::VARCHAR[] ELSE {_split_esc('substr(segs[i], 5)', 'fs')} END AS fl
   FROM (SELECT *, unnest(range(1, len(segs) + 1)) AS i FROM hm)
-),
+)"""
+
+# Leaves of every message: segments cut on CR, fields, repetitions, components and
+# subcomponents split honouring escapes, values decoded; MSH-1 and MSH-2 kept literal.
+_HL7_LEAVES = _HL7_ESCAPED_SEGMENTS + f""",
 hfld AS (
   SELECT *, CAST(j AS INTEGER) AS field_no, nf[j] AS ftext, seg_type = 'MSH' AND j IN (1, 2) AS lit
   FROM (SELECT *, CASE WHEN seg_type = 'MSH' THEN list_prepend(fs, fl) ELSE fl END AS nf FROM hseg)
@@ -869,6 +872,59 @@ SELECT msg_id, seg_no, seg_type, field_no, rep_no, comp_no, sub_no,
 FROM hsub
 """
 
+def _first_of(ids: dict) -> str:
+    """Columns: the first non-empty decoded field of the first segment of each type, in order."""
+    cols = []
+    for name, picks in ids.items():
+        parts = [f"nullif({_unescape(f'{t.lower()}_f[{n}]')}, '')" for t, n in picks]
+        cols.append(f"coalesce({', '.join(parts)}) AS {name}")
+    return ",\n       ".join(cols)
+
+
+# Patient groups of escape-aware segments with their first present identifiers, PID before MRG.
+HL7_PATIENT_INDEX_SQL = f"""
+WITH {_HL7_ESCAPED_SEGMENTS},
+g AS (
+  SELECT *, sum(CASE WHEN seg_type IN {_in_list(H.PATIENT_STARTS)} THEN 1 ELSE 0 END)
+              OVER (PARTITION BY rid ORDER BY seg_no ROWS UNBOUNDED PRECEDING) AS k
+  FROM hseg
+),
+pg AS (
+  SELECT rid, msg_id, k, any_value(fs) AS fs, any_value(cs) AS cs, any_value(rs) AS rs, any_value(es) AS es,
+         any_value(ss) AS ss, arg_min(seg_type, seg_no) AS start_type,
+         arg_min(fl, seg_no) FILTER (WHERE seg_type = 'PID') AS pid_f,
+         arg_min(fl, seg_no) FILTER (WHERE seg_type = 'MRG') AS mrg_f
+  FROM g WHERE k > 0 GROUP BY rid, msg_id, k
+)
+SELECT msg_id, CAST(k - 1 AS INTEGER) AS group_no, start_type,
+       {_first_of({name: (("PID", p), ("MRG", m)) for name, (p, m) in H.PATIENT_IDS.items()})}
+FROM pg
+"""
+
+# Visit groups (as in the visits job) over escape-aware segments, with PV1 then MRG visit ids.
+HL7_VISIT_IDS_SQL = f"""
+WITH {_HL7_ESCAPED_SEGMENTS},
+hp2 AS (
+  SELECT *, sum(CASE WHEN seg_type IN {_in_list(H.PATIENT_STARTS)} THEN 1 ELSE 0 END)
+              OVER (PARTITION BY rid ORDER BY seg_no ROWS UNBOUNDED PRECEDING) AS k,
+            max(CASE WHEN seg_type IN {_in_list(H.PATIENT_STARTS)} THEN 1 ELSE 0 END) OVER (PARTITION BY rid) AS has_pat
+  FROM hseg
+),
+pat2 AS (
+  SELECT rid, msg_id, CASE WHEN has_pat = 1 THEN k ELSE 1 END AS parent, seg_no, seg_type, fl AS fields
+  FROM hp2 WHERE (has_pat = 1 AND k > 0) OR (has_pat = 0 AND seg_type <> 'MSH')
+),{_child_groups("vis2", "pat2", "seg_type = 'PV1'")},
+vg AS (
+  SELECT v.rid, v.msg_id, v.g,
+         arg_min(v.fields, v.seg_no) FILTER (WHERE v.seg_type = 'PV1') AS pv1_f,
+         arg_min(v.fields, v.seg_no) FILTER (WHERE v.seg_type = 'MRG') AS mrg_f
+  FROM vis2 v GROUP BY v.rid, v.msg_id, v.g
+)
+SELECT vg.msg_id, CAST(vg.g - 1 AS INTEGER) AS group_no,
+       {_first_of({name: (("PV1", p), ("MRG", m)) for name, (p, m) in H.VISIT_IDS.items()})}
+FROM vg JOIN hm ON hm.rid = vg.rid
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -920,4 +976,6 @@ REFERENCE_SQL: dict[str, str] = {
     "radius_reject_stats": RADIUS_REJECT_STATS_SQL,
     "radius_nas_traffic": RADIUS_NAS_TRAFFIC_SQL,
     "hl7_values": HL7_VALUES_SQL,
+    "hl7_patient_index": HL7_PATIENT_INDEX_SQL,
+    "hl7_visit_ids": HL7_VISIT_IDS_SQL,
 }
