@@ -925,6 +925,43 @@ SELECT vg.msg_id, CAST(vg.g - 1 AS INTEGER) AS group_no,
 FROM vg JOIN hm ON hm.rid = vg.rid
 """
 
+def _locate(locator: str) -> str:
+    """SQL for one locator SEG|field[~rep][^comp[&sub]] over the first segment of its type."""
+    seg, path = locator.split("|", 1)
+    rep = comp = sub = None
+    if "^" in path:
+        path, comp = path.split("^", 1)
+        if "&" in comp:
+            comp, sub = comp.split("&", 1)
+    if "~" in path:
+        path, rep = path.split("~", 1)
+    fields = f"{seg.lower()}_f"
+    field = f"{fields}[{int(path)}]"
+    if comp is None:
+        return _unescape(field)
+    text = f"({_split_esc(field, 'rs')})[{int(rep or 1)}]"
+    text = f"({_split_esc(text, 'cs')})[{int(comp)}]"
+    if sub is not None:
+        text = f"({_split_esc(text, 'ss')})[{int(sub)}]"
+    return _unescape(text)
+
+
+# The registered locators read from the first segment of each type, values decoded.
+HL7_SELECT_SQL = f"""
+WITH {_HL7_ESCAPED_SEGMENTS},
+sel AS (
+  SELECT rid, msg_id, any_value(fs) AS fs, any_value(cs) AS cs, any_value(rs) AS rs, any_value(es) AS es,
+         any_value(ss) AS ss,
+         {", ".join(
+             f"arg_min(CASE WHEN seg_type = 'MSH' THEN list_prepend(fs, fl) ELSE fl END, seg_no) "
+             f"FILTER (WHERE seg_type = '{t}') AS {t.lower()}_f"
+             for t in sorted({loc.split('|')[0] for loc in HP.SELECT_LOCATORS.values()}))}
+  FROM hseg GROUP BY rid, msg_id
+)
+SELECT msg_id, {", ".join(f"{_locate(loc)} AS {name}" for name, loc in HP.SELECT_LOCATORS.items())}
+FROM sel
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -978,4 +1015,5 @@ REFERENCE_SQL: dict[str, str] = {
     "hl7_values": HL7_VALUES_SQL,
     "hl7_patient_index": HL7_PATIENT_INDEX_SQL,
     "hl7_visit_ids": HL7_VISIT_IDS_SQL,
+    "hl7_select": HL7_SELECT_SQL,
 }
