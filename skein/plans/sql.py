@@ -962,6 +962,52 @@ SELECT msg_id, {", ".join(f"{_locate(loc)} AS {name}" for name, loc in HP.SELECT
 FROM sel
 """
 
+# Frames inside each chunk on its own: bytes are marked S (0x0B), E (0x1C) or x; cutting the marks
+# at every E leaves pieces each ended by an E, and a piece holding an S frames the bytes after its
+# last S.  The last piece has no end and frames nothing.
+MLLP_MESSAGES_SQL = f"""
+WITH c AS (
+  SELECT row_number() OVER () AS rid, conn, seq, hex(value) AS hx FROM mllp_chunks WHERE value IS NOT NULL
+), p AS (
+  SELECT *, string_split(array_to_string(list_transform(range(length(hx) // 2),
+              lambda i: CASE substr(hx, 2 * i + 1, 2) WHEN '0B' THEN 'S' WHEN '1C' THEN 'E' ELSE 'x' END), ''), 'E') AS pieces
+  FROM c
+), f AS (
+  SELECT rid, conn, seq, hx, i, pieces[i] AS piece,
+         CAST(coalesce(list_sum(list_transform(list_slice(pieces, 1, i - 1), lambda q: length(q) + 1)), 0) AS BIGINT) AS off,
+         length(pieces[i]) - instr(reverse(pieces[i]), 'S') + 1 AS last_s
+  FROM p CROSS JOIN LATERAL (SELECT unnest(range(1, len(pieces))) AS i)
+  WHERE instr(pieces[i], 'S') > 0
+)
+SELECT conn, seq, CAST(row_number() OVER (PARTITION BY rid ORDER BY i) - 1 AS INTEGER) AS frame_no,
+       {_utf8("unhex(substr(hx, 2 * (off + last_s) + 1, 2 * (length(piece) - last_s)))")} AS body
+FROM f
+"""
+
+# Frames of each connection's byte stream: chunks joined in seq order, a repeated (conn, seq)
+# once, then framed as above.
+MLLP_REASSEMBLE_SQL = f"""
+WITH u AS (
+  SELECT conn, seq, any_value(value) AS value FROM mllp_chunks WHERE value IS NOT NULL GROUP BY conn, seq
+), c AS (
+  SELECT conn, string_agg(hex(value), '' ORDER BY seq) AS hx FROM u GROUP BY conn
+), p AS (
+  SELECT *, string_split(array_to_string(list_transform(range(length(hx) // 2),
+              lambda i: CASE substr(hx, 2 * i + 1, 2) WHEN '0B' THEN 'S' WHEN '1C' THEN 'E' ELSE 'x' END), ''), 'E') AS pieces
+  FROM c
+), f AS (
+  SELECT conn, hx, i, pieces[i] AS piece,
+         CAST(coalesce(list_sum(list_transform(list_slice(pieces, 1, i - 1), lambda q: length(q) + 1)), 0) AS BIGINT) AS off,
+         length(pieces[i]) - instr(reverse(pieces[i]), 'S') + 1 AS last_s
+  FROM p CROSS JOIN LATERAL (SELECT unnest(range(1, len(pieces))) AS i)
+  WHERE instr(pieces[i], 'S') > 0
+)
+SELECT conn, CAST(row_number() OVER (PARTITION BY conn ORDER BY i) - 1 AS BIGINT) AS frame_no,
+       {_utf8("unhex(substr(hx, 2 * (off + last_s) + 1, 2 * (length(piece) - last_s)))")} AS body,
+       CAST(length(piece) - last_s AS INTEGER) AS n_bytes
+FROM f
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -1016,4 +1062,7 @@ REFERENCE_SQL: dict[str, str] = {
     "hl7_patient_index": HL7_PATIENT_INDEX_SQL,
     "hl7_visit_ids": HL7_VISIT_IDS_SQL,
     "hl7_select": HL7_SELECT_SQL,
+    "mllp_messages": MLLP_MESSAGES_SQL,
+    "mllp_reassemble": MLLP_REASSEMBLE_SQL,
+    "mllp_stream_to_messages": MLLP_REASSEMBLE_SQL,
 }
