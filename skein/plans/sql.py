@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from skein.operators import formats as FM
 from skein.operators import hl7 as H
+from skein.operators import metrics as MT
 from skein.plans import feeds as P
 from skein.plans import hl7 as HP
 
@@ -1008,6 +1009,37 @@ SELECT conn, CAST(row_number() OVER (PARTITION BY conn ORDER BY i) - 1 AS BIGINT
 FROM f
 """
 
+# Polls: a url's rows in time order, each attempt 1 starting a poll; a poll uses rows up to the
+# first that is not a token error (a 200, or a failure naming no token problem), at most three.
+_TOKEN_ERROR = (
+    "coalesce(status <> 200 AND ("
+    + " OR ".join(f"contains(lower(body), '{t}')" for t in MT.TOKEN_ERRORS)
+    + "), false)"
+)
+HTTP_POLL_EVENTS_SQL = f"""
+WITH n AS (
+  SELECT url, fetched_at, attempt, status, body, {_TOKEN_ERROR} AS tok,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at NULLS FIRST, attempt NULLS FIRST,
+                                                      status NULLS FIRST, body NULLS FIRST) AS idx
+  FROM http_fetches
+), s AS (
+  SELECT *, max(CASE WHEN attempt = 1 THEN idx END) OVER (PARTITION BY url ORDER BY idx ROWS UNBOUNDED PRECEDING) AS start_idx
+  FROM n
+), h AS (
+  SELECT *, idx - start_idx + 1 AS pos FROM s WHERE start_idx IS NOT NULL AND idx - start_idx + 1 <= 3
+), pol AS (
+  SELECT url, start_idx, coalesce(min(pos) FILTER (WHERE NOT tok), max(pos)) AS attempts,
+         max(pos) AS n
+  FROM h GROUP BY url, start_idx
+)
+SELECT p.url, st.fetched_at AS started_at, CAST(least(p.attempts, p.n) AS INTEGER) AS attempts, l.status, l.body,
+       coalesce((SELECT bool_or(e.tok) FROM h e WHERE e.url IS NOT DISTINCT FROM p.url AND e.start_idx = p.start_idx
+                 AND e.pos < least(p.attempts, p.n)), false) AS token_renewed
+FROM pol p
+JOIN h st ON st.url IS NOT DISTINCT FROM p.url AND st.start_idx = p.start_idx AND st.pos = 1
+JOIN h l ON l.url IS NOT DISTINCT FROM p.url AND l.start_idx = p.start_idx AND l.pos = least(p.attempts, p.n)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -1065,4 +1097,5 @@ REFERENCE_SQL: dict[str, str] = {
     "mllp_messages": MLLP_MESSAGES_SQL,
     "mllp_reassemble": MLLP_REASSEMBLE_SQL,
     "mllp_stream_to_messages": MLLP_REASSEMBLE_SQL,
+    "http_poll_events": HTTP_POLL_EVENTS_SQL,
 }
