@@ -1040,6 +1040,19 @@ JOIN h st ON st.url IS NOT DISTINCT FROM p.url AND st.start_idx = p.start_idx AN
 JOIN h l ON l.url IS NOT DISTINCT FROM p.url AND l.start_idx = p.start_idx AND l.pos = least(p.attempts, p.n)
 """
 
+# Kept publish/subscribe messages as one JSON object of string values: the attributes, then
+# PublishTime (whole epoch milliseconds, sub-millisecond digits cut) and data (the decoded payload) winning over equal names;
+# keys in code-point order.
+PUBSUB_ENVELOPE_SQL = f"""
+SELECT message_id,
+       CAST(to_json(map_from_entries(list_sort(list_concat(
+         list_filter(map_entries(coalesce(attributes, MAP {{}}::MAP(VARCHAR, VARCHAR))), lambda e: e.key NOT IN ('PublishTime', 'data')),
+         [{{'key': 'PublishTime', 'value': CAST(CAST(floor(epoch_us(publish_time) / 1000) AS BIGINT) AS VARCHAR)}},
+          {{'key': 'data', 'value': {_utf8('data')}}}])))) AS VARCHAR) AS event
+FROM pubsub_messages
+WHERE data IS NOT NULL AND octet_length(data) > 0
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -1098,4 +1111,5 @@ REFERENCE_SQL: dict[str, str] = {
     "mllp_reassemble": MLLP_REASSEMBLE_SQL,
     "mllp_stream_to_messages": MLLP_REASSEMBLE_SQL,
     "http_poll_events": HTTP_POLL_EVENTS_SQL,
+    "pubsub_envelope": PUBSUB_ENVELOPE_SQL,
 }
