@@ -1053,6 +1053,43 @@ FROM pubsub_messages
 WHERE data IS NOT NULL AND octet_length(data) > 0
 """
 
+def _xml_text(t: str) -> str:
+    return f"replace(replace(replace({t}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+
+
+# Messages as XML: per segment its fields, per non-empty repetition an element holding the
+# decoded text, or one child per non-empty component when there are several; MSH-1 and MSH-2
+# literal.  Built bottom-up from the leaf tables: repetitions, then fields, segments, messages.
+HL7_TO_XML_SQL = f"""
+WITH {_HL7_LEAVES},
+rx AS (
+  SELECT rid, seg_no, field_no, rep_no, seg_type || '.' || field_no AS tag,
+         CASE WHEN rtext = '' THEN '' ELSE '<' || tag || '>' || CASE
+           WHEN len({_split_esc('rtext', 'cs')}) > 1 THEN array_to_string(list_transform({_split_esc('rtext', 'cs')},
+                lambda c, j: CASE WHEN c = '' THEN '' ELSE '<' || tag || '.' || j || '>' || {_xml_text(_unescape('c'))}
+                                  || '</' || tag || '.' || j || '>' END), '')
+           ELSE {_xml_text(_unescape('rtext'))} END || '</' || tag || '>' END AS x
+  FROM hrep WHERE NOT lit
+),
+fx AS (
+  SELECT f.rid, f.seg_no, f.field_no,
+         CASE WHEN f.ftext = '' THEN ''
+              WHEN f.lit THEN '<' || f.seg_type || '.' || f.field_no || '>' || {_xml_text('f.ftext')} || '</' || f.seg_type || '.' || f.field_no || '>'
+              ELSE (SELECT string_agg(r.x, '' ORDER BY r.rep_no) FROM rx r
+                    WHERE r.rid = f.rid AND r.seg_no = f.seg_no AND r.field_no = f.field_no) END AS x
+  FROM hfld f
+),
+sx AS (
+  SELECT s.rid, s.msg_id, s.seg_no,
+         '<' || s.seg_type || '>' || coalesce((SELECT string_agg(f.x, '' ORDER BY f.field_no) FROM fx f
+                                               WHERE f.rid = s.rid AND f.seg_no = s.seg_no), '')
+         || '</' || s.seg_type || '>' AS x
+  FROM hseg s
+)
+SELECT msg_id, '<HL7Message>' || string_agg(x, '' ORDER BY seg_no) || '</HL7Message>' AS xml
+FROM sx GROUP BY rid, msg_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -1112,4 +1149,5 @@ REFERENCE_SQL: dict[str, str] = {
     "mllp_stream_to_messages": MLLP_REASSEMBLE_SQL,
     "http_poll_events": HTTP_POLL_EVENTS_SQL,
     "pubsub_envelope": PUBSUB_ENVELOPE_SQL,
+    "hl7_to_xml": HL7_TO_XML_SQL,
 }
