@@ -1090,6 +1090,63 @@ SELECT msg_id, '<HL7Message>' || string_agg(x, '' ORDER BY seg_no) || '</HL7Mess
 FROM sx GROUP BY rid, msg_id
 """
 
+def _joined_to_max(pairs: str, sep: str) -> str:
+    """Texts of ``pairs`` (a list of {n, v}) at positions 1..max(n), missing ones empty, joined by ``sep``."""
+    return (f"list_reduce(list_transform(range(1, list_max(list_transform({pairs}, lambda q: q.n)) + 1), "
+            f"lambda i: coalesce(list_filter({pairs}, lambda q: q.n = i)[1].v, '')), lambda a, b: a || {sep} || b)")
+
+
+# Messages rebuilt from their own leaves: one leaf per position (the least text of repeats), values
+# re-escaped (escape character first), each level joined by its separator up to its highest
+# position, MSH-1 and MSH-2 written literally, segments joined by CR.
+HL7_ASSEMBLE_SQL = f"""
+WITH {_HL7_LEAVES},
+lv AS (
+  SELECT msg_id, seg_no, field_no, rep_no, comp_no, sub_no, min(seg_type) AS seg_type,
+         min(CASE WHEN lit THEN stext ELSE {_unescape('stext')} END) AS value
+  FROM hsub GROUP BY msg_id, seg_no, field_no, rep_no, comp_no, sub_no
+),
+dl AS (
+  SELECT msg_id, max(value) FILTER (WHERE seg_type = 'MSH' AND field_no = 1) AS fs,
+         max(value) FILTER (WHERE seg_type = 'MSH' AND field_no = 2) AS enc
+  FROM lv GROUP BY msg_id
+),
+d AS (
+  SELECT msg_id, fs, substr(enc, 1, 1) AS cs, substr(enc, 2, 1) AS rs, substr(enc, 3, 1) AS es, substr(enc, 4, 1) AS ss
+  FROM dl WHERE fs IS NOT NULL AND enc IS NOT NULL
+),
+e AS (
+  SELECT lv.*, d.fs, d.cs, d.rs, d.es, d.ss,
+         CASE WHEN lv.seg_type = 'MSH' AND lv.field_no = 2 THEN lv.value
+              ELSE replace(replace(replace(replace(replace(lv.value, d.es, d.es || 'E' || d.es), d.fs, d.es || 'F' || d.es),
+                                                   d.cs, d.es || 'S' || d.es), d.rs, d.es || 'R' || d.es), d.ss, d.es || 'T' || d.es) END AS t
+  FROM lv JOIN d USING (msg_id)
+  WHERE NOT (lv.seg_type = 'MSH' AND lv.field_no = 1)
+),
+c AS (
+  SELECT msg_id, seg_no, field_no, rep_no, comp_no, any_value(seg_type) AS seg_type, any_value(fs) AS fs, any_value(cs) AS cs,
+         any_value(rs) AS rs, {_joined_to_max("list({'n': sub_no, 'v': t})", "any_value(ss)")} AS t
+  FROM e GROUP BY msg_id, seg_no, field_no, rep_no, comp_no
+),
+r AS (
+  SELECT msg_id, seg_no, field_no, rep_no, any_value(seg_type) AS seg_type, any_value(fs) AS fs, any_value(rs) AS rs,
+         {_joined_to_max("list({'n': comp_no, 'v': t})", "any_value(cs)")} AS t
+  FROM c GROUP BY msg_id, seg_no, field_no, rep_no
+),
+f AS (
+  SELECT msg_id, seg_no, field_no, any_value(seg_type) AS seg_type, any_value(fs) AS fs,
+         {_joined_to_max("list({'n': rep_no, 'v': t})", "any_value(rs)")} AS t
+  FROM r GROUP BY msg_id, seg_no, field_no
+),
+sg AS (
+  SELECT msg_id, seg_no, any_value(seg_type) AS seg_type, any_value(fs) AS fs,
+         list({{'n': CASE WHEN seg_type = 'MSH' THEN field_no - 1 ELSE field_no END, 'v': t}}) AS pairs
+  FROM f GROUP BY msg_id, seg_no
+)
+SELECT msg_id, array_to_string(list(seg_type || fs || {_joined_to_max("pairs", "fs")} ORDER BY seg_no), chr(13)) AS body
+FROM sg GROUP BY msg_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bus_throughput_report": BUS_THROUGHPUT_REPORT_SQL,
     "throughput_windows": THROUGHPUT_WINDOWS_SQL,
@@ -1150,4 +1207,5 @@ REFERENCE_SQL: dict[str, str] = {
     "http_poll_events": HTTP_POLL_EVENTS_SQL,
     "pubsub_envelope": PUBSUB_ENVELOPE_SQL,
     "hl7_to_xml": HL7_TO_XML_SQL,
+    "hl7_assemble": HL7_ASSEMBLE_SQL,
 }
