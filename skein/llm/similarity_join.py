@@ -12,9 +12,10 @@ pair is overlooked with a probability below one in 10**7 even at exactly 0.8,
 and far less above it.  Sets of up to 48 shingles are compared in full.
 
 Shingles that many groups share (a licence line, a passage quoted everywhere)
-take part only for groups whose prefix holds little else.  Large families of
-near copies are joined to one central member first; only groups that are still
-apart are then compared with each other.
+link nothing by themselves.  Groups whose prefix holds little else get a second
+prefix: of all their shingles the rarest fifth, one of which every partner has.
+Large families of near copies are joined to one central member first; only
+groups that are still apart are then compared with each other.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ from skein.plans.common import table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 PREFIX = 48
-#: Shingles in more groups than this are frequent: they link groups only if little else could.
+#: Shingles in more groups than this are frequent and link no groups.
 FREQUENT = 64
+#: Groups with fewer other shingles in their prefix get a second one, of their rarest shingles.
+OTHERS = 32
 #: Least common hashes in the prefixes of a linked pair of large sets.
 COMMON = 19
 
@@ -101,6 +104,21 @@ def _sets(size: int):
     return run
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every shingle of each set."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, 1000):
+            rows = batch.slice(lo, 1000)
+            raw, at = T.utf8(rows.column("shingles"))
+            n = np.diff(at) // 8
+            row = pa.array(np.repeat(np.arange(len(n)), n))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(raw.view(np.int64)), rows.column("group_id").take(row), rows.column("class_id").take(row),
+                 pa.array(np.repeat(n, n)), *(rows.column(c).take(row) for c in ("frequent", "centrality"))],
+                ["h", "group_id", "head", "n", "frequent", "centrality"],
+            )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of classes whose shingle sets are similar enough."""
 
@@ -170,22 +188,41 @@ def similar_documents(
         F.sum("df").alias("centrality"),
     )
     least = F.when(F.col("n") <= PREFIX, F.ceil(F.col("n") * percent / 100)).otherwise(COMMON)
-    needed = F.when(F.col("n") <= PREFIX, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).otherwise(32)
-    linked = stored(
-        shared.join(weight, "group_id").where(F.col("n_shared") >= least)
-        .where((F.col("df") <= FREQUENT) | (F.least(F.col("n"), F.lit(PREFIX)) - F.col("frequent") < needed)),
-        "linking-shingles",
+    shared = shared.join(weight, "group_id").where(F.col("n_shared") >= least)
+    common = F.col("frequent") > F.least(F.col("n"), F.lit(PREFIX)) - OTHERS
+    linked = shared.where(F.col("df") <= FREQUENT).select("h", "group_id", "head", "n", "frequent", "centrality")
+    hidden = shared.where((F.col("df") > FREQUENT) & common).groupBy("group_id").agg(
+        F.first("head").alias("head"), F.first("frequent").alias("frequent"), F.first("centrality").alias("centrality")
     )
 
     # Whole sets of the classes that can have a partner.
-    alone = groups.where("members > 1").select("group_id").union(linked.select("group_id")).distinct()
-    wanted = grouped.join(alone, "group_id", "left_semi").select("doc_id", F.col("class_id").alias("wanted"))
+    alone = stored(
+        groups.where("members > 1").select("group_id").union(linked.select("group_id")).union(hidden.select("group_id")).distinct(),
+        "open-groups",
+    )
+    wanted = grouped.join(alone, "group_id", "left_semi").select("doc_id").distinct()
     sets = stored(
-        docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+        docs.join(wanted, "doc_id", "left_semi")
         .mapInArrow(_sets(shingle_words), "class_id long, shingles binary").dropDuplicates(["class_id"]),
         "shingle-sets",
     )
 
+    # The rarest shingles of groups made of frequent ones: without them a set keeps less than it must share.
+    whole_sets = stored(
+        sets.join(hidden.withColumnRenamed("head", "class_id"), "class_id")
+        .mapInArrow(_exploded, "h long, group_id long, head long, n long, frequent long, centrality long"),
+        "hidden-shingles",
+    )
+    rarity = whole_sets.groupBy("h").agg(F.count("*").alias("df"))
+    place = F.row_number().over(Window.partitionBy("group_id").orderBy("df", "h"))
+    rarest = (
+        whole_sets.join(rarity, "h").withColumn("place", place)
+        .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("df") > 1))
+    )
+    linked = stored(
+        linked.union(rarest.select(F.xxhash64("h").alias("h"), "group_id", "head", "n", "frequent", "centrality")), "linking-shingles"
+    )
+
     # First every class with the head of its group, and every group with the most central one near it.
     centre = linked.groupBy("h").agg(F.max(F.struct("centrality", "head")).alias("c")).select("h", "c.head")
     near = (
@@ -206,7 +243,7 @@ def similar_documents(
         "group-members",
     )
     of_group = labelled.groupBy("group_id").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    side = linked.join(of_group, "group_id").select("h", "group_id", "n", "df", "frequent", "low", "high")
+    side = linked.join(of_group, "group_id").select("h", "group_id", "n", "frequent", "low", "high")
     a, b = side.alias("a"), side.alias("b")
     apart = F.expr("a.low != b.low or a.high != b.high or a.low != a.high")
     sizes = F.expr(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
@@ -214,7 +251,7 @@ def similar_documents(
         a.join(b, F.expr("a.h = b.h and a.group_id < b.group_id") & sizes & apart)
         .groupBy(F.col("a.group_id").alias("ga"), F.col("b.group_id").alias("gb"))
         .agg(
-            F.sum((F.col("a.df") <= FREQUENT).cast("int")).alias("common"),
+            F.count("*").alias("common"),
             F.max(F.least("a.frequent", "b.frequent")).alias("frequent"), F.max(F.least("a.n", "b.n")).alias("n"),
         )
         .where(F.col("common") + F.col("frequent") >= least).select("ga", "gb")
