@@ -295,7 +295,8 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         ),
         "anchors",
     )
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join reads two plain shuffles and can split an anchor that very many texts share.
+    often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "frequent-anchors")
     found = stored(found.join(often, "anchor", "left_semi"), "repeated-anchors")
     contexts = found.groupBy("anchor", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "place", "first", "last")).alias("one")

@@ -180,9 +180,8 @@ def similar_documents(
 
     # Shingles that two or more groups have in their prefixes.
     keys = groups.select("group_id", "head", "n", "members", F.explode("prefix").alias("h"))
-    shared = stored(
-        keys.join(keys.groupBy("h").agg(F.count("*").alias("df")).where("df > 1"), "h"), "shared-shingles"
-    )
+    counts = stored(keys.groupBy("h").agg(F.count("*").alias("df")).where("df > 1"), "shingle-counts")
+    shared = stored(keys.join(counts, "h"), "shared-shingles")
     weight = shared.groupBy("group_id").agg(
         F.sum((F.col("df") > FREQUENT).cast("int")).alias("frequent"), F.count("*").alias("n_shared"),
         F.sum("df").alias("centrality"),
