@@ -41,11 +41,14 @@ _XML_RESULT = StructType([StructField("xml", _STR), StructField("error", _STR)])
 
 
 def parse(text: str | None):
-    """The root element of a well-formed document, else None."""
+    """The root element of a well-formed document, else None.
+
+    The text is already decoded, so an encoding that it declares is not used.
+    """
     if text is None:
         return None
     try:
-        return ET.fromstring(text.encode("utf-8"))
+        return ET.fromstring(text)
     except (ET.ParseError, ValueError):
         return None
 
@@ -187,9 +190,14 @@ def outer_texts(text: str | None, tag: str) -> list[str]:
     """
     if text is None:
         return []
-    pattern = re.compile(r"<(/?)(?:[\w.-]+:)?" + re.escape(tag) + r"(?=[\s/>])([^>]*?)(/?)>", re.S)
+    pattern = re.compile(
+        r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<(/?)(?:[\w.-]+:)?" + re.escape(tag)
+        + r"""(?=[\s/>])((?:"[^"]*"|'[^']*'|[^>"'])*?)(/?)>""", re.S
+    )
     out, depth, start = [], 0, None
     for m in pattern.finditer(text):
+        if m.group().startswith("<!"):
+            continue
         closing, selfclose = m.group(1) == "/", m.group(3) == "/"
         if closing:
             if depth > 0:
@@ -318,13 +326,18 @@ def xml_to_json_text(texts: pd.Series) -> pd.DataFrame:
             out_err.append(None)
             continue
         try:
-            root = ET.fromstring(t.encode("utf-8"))
+            root = ET.fromstring(t)
+            doc = {_local(root.tag): _tree_value(root)}
+            text = json.dumps(doc, ensure_ascii=False, separators=(",", ":")) + "\n"
         except (ET.ParseError, ValueError) as exc:
             out_json.append(None)
             out_err.append(f"not well-formed XML: {exc}")
             continue
-        doc = {_local(root.tag): _tree_value(root)}
-        out_json.append(json.dumps(doc, ensure_ascii=False, separators=(",", ":")) + "\n")
+        except RecursionError:
+            out_json.append(None)
+            out_err.append("nested too deeply")
+            continue
+        out_json.append(text)
         out_err.append(None)
     return pd.DataFrame({"json": out_json, "error": out_err})
 
@@ -354,6 +367,10 @@ def _xml_of(key: str, value) -> str:
     return f"<{key}>{text}</{key}>"
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is no JSON value")
+
+
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="no"?>'
 
 
@@ -367,16 +384,21 @@ def json_to_xml_text(texts: pd.Series) -> pd.DataFrame:
             out_err.append(None)
             continue
         try:
-            value = json.loads(t, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+            value = json.loads(t, parse_float=_Number, parse_int=_Number, parse_constant=_no_constant)
+            inner = "".join(_xml_of(k, value[k]) for k in sorted(value)) if isinstance(value, dict) else ""
+            inner.encode("utf-8")  # half of a surrogate pair has no UTF-8 form
         except ValueError as exc:
             out_xml.append(None)
             out_err.append(f"invalid JSON: {exc}")
             continue
+        except RecursionError:
+            out_xml.append(None)
+            out_err.append("nested too deeply")
+            continue
         if not isinstance(value, dict):
             out_xml.append(None)
             out_err.append(f"not a JSON object: {type(value).__name__}")
             continue
-        inner = "".join(_xml_of(k, value[k]) for k in sorted(value))
         out_xml.append(f"{XML_DECLARATION}<jsonData>{inner}</jsonData>\n")
         out_err.append(None)
     return pd.DataFrame({"xml": out_xml, "error": out_err})

@@ -72,7 +72,7 @@ def pcap_records(df: DataFrame, value: str = "value", key: str = "msg_id") -> Da
         df.where(F.col(value).isNotNull() & magic.isin(PCAP_MAGIC, PCAP_MAGIC_SWAPPED))
         .withColumn("_pc_little", magic == PCAP_MAGIC_SWAPPED)
         .withColumn("_pc_n", F.expr(f"cast(floor((octet_length({value}) - 24) / 16) as int)"))
-        .withColumn("link_type", F.expr(f"cast({uint(hx, '20', 4, little)} as int)"))
+        .withColumn("link_type", F.expr(f"try_cast({uint(hx, '20', 4, little)} as int)"))
         .select("*", F.posexplode(F.expr(walk)).alias("rec_no", "_pc_rec"))
     )
     off = "_pc_rec.off"
@@ -85,7 +85,7 @@ def pcap_records(df: DataFrame, value: str = "value", key: str = "msg_id") -> Da
             f" + {uint(hx, f'{off} + 4', 4, '_pc_little')})"
         ).alias("ts"),
         F.col("_pc_rec.cap_len").cast("int").alias("cap_len"),
-        F.expr(f"cast({uint(hx, f'{off} + 12', 4, '_pc_little')} as int)").alias("orig_len"),
+        F.expr(f"try_cast({uint(hx, f'{off} + 12', 4, '_pc_little')} as int)").alias("orig_len"),
         F.expr(f"substring({value}, cast({off} + 17 as int), cast(_pc_rec.cap_len as int))").alias("frame"),
         F.expr(f"substring({value}, 1, 24)").alias("_file_header"),
         F.expr(f"substring({value}, cast({off} + 1 as int), cast(16 + _pc_rec.cap_len as int))").alias("_record"),

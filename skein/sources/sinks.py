@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,12 +37,15 @@ def bulk_lines(df: DataFrame, index: str, id_col: str) -> DataFrame:
     The id makes a reload idempotent: indexing the same rows twice leaves
     one document per id.
     """
-    doc_cols = [c for c in df.columns]
+    return df.select(_bulk_entry(df, index, id_col).alias("value"))
+
+
+def _bulk_entry(df: DataFrame, index: str, id_col: str) -> Column:
+    """The action and the document of a row, on a line each."""
     action = F.to_json(
         F.struct(F.struct(F.lit(index).alias("_index"), F.col(id_col).cast("string").alias("_id")).alias("index"))
     )
-    doc = F.to_json(F.struct(*doc_cols))
-    return df.select(F.concat(action, F.lit("\n"), doc).alias("value"))
+    return F.concat(action, F.lit("\n"), F.to_json(F.struct(*df.columns)))
 
 
 def write_search_index(df: DataFrame, index: str, id_col: str, path: str) -> None:
@@ -64,7 +67,7 @@ def post_search_index(
     index).  Returns one row per document with its outcome, so failures are
     reported instead of ignored.
     """
-    lines = df.select(F.col(id_col).cast("string").alias("_id"), bulk_lines(df, index, id_col)["value"])
+    lines = df.select(F.col(id_col).cast("string").alias("_id"), _bulk_entry(df, index, id_col).alias("value"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -164,3 +164,38 @@ def test_poll_events_and_lines(spark):
                      ("2026-03-01 02:00:00", 3, 401, True), ("2026-03-01 03:00:00", 1, None, False)]
     lines = [(r.line_no, r.line) for r in HT.fetch_lines(df).orderBy("fetched_at", "line_no").collect()]
     assert lines[:2] == [(0, "ok\n"), (1, "line2\n")]
+
+
+def test_dirty_documents_give_errors_and_spare_other_rows(spark):
+    """Made-up damaged documents: each has a NULL result and an error."""
+    from pyspark.sql import functions as F
+
+    from skein.functions import xmltools as X
+
+    deep = "[" * 20_000 + "]" * 20_000
+    rows = spark.createDataFrame([('{"a": 1}',), ('{"a": NaN}',), ('{"a": "\\ud83d"}',), (f'{{"a": {deep}}}',)], "t string")
+    got = [r.r for r in rows.select(X.json_to_xml_text("t").alias("r")).collect()]
+    assert got[0].xml and not got[0].error and all(g.xml is None and g.error for g in got[1:])
+    xml = ['<?xml version="1.0" encoding="ISO-8859-1"?><a>é</a>', "<b>" * 5000 + "</b>" * 5000]
+    got = [r.r for r in spark.createDataFrame([(x,) for x in xml], "t string").select(X.xml_to_json_text(F.col("t")).alias("r")).collect()]
+    assert got[0].json == '{"a":"é"}\n' and got[1].json is None and got[1].error
+
+
+def test_tags_in_attributes_and_comments_are_text():
+    from skein.functions.xmltools import outer_texts
+
+    text = '<r><item n="a>b"/><!-- <item> --><item>x</item></r>'
+    assert outer_texts(text, "item") == ['<item n="a>b"/>', "<item>x</item>"]
+
+
+def test_search_index_delivery_reports_failures(spark):
+    import json
+
+    from skein.sources.sinks import post_search_index
+
+    def post(body):  # a made-up endpoint that refuses one document
+        ids = [json.loads(line)["index"]["_id"] for line in body.splitlines()[::2]]
+        return [(i, i != "2", "refused" if i == "2" else None) for i in ids]
+
+    got = post_search_index(spark.createDataFrame([("1", "a"), ("2", "b")], "id string, t string"), "logs", "id", post).collect()
+    assert sorted(map(tuple, got)) == [("1", True, None), ("2", False, "refused")]
