@@ -6,21 +6,25 @@ shingle hashes) are one group.  Group pairs that share enough of their
 prefixes are expanded to members, and members are verified on their whole
 shingle sets.
 
-A linked pair shares at least half of its union's lowest hashes all but
-certainly: with the default prefix of 48 and a similarity of 0.8 or more, a
-pair is overlooked with a probability below one in 10**7 even at exactly 0.8,
-and far less above it.  Sets of up to 48 shingles are compared in full.
-
-Shingles that many groups share (a licence line, a passage quoted everywhere)
-link nothing by themselves.  Groups whose prefix holds little else get a second
-prefix: of all their shingles the rarest fifth, one of which every partner has.
-Large families of near copies are joined to one central member first; only
-groups that are still apart are then compared with each other.
+A linked pair shares at least ``COMMON`` of the ``PREFIX`` lowest hashes all but
+certainly: at a similarity of exactly 0.8 a pair is overlooked with a
+probability below one in 10**8, and far less above it.  Small sets are compared
+in full.  So two groups can only be linked if they share one of the rarest
+``PREFIX - COMMON + 1`` hashes of their prefixes.
+
+No list of groups that share a hash is ever paired with itself.  Each list has a
+pivot, its most central member, and all others are compared with that.  When a
+set ``a`` is similar enough to ``b`` but not to the pivot ``p``, then ``a`` and ``b``
+differ from ``p`` in some of the same shingles: otherwise ``a & b <= p <= a | b``, and
+``p`` would be at least as similar to ``a`` as ``b`` is.  So what is left to find is
+found by joining on shared differences from the pivot, of which a linked pair
+needs so many that large families of near copies yield few candidates.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,13 +40,11 @@ from skein.plans.common import table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 PREFIX = 48
-#: Shingles in more groups than this are frequent and link no groups.
-FREQUENT = 64
-#: Groups with fewer other shingles in their prefix get a second one, of their rarest shingles.
-OTHERS = 32
 #: Least common hashes in the prefixes of a linked pair of large sets.
 COMMON = 19
 
+DIFFERENCES = "pivot long, a long, part long, near boolean, n long, n_apart long, at long, h long"
+
 _SEPARATORS = bytes([32, *range(9, 14)])
 
 
@@ -104,19 +106,37 @@ def _sets(size: int):
     return run
 
 
-def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every shingle of each set."""
-    for batch in batches:
-        for lo in range(0, batch.num_rows, 1000):
-            rows = batch.slice(lo, 1000)
-            raw, at = T.utf8(rows.column("shingles"))
-            n = np.diff(at) // 8
-            row = pa.array(np.repeat(np.arange(len(n)), n))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(raw.view(np.int64)), rows.column("group_id").take(row), rows.column("class_id").take(row),
-                 pa.array(np.repeat(n, n)), *(rows.column(c).take(row) for c in ("frequent", "centrality"))],
-                ["h", "group_id", "head", "n", "frequent", "centrality"],
-            )
+def _differences(percent: int):
+    """What sets the rows ``(pivot, a, part, of_pivot, of_a)`` apart: shingles the pivot lacks, then those only it has.
+
+    Only as many as a pair needs to meet in one of them.  A row without a
+    shingle stands for a set that is similar enough to the pivot.
+    """
+    t = percent / 100
+    apart = (1 - t) / (1 + t)  # most differences of a linked pair, for each shingle of both sets
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                p, s = np.frombuffer(row["of_pivot"], np.int64), np.frombuffer(row["of_a"], np.int64)
+                added, removed = np.setdiff1d(s, p, True), np.setdiff1d(p, s, True)
+                n = len(added) + len(removed)
+                both = len(s) - len(added)
+                near = 100 * both >= percent * (len(s) + len(removed))
+                least = n - (1 - t) / t * len(s)
+                if near:
+                    least = max(least, (n + apart * (len(p) - len(s))) / 2)
+                keep = n - max(1, math.ceil(least - 1e-6)) + 1
+                h = np.concatenate([added, removed])[: max(0, keep)]
+                size = len(h) + near
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.full(size, row[c])) for c in ("pivot", "a", "part")), pa.array(np.full(size, near)),
+                     pa.array(np.full(size, len(s))), pa.array(np.full(size, n)), pa.array(np.arange(size)),
+                     pa.array([*h.tolist(), *[None] * near], pa.int64())],
+                    ["pivot", "a", "part", "near", "n", "n_apart", "at", "h"],
+                )
+
+    return run
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,8 +176,11 @@ def similar_documents(
     Rows without words (NULL or blank texts) have an empty set, no class, and
     are in a component of their own.  Repeated rows give repeated results; a
     row whose doc_id is NULL takes part and never names a component.  An empty
-    table gives an empty result; other columns are ignored.
+    table gives an empty result; other columns are ignored.  ``percent`` must be
+    80 or more, for which the prefixes are long enough.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError(f"percent must be from 80 to 100, not {percent}")
     docs = documents.select("doc_id", "text")
     rows = stored(
         docs.mapInArrow(
@@ -182,21 +205,20 @@ def similar_documents(
     keys = groups.select("group_id", "head", "n", "members", F.explode("prefix").alias("h"))
     counts = stored(keys.groupBy("h").agg(F.count("*").alias("df")).where("df > 1"), "shingle-counts")
     shared = stored(keys.join(counts, "h"), "shared-shingles")
-    weight = shared.groupBy("group_id").agg(
-        F.sum((F.col("df") > FREQUENT).cast("int")).alias("frequent"), F.count("*").alias("n_shared"),
-        F.sum("df").alias("centrality"),
-    )
-    least = F.when(F.col("n") <= PREFIX, F.ceil(F.col("n") * percent / 100)).otherwise(COMMON)
-    shared = shared.join(weight, "group_id").where(F.col("n_shared") >= least)
-    common = F.col("frequent") > F.least(F.col("n"), F.lit(PREFIX)) - OTHERS
-    linked = shared.where(F.col("df") <= FREQUENT).select("h", "group_id", "head", "n", "frequent", "centrality")
-    hidden = shared.where((F.col("df") > FREQUENT) & common).groupBy("group_id").agg(
-        F.first("head").alias("head"), F.first("frequent").alias("frequent"), F.first("centrality").alias("centrality")
+    weight = shared.groupBy("group_id").agg(F.count("*").alias("n_shared"), F.sum("df").alias("centrality"))
+    whole = F.col("n") <= PREFIX * percent // 100  # so is the prefix of any partner
+    least = F.when(whole, F.ceil(F.col("n") * percent / 100)).otherwise(COMMON)
+    rarity = F.row_number().over(Window.partitionBy("group_id").orderBy("df", "h"))
+    linked = stored(
+        shared.join(weight, "group_id").withColumn("place", rarity)
+        .where(F.col("place") <= F.col("n_shared") - least + 1)
+        .select("h", "group_id", "head", "centrality"),
+        "linking-shingles",
     )
 
     # Whole sets of the classes that can have a partner.
     alone = stored(
-        groups.where("members > 1").select("group_id").union(linked.select("group_id")).union(hidden.select("group_id")).distinct(),
+        groups.where("members > 1").select("group_id").union(linked.select("group_id")).distinct(),
         "open-groups",
     )
     wanted = grouped.join(alone, "group_id", "left_semi").select("doc_id").distinct()
@@ -206,22 +228,6 @@ def similar_documents(
         "shingle-sets",
     )
 
-    # The rarest shingles of groups made of frequent ones: without them a set keeps less than it must share.
-    whole_sets = stored(
-        sets.join(hidden.withColumnRenamed("head", "class_id"), "class_id")
-        .mapInArrow(_exploded, "h long, group_id long, head long, n long, frequent long, centrality long"),
-        "hidden-shingles",
-    )
-    rarity = whole_sets.groupBy("h").agg(F.count("*").alias("df"))
-    place = F.row_number().over(Window.partitionBy("group_id").orderBy("df", "h"))
-    rarest = (
-        whole_sets.join(rarity, "h").withColumn("place", place)
-        .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("df") > 1))
-    )
-    linked = stored(
-        linked.union(rarest.select(F.xxhash64("h").alias("h"), "group_id", "head", "n", "frequent", "centrality")), "linking-shingles"
-    )
-
     # First every class with the head of its group, and every group with the most central one near it.
     centre = linked.groupBy("h").agg(F.max(F.struct("centrality", "head")).alias("c")).select("h", "c.head")
     near = (
@@ -235,34 +241,49 @@ def similar_documents(
     links = stored(_verified(heads.union(near), sets, percent), "links")
     parts = components(links)
 
-    # Then all members of group pairs that are still apart.
+    # Then the members of groups that are still apart, by what sets them apart from their pivots.
     labelled = stored(
         grouped.join(alone, "group_id", "left_semi").join(parts, F.col("class_id") == parts.id, "left")
         .select("group_id", "class_id", F.coalesce("component_id", "class_id").alias("part")),
         "group-members",
     )
     of_group = labelled.groupBy("group_id").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    side = linked.join(of_group, "group_id").select("h", "group_id", "n", "frequent", "low", "high")
-    a, b = side.alias("a"), side.alias("b")
-    apart = F.expr("a.low != b.low or a.high != b.high or a.low != a.high")
-    sizes = F.expr(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
-    group_pairs = (
-        a.join(b, F.expr("a.h = b.h and a.group_id < b.group_id") & sizes & apart)
-        .groupBy(F.col("a.group_id").alias("ga"), F.col("b.group_id").alias("gb"))
-        .agg(
-            F.count("*").alias("common"),
-            F.max(F.least("a.frequent", "b.frequent")).alias("frequent"), F.max(F.least("a.n", "b.n")).alias("n"),
-        )
-        .where(F.col("common") + F.col("frequent") >= least).select("ga", "gb")
+    open_lists = (
+        linked.join(of_group, "group_id").groupBy("h")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max(F.struct("centrality", "head")).alias("c"))
+        .where("low != high").select("h", F.col("c.head").alias("pivot"))
+    )
+    within = of_group.where("low != high").join(groups, "group_id").select("group_id", F.col("head").alias("pivot"))
+    families = linked.join(open_lists, "h").select("group_id", "pivot").union(within).distinct()
+    members = families.join(labelled, "group_id").where("pivot != class_id").select("pivot", F.col("class_id").alias("a"), "part")
+    differences = stored(
+        members.join(sets.select(F.col("class_id").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
+        .join(sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .select("pivot", "a", "part", "of_pivot", "of_a").mapInArrow(_differences(percent), DIFFERENCES),
+        "differences",
     )
-    within = of_group.where("low != high").select(F.col("group_id").alias("ga"), F.col("group_id").alias("gb"))
-    first = labelled.select(F.col("group_id").alias("ga"), F.col("class_id").alias("a"), F.col("part").alias("pa"))
-    second = labelled.select(F.col("group_id").alias("gb"), F.col("class_id").alias("b"), F.col("part").alias("pb"))
+    to_pivots = differences.where("h is null").select("a", F.col("pivot").alias("b"))
+    meeting = (
+        differences.where("h is not null").groupBy("pivot", "h")
+        .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("near").alias("near"))
+        .where("low != high and not near").select("pivot", "h")
+    )
+    side = stored(differences.join(meeting, ["pivot", "h"]), "meeting-differences")
+    # A linked pair has at least this many differences from the pivot in common, all at or after the first.
+    needed = f"(x.n_apart + y.n_apart - {(100 - percent) / (100 + percent)!r} * (x.n + y.n)) / 2 - 1e-6"
     rest = (
-        group_pairs.union(within).join(first, "ga").join(second, "gb").where("pa != pb and a != b").select("a", "b")
+        side.where("not near").alias("x").join(
+            side.alias("y"),
+            F.expr(
+                "x.pivot = y.pivot and x.h = y.h and x.part != y.part and (y.near or x.a < y.a)"
+                f" and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+                f" and least(x.n_apart - x.at, y.n_apart - y.at) >= {needed}"
+            ),
+        )
+        .select("x.a", F.col("y.a").alias("b")).distinct()
     )
     late = stored(_verified(rest, sets, percent), "links")
-    whole = components(links.union(late))
+    whole = components(links.union(to_pivots).union(late))
 
     named = rows.join(whole, F.col("class_id") == whole.id, "left").select(
         "doc_id", "n_shingles", "class_id", F.coalesce("component_id", "class_id").alias("part")

@@ -73,6 +73,31 @@ def test_similar_documents(documents, texts, empty):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({p for p in parent.values()})
 
 
+def test_family_around_the_threshold(spark):
+    """Copies with so many edits that some are too far from every central text and only linked to each other."""
+    r = random.Random(5)
+    rows = []
+    for n in (45, 130):
+        base = [f"w{r.randrange(10**6)}" for _ in range(n)]
+        parents = [base]
+        for _ in range(110):
+            words = list(r.choice(parents[:6]))
+            for _ in range(r.randint(1, max(2, n // 40))):
+                words[r.randrange(n)] = f"v{r.randrange(10**6)}"
+            parents.append(words)
+        rows += [" ".join(w[: r.choice([n, n, n - n // 6])]) for w in parents]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, rows)]
+    parent = list(range(len(sets)))
+    changed = True
+    near = [[b for b in range(len(sets)) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])] for a in range(len(sets))]
+    while changed:
+        low = [min(parent[b] for b in near[a]) for a in range(len(sets))]
+        changed, parent = low != parent, low
+    assert 4 < len(set(parent)) < 200
+    got = similarity_join.similar_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(parent))
+
+
 @pytest.mark.parametrize("length", [400, 40])
 def test_remove_repeated(documents, texts, empty, length):
     raws = [(i, (t or "").encode()) for i, t in texts]
