@@ -160,6 +160,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _from_pivots(families: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What sets the members of ``families(group_id, pivot)`` apart from their pivots."""
+    members = families.join(classes, "group_id").where("pivot != class_id").select("pivot", F.col("class_id").alias("a"), "part")
+    return stored(
+        members.join(sets.select(F.col("class_id").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
+        .join(sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .select("pivot", "a", "part", "of_pivot", "of_a").mapInArrow(_differences(percent), DIFFERENCES),
+        "differences",
+    )
+
+
 def similar_documents(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -248,21 +259,34 @@ def similar_documents(
         "group-members",
     )
     of_group = labelled.groupBy("group_id").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    # Any member of a family will do as its pivot; the most central one around keeps the differences few.
+    pivots = linked.groupBy("h").agg(F.max(F.struct("centrality", "head")).alias("c"))
+    central = (
+        linked.join(pivots, "h").groupBy(F.col("head").alias("local")).agg(F.max("c").alias("c")).select("local", F.col("c.head").alias("pivot"))
+    )
     open_lists = (
         linked.join(of_group, "group_id").groupBy("h")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max(F.struct("centrality", "head")).alias("c"))
-        .where("low != high").select("h", F.col("c.head").alias("pivot"))
+        .where("low != high").select("h", F.col("c.head").alias("local")).join(central, "local")
     )
     within = of_group.where("low != high").join(groups, "group_id").select("group_id", F.col("head").alias("pivot"))
     families = linked.join(open_lists, "h").select("group_id", "pivot").union(within).distinct()
-    members = families.join(labelled, "group_id").where("pivot != class_id").select("pivot", F.col("class_id").alias("a"), "part")
-    differences = stored(
-        members.join(sets.select(F.col("class_id").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
-        .join(sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .select("pivot", "a", "part", "of_pivot", "of_a").mapInArrow(_differences(percent), DIFFERENCES),
-        "differences",
+    first = _from_pivots(families, labelled, sets, percent)
+    # What most members have and their pivot lacks speaks for another pivot: the member with most of that and least else.
+    seen = first.where("h is not null")
+    spread = seen.groupBy("pivot", "h").agg(F.count("*").alias("df"))
+    size = families.join(labelled, "group_id").groupBy("pivot").agg(F.count("*").alias("members"))
+    score = seen.join(spread, ["pivot", "h"]).join(size, "pivot").groupBy("pivot", "a").agg(
+        F.sum(F.col("members") - 2 * F.col("df")).alias("score")
+    )
+    better = stored(
+        score.groupBy("pivot").agg(F.min(F.struct("score", "a")).alias("c")).where("c.score < 0")
+        .select("pivot", F.col("c.a").alias("medoid")),
+        "better-pivots",
     )
-    to_pivots = differences.where("h is null").select("a", F.col("pivot").alias("b"))
+    moved = families.join(better, "pivot").select("group_id", F.col("medoid").alias("pivot")).distinct()
+    differences = first.join(better, "pivot", "left_anti").unionByName(_from_pivots(moved, labelled, sets, percent))
+    to_pivots = first.unionByName(differences).where("h is null").select("a", F.col("pivot").alias("b"))
     meeting = (
         differences.where("h is not null").groupBy("pivot", "h")
         .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("near").alias("near"))
