@@ -9,9 +9,8 @@ document is handled on its own inside the task that holds it.
 Paths use the ElementTree subset of XPath: child steps, ``//``
 descendants, ``*``, ``[@a]``, ``[@a='v']``, ``[tag]``, ``[tag='v']`` and
 ``[n]`` predicates, prefixed names bound through ``namespaces``, and a
-final ``text()`` or ``@name`` step.  A boolean test is a path (true when it
-selects something), ``path = 'literal'`` or ``path != 'literal'``,
-optionally inside ``not(...)``.
+final ``text()`` or ``@name`` step.  Boolean tests take any XPath 1.0
+expression.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ import re
 import xml.etree.ElementTree as ET
 from collections.abc import Mapping
 from xml.dom import minidom
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
 from pyspark.sql import Column
@@ -57,10 +58,6 @@ def _local(tag: str) -> str:
     return tag.rsplit("}", 1)[-1] if tag.startswith("{") else tag
 
 
-def _string_value(node) -> str:
-    return "".join(node.itertext()) if hasattr(node, "itertext") else str(node)
-
-
 _TAIL = re.compile(r"^(.*?)/(text\(\)|@[\w:.-]+)$")
 
 
@@ -91,44 +88,72 @@ def select(root, path: str, namespaces: Mapping[str, str] | None = None) -> list
     return found
 
 
-_COMPARE = re.compile(r"^(.*?)\s*(!=|=)\s*(?:'([^']*)'|\"([^\"]*)\")$")
-_NOT = re.compile(r"^not\s*\((.*)\)$")
-
-
-def test(root, expr: str, namespaces: Mapping[str, str] | None = None) -> bool:
-    """Truth of a boolean path test on a parsed document."""
-    expr = expr.strip()
-    m = _NOT.match(expr)
-    if m:
-        return not test(root, m.group(1), namespaces)
-    m = _COMPARE.match(expr)
-    if m:
-        nodes = select(root, m.group(1).strip(), namespaces)
-        lit = m.group(3) if m.group(3) is not None else m.group(4)
-        values = [_string_value(n) for n in nodes]
-        return any(v == lit for v in values) if m.group(2) == "=" else any(v != lit for v in values)
-    return len(select(root, expr, namespaces)) > 0
-
-
 @pandas_udf(BooleanType())
 def well_formed(texts: pd.Series) -> pd.Series:
     """True for well-formed XML documents, False otherwise (NULL for NULL)."""
     return texts.map(lambda t: None if t is None else parse(t) is not None)
 
 
+_QNAME = re.compile(r"""("[^"]*"|'[^']*')|(?<![\w.-])([^\W\d][\w.-]*):(?!:)([\w*])""")
+
+
+def _plain_names(expr: str, namespaces: Mapping[str, str]) -> str:
+    """``expr`` with ``prefix:name`` written as ``prefix..name``, as :func:`_plain_xml` names elements."""
+
+    def plain(m: re.Match) -> str:
+        if m.group(1):
+            return m.group(1)
+        if m.group(2) not in namespaces:
+            raise ValueError(f"no namespace is given for the prefix {m.group(2)!r} in {expr!r}")
+        if m.group(3) == "*":
+            raise ValueError(f"{m.group(2)}:* is not supported in {expr!r}")
+        return f"{m.group(2)}..{m.group(3)}"
+
+    return _QNAME.sub(plain, expr)
+
+
+def _plain_xml(text: str | None, prefixes: Mapping[str, str]) -> str | None:
+    """A well-formed document without namespaces, entities or a document type; None for other text.
+
+    Names in a namespace of ``prefixes`` (URI to prefix) become ``prefix..name``,
+    those in any other namespace ``..name`` behind an underscore, which no
+    expression names.
+    """
+    if text is None:
+        return None
+    parser, out = expat.ParserCreate(namespace_separator="}"), []
+
+    def name(full: str) -> str:
+        uri, found, local = full.rpartition("}")
+        return f"{prefixes.get(uri, '_')}..{local}" if found else local
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        out.append("<" + name(tag) + "".join(f" {name(k)}={quoteattr(v)}" for k, v in attributes.items()) + ">")
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda tag: out.append(f"</{name(tag)}>")
+    parser.CharacterDataHandler = lambda s: out.append(escape(s, {"\r": "&#13;"}))
+    try:
+        parser.Parse(text, True)
+    except (expat.ExpatError, ValueError):
+        return None
+    return "".join(out)
+
+
 def xpath_test(body: Column, expr: str, namespaces: Mapping[str, str] | None = None) -> Column:
-    """Boolean path test per document; NULL for malformed or non-XML bodies."""
-    ns = dict(namespaces or {})
+    """Truth of an XPath 1.0 expression per document; NULL for malformed or non-XML bodies.
 
-    @pandas_udf(BooleanType())
-    def run(texts: pd.Series) -> pd.Series:
-        def one(t):
-            root = parse(t)
-            return None if root is None else test(root, expr, ns)
+    Spark's XPath engine evaluates the expression, with all operators and
+    functions, on a copy of the document whose names carry the prefixes of
+    ``namespaces``.  An expression that is no XPath fails the query.
+    """
+    prefixes = {uri: prefix for prefix, uri in (namespaces or {}).items()}
 
-        return texts.map(one)
+    @pandas_udf(StringType())
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: _plain_xml(t, prefixes))
 
-    return run(body)
+    return F.xpath_boolean(plain(body), F.lit(_plain_names(expr, namespaces or {})))
 
 
 def _serialize(dom_node, in_scope: dict[str, str]) -> str:
