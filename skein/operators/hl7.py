@@ -549,10 +549,11 @@ def hl7_acks(df: DataFrame) -> DataFrame:
 
     Numbering follows ``(received_at, msg_id)`` within each source and is
     computed with :func:`skein.functions.ordering.number_within`, so a busy
-    source is spread over many tasks.
+    source is spread over many tasks.  A header too short to name its
+    separators is acknowledged with the usual ones.
     """
-    d = T.Delims(F.col("body"))
-    m = df.where(F.col("body").startswith("MSH") & d.all.isNotNull()).withColumn("delims", d.all)
+    delims = F.coalesce(T.Delims(F.col("body")).all, F.lit("|^~\\&"))
+    m = df.where(F.col("body").startswith("MSH")).withColumn("delims", delims)
     m = m.withColumn("_mf", _first_segment_fields(F.col("body"), F.col("delims")))
     m = number_within(m.select("source", "msg_id", "received_at", "delims", "_mf"), ["source"], ["received_at", "msg_id"], "ack_no")
     dl = T.delim_columns(F.col("delims"))

@@ -382,10 +382,11 @@ FROM hl7_messages WHERE body IS NOT NULL AND length(body) > 0
 # header fields split plainly on the message's own separators.
 HL7_ACKS_SQL = r"""
 WITH m AS (
-  SELECT source, msg_id, received_at, substr(body, 4, 1) AS fs, substr(body, 5, 1) AS cs,
-         string_split(string_split(body, chr(13))[1], substr(body, 4, 1)) AS p
-  FROM hl7_messages
-  WHERE body IS NOT NULL AND starts_with(body, 'MSH') AND length(body) >= 8
+  SELECT source, msg_id, received_at, fs, cs, string_split(string_split(body, chr(13))[1], fs) AS p
+  FROM (SELECT *, CASE WHEN length(body) >= 8 THEN substr(body, 4, 1) ELSE '|' END AS fs,
+               CASE WHEN length(body) >= 8 THEN substr(body, 5, 1) ELSE '^' END AS cs
+        FROM hl7_messages)
+  WHERE starts_with(body, 'MSH')
 ), n AS (
   SELECT *, row_number() OVER (PARTITION BY source ORDER BY received_at NULLS FIRST, msg_id NULLS FIRST) AS ack_no
   FROM m
