@@ -629,3 +629,56 @@ def cdc_records(segments: DataFrame) -> DataFrame:
         F.when(rt.isin(*ROW_TYPES), var_lengths).alias("var_lengths"),
         F.expr("substring(value, cast(r.off + r.hdr + 1 as int), r.pay)").alias("payload"),
     )
+
+
+# ---------------------------------------------------------------- replicas
+
+def keyed_changes(log: DataFrame, tables: DataFrame, keys: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Committed row records and truncates of the captured tables with the key of their row.
+
+    ``keys`` names the key columns of each table id.  ``at`` is the place in
+    the order of delivery: the commit's position, then the record's own.
+    ``key`` is NULL for a truncate, and for a record whose row or any key
+    value is NULL.  Before-images count as changes here.
+    """
+    rel = log.select("source", "seq", "rec_type", "txn_id", "table_id", "epoch_s", "row")
+    cap = bounded_broadcast(tables.select("table_id", "table_name", "columns").dropDuplicates(["table_id"]))
+    key = F.lit(None).cast("array<string>")
+    for table_id, names in keys.items():
+        values = F.array(*[F.try_element_at("row", F.lit(n)) for n in names])
+        key = F.when(F.col("table_id") == table_id, values).otherwise(key)
+    return (
+        transaction_context(rel)
+        .where(F.col("rec_type").isin(*ROW_TYPES, TRUNCATE) & F.col("is_open") & (F.col("term_type") == COMMIT))
+        .join(cap, "table_id")
+        .withColumn("_key", F.when(F.col("rec_type") != TRUNCATE, key))
+        .select(
+            "source", "table_id", "table_name", "rec_type", F.struct(F.col("term_seq").alias("commit_seq"), "seq").alias("at"),
+            F.when(~F.exists("_key", lambda v: v.isNull()), F.col("_key")).alias("key"),
+            F.when(F.col("columns").isNull(), F.col("row"))
+            .otherwise(F.map_filter("row", lambda k, v: F.array_contains(F.col("columns"), k))).alias("row"),
+        )
+    )
+
+
+def current_rows(changes: DataFrame) -> DataFrame:
+    """The rows left in each table after applying :func:`keyed_changes` in order.
+
+    Only the last record of a key matters, and whether its table was emptied
+    later, so the log is never replayed: the last record per key is found by
+    an aggregate that combines before the shuffle.
+    """
+    last = changes.where(F.col("key").isNotNull()).groupBy("source", "table_id", "key").agg(
+        F.max("at").alias("at"), F.max_by(F.struct("table_name", "rec_type", "row"), "at").alias("r")
+    )
+    emptied = changes.where(F.col("rec_type") == TRUNCATE).groupBy(
+        F.col("source").alias("_source"), F.col("table_id").alias("_table")
+    ).agg(F.max("at").alias("emptied"))
+    return (
+        last.where(F.col("r.rec_type").isin(INSERT, UPDAFT))
+        .join(emptied, F.col("source").eqNullSafe(F.col("_source")) & (F.col("table_id") == F.col("_table")), "left")
+        .where(F.col("emptied").isNull() | (F.col("at") > F.col("emptied")))
+        .select(
+            "source", "table_id", "r.table_name", F.array_join("key", "|").alias("row_key"), "at.commit_seq", "at.seq", "r.row"
+        )
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skein.operators import envelope as E
 from skein.operators import formats as FM
 from skein.operators import http as HT
+from skein.operators import incidents
 from skein.operators import metrics as MT
 from skein.operators import routes as R
 from skein.plans.common import table, work_dir
@@ -195,8 +196,12 @@ def write_routed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def _access_docs(spark, data_dir):
     feed = _feed(spark, data_dir).where(F.col("value").isNotNull())
     text = feed.select("msg_id", F.col("value").cast("string").alias("_raw"))
+    # Spark reads the first JSON value and ignores what follows; no such rest fits into both an array and an object.
+    alone = (F.json_array_length(F.concat(F.lit("["), "_raw", F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"a":'), "_raw", F.lit("}"))
+    ).isNotNull()
     return text.withColumn("_valid", F.is_valid_utf8("_raw")).withColumn(
-        "_keys", F.when(F.col("_valid"), F.json_object_keys("_raw"))
+        "_keys", F.when(F.col("_valid") & alone, F.json_object_keys("_raw"))
     )
 
 
@@ -310,3 +315,8 @@ def word_counts(spark, data_dir):
 def preview(spark, data_dir):
     """The 100 most frequent words of each 5-second window."""
     return MT.preview(MT.word_count(_bus(spark, data_dir)))
+
+
+def incident_history(spark, data_dir):
+    """Every incident of the polled endpoints with its latest details and whether it is still listed."""
+    return incidents.incident_history(_fetches(spark, data_dir))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import hl7 as H
+from skein.operators import hl7_reports as R
 from skein.operators import mllp as M
 from skein.plans.common import table, work_dir
 
@@ -158,3 +161,21 @@ def mllp_messages(spark, data_dir):
 def mllp_reassemble(spark, data_dir):
     """Messages whose frames span chunks, rebuilt per connection."""
     return M.mllp_reassemble(table(spark, data_dir, "mllp_chunks"))
+
+
+def hl7_lab_results(spark, data_dir):
+    """Observation results of all messages with their patient and test."""
+    return R.lab_results(_messages(spark, data_dir))
+
+
+def hl7_patient_merges(spark, data_dir, out_dir: str | None = None):
+    """The surviving identifier of every merged patient identifier; steps are written under the run folder."""
+    base = work_dir(spark, "hl7_patient_merges", out_dir)
+    steps = count()
+
+    def written(df: DataFrame) -> DataFrame:
+        path = f"{base}/step-{next(steps)}.parquet"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return R.surviving_identifiers(R.latest_merges(_messages(spark, data_dir)), written)
