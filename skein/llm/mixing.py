@@ -1,7 +1,8 @@
 """Document rates that mix a corpus to target token shares, with soft membership of domains.
 
 A naive Bayes classifier, trained on a labelled table, gives every document
-its probability of belonging to each domain.  Least squares over nonnegative
+its probability of belonging to each domain; it sees how a text is written:
+its capitals, marks, digits and repeated words.  Least squares over nonnegative
 document rates then moves the expected tokens of each domain to their targets,
 staying as near as it can to a rate of 1.  Each step of projected gradient descent needs only the
 expected total of every domain, one aggregation over the documents; a
@@ -12,6 +13,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from skein.llm.store import stored
 from skein.plans.common import table
 
-#: Characters whose shares describe a text: each group is counted; all others, mostly letters, are the last feature.
+#: Characters whose shares describe a text; capitals, repeated words and letters are features besides.
 CHARACTER_GROUPS = {
     "spaces": " ",
     "lines": "\n\r",
@@ -28,39 +31,59 @@ CHARACTER_GROUPS = {
     "digits": "0123456789",
     "marks": "#$%&*|<>{}[]()=+/\\\"'_~^@-",
 }
-#: The most characters that count as evidence; longer texts weigh no more, so posteriors stay soft.
-EVIDENCE = 200
+FEATURES = len(CHARACTER_GROUPS) + 2
+#: Each feature is a share from 0 to 1, told apart in this many steps.
+BINS = 20
+#: Texts that every bin is taken to hold beforehand, so none is impossible in a domain.
+SMOOTHING = 0.1
 STEPS = 60
 
 
-def character_counts(text: Column) -> list[Column]:
-    """Characters of each group in the whole text, then of no group."""
-    size = F.length(text)
-    counts = [size - F.length(F.translate(text, chars, "")) for chars in CHARACTER_GROUPS.values()]
-    return [*counts, size - reduce(lambda a, b: a + b, counts)]
-
-
 def described(documents: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, tokens, counts)``: words of a text, and its character counts as an array."""
+    """``(doc_id, text_key, tokens, bins)``: words of a text, and the bin of each of its features as an array.
+
+    The features are the shares of the character groups and of capitals, and
+    how far the words repeat: 1 less the logarithm of the different words to
+    the base of all words, which hardly depends on the length of a text.
+    """
     text = F.coalesce("text", F.lit(""))
-    # A word starts where a character that isn't white space follows white space, so one pass of a pattern counts them.
-    words = F.length(F.regexp_replace(text, r"\S+\s*|\s+", "x")) - F.coalesce(text.rlike(r"^\s").cast("int"), F.lit(0))
-    return documents.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), words.cast("double").alias("tokens"),
-        F.array(*[c.cast("double") for c in character_counts(text)]).alias("counts"),
+    # Most characters are small letters; without them the other counts are cheap.
+    read = documents.select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.length(text).alias("size"),
+        F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}]+", "").alias("rest"),
+        F.array_remove(F.split(text, r"\s+"), "").alias("words"),
+    )
+    rest = F.length("rest")
+    counts = [rest - F.length(F.translate("rest", chars, "")) for chars in CHARACTER_GROUPS.values()]
+    counts.append(rest - F.length(F.regexp_replace("rest", r"\p{Lu}+", "")))
+    words = F.size("words")
+    repeated = F.when(words > 1, 1 - F.log(F.size(F.array_distinct("words"))) / F.log(words)).otherwise(0.0)
+    shares = [*[c / F.greatest("size", F.lit(1)) for c in counts], repeated]
+    return read.select(
+        "doc_id", "text_key", words.cast("double").alias("tokens"),
+        F.array(*[F.least(F.floor(x * BINS), F.lit(BINS - 1)).cast("int") for x in shares]).alias("bins"),
     )
 
 
-def domain_model(described_rows: DataFrame, labelled: DataFrame) -> DataFrame:
-    """One row per domain of ``labelled(doc_id, domain)``: its prior and the log-probability of each character group."""
-    n = len(CHARACTER_GROUPS) + 1
-    sums = described_rows.join(labelled, "doc_id").groupBy("domain").agg(
-        F.count("*").alias("rows"), *[F.sum(F.col("counts")[i]).alias(f"c{i}") for i in range(n)]
-    )
-    total = reduce(lambda a, b: a + b, [F.col(f"c{i}") + 1 for i in range(n)])
-    return sums.select(
-        "domain", F.log("rows").alias("prior"), F.array(*[F.log((F.col(f"c{i}") + 1) / total) for i in range(n)]).alias("logs")
-    )
+@dataclass(frozen=True)
+class Domain:
+    domain: str
+    prior: float
+    logs: list[list[float]]  # of each feature, the log-probability of each bin
+
+
+def domain_model(described_rows: DataFrame, labelled: DataFrame) -> list[Domain]:
+    """The domains of ``labelled(doc_id, domain)`` by name, with how common they and their features are."""
+    known = described_rows.join(labelled, "doc_id")
+    # At most FEATURES * BINS rows for a domain.
+    counted = known.select("domain", F.posexplode("bins").alias("feature", "bin")).groupBy("domain", "feature", "bin").count().collect()
+    held: dict[str, list[list[float]]] = {}
+    for r in counted:
+        held.setdefault(r.domain, [[SMOOTHING] * BINS for _ in range(FEATURES)])[r.feature][r.bin] += r["count"]
+    return [
+        Domain(name, math.log(sum(held[name][0]) - SMOOTHING * BINS), [[math.log(n / sum(bins)) for n in bins] for bins in held[name]])
+        for name in sorted(held)
+    ]
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -71,16 +94,16 @@ def _numbers(values: list[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def posteriors(described_rows: DataFrame, model: list) -> DataFrame:
+def posteriors(described_rows: DataFrame, model: list[Domain]) -> DataFrame:
     """Add ``shares``: the probability of each domain, in the order of ``model``."""
-    size = F.aggregate("counts", F.lit(0.0), lambda s, x: s + x)
-    scale = F.least(F.lit(1.0), F.lit(float(EVIDENCE)) / F.greatest(size, F.lit(1.0)))
-    scores = F.array(*[F.lit(m.prior) + scale * _dot(F.col("counts"), _numbers(m.logs)) for m in model])
+    scores = F.array(*[
+        reduce(lambda a, b: a + b, [F.get(_numbers(logs), F.col("bins")[i]) for i, logs in enumerate(m.logs)], F.lit(m.prior)) for m in model
+    ])
     raised = F.transform("scores", lambda x: F.exp(x - F.array_max("scores")))
     return (
         described_rows.withColumn("scores", scores).withColumn("raised", raised)
         .withColumn("shares", F.transform("raised", lambda x: x / F.aggregate("raised", F.lit(0.0), lambda s, y: s + y)))
-        .drop("scores", "raised", "counts")
+        .drop("scores", "raised", "bins")
     )
 
 
@@ -106,7 +129,7 @@ def document_rates(
     """
     rows = stored(described(documents), "described-texts")
     known = labelled.where("domain is not null").select("doc_id", "domain").distinct()
-    model = domain_model(rows, known).orderBy("domain").collect()  # a row per domain
+    model = domain_model(rows, known)
     wanted = [max(0.0, targets.get(m.domain, 0.0)) for m in model]
     if not sum(wanted):
         return rows.select(

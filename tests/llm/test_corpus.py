@@ -247,6 +247,19 @@ def test_rates_meet_targets(spark, empty):
     assert mixing.document_rates(empty, labelled, {"prose": 1}).count() == 0
 
 
+def test_domains_of_held_out_texts(spark):
+    # Made-up poor texts: shouted, of few words repeated, or with marks after every word.
+    spoil = [str.upper, lambda t: " ".join(t.split()[:3] * 20), lambda t: t.replace(" ", "## ")]
+    rows = [(i, spoil[i // 8 % 3](prose(i, 60)) if i % 8 == 0 else prose(i, 30 + i)) for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    truth = {i: "poor" if i % 8 == 0 else "good" for i, _ in rows}
+    labelled = spark.createDataFrame([(i, d) for i, d in truth.items() if i // 24 % 2], "doc_id long, domain string")
+    got = [r for r in mixing.document_rates(docs, labelled, {"good": 0.9, "poor": 0.1}).collect() if not r.doc_id // 24 % 2]
+    assert np.mean([(r.domains["poor"] > 0.5) == (truth[r.doc_id] == "poor") for r in got]) > 0.98
+    poor = sum(r.tokens for r in got if truth[r.doc_id] == "poor")
+    assert abs(sum(r.tokens * r.domains["poor"] for r in got) - poor) < 0.01 * sum(r.tokens for r in got)
+
+
 def test_licence_notices(spark, texts, empty):
     notices = [
         (1, prose(1, 40) + "\nReleased under the MIT License.\n" + prose(2, 30), 1, "mit"), (2, "Licensed under CC BY-NC 4.0.", 0, "cc-by-nc"),
