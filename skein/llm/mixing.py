@@ -4,11 +4,11 @@ A naive Bayes classifier, trained on a labelled table, gives every document
 its probability of belonging to each domain; it sees how a text is written:
 its capitals, marks, digits and repeated words.  Least squares over nonnegative
 document rates then moves the expected tokens of each domain to their targets,
-staying as near as it can to a rate of 1.  Each step of projected gradient descent needs only the
-expected total of every domain, one aggregation over the documents; a
-document's own rate follows from the totals of the steps so far.
+staying as near as it can to a rate of 1.  A document's rate follows from one
+factor for each domain, and each step towards these factors is one aggregation
+over the documents.
 
-Everything runs as DataFrame expressions.
+All work on documents runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,10 @@ FEATURES = len(CHARACTER_GROUPS) + 2
 BINS = 20
 #: Texts that every bin is taken to hold beforehand, so none is impossible in a domain.
 SMOOTHING = 0.1
-STEPS = 60
+#: Most that a domain's share of the tokens may be off its target.
+TOLERANCE = 1e-3
+#: Passes over the documents after which targets count as out of reach; a handful is usual.
+MOST_PASSES = 100
 
 
 def described(documents: DataFrame) -> DataFrame:
@@ -107,12 +111,60 @@ def posteriors(described_rows: DataFrame, model: list[Domain]) -> DataFrame:
     )
 
 
+def _rate(factors: list[float], least: float) -> Column:
+    """A document's rate before scaling: 1 less the factors of its domains, or ``least``."""
+    return F.greatest(F.lit(float(least)), 1 - _dot(F.col("shares"), _numbers(factors)))
+
+
+def _fitted(soft: DataFrame, aim: list[float], names: list[str], least: float) -> tuple[list[float], float]:
+    """Factors for :func:`_rate`, and a scale for all rates, that give each domain its share ``aim`` of the tokens.
+
+    These are Newton steps on the dual of the least squares problem.  They take
+    the size of every domain into account, so rare domains move as fast as
+    common ones.
+    """
+    k = len(aim)
+    off = [F.col("shares")[i] - aim[i] for i in range(k)]
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+
+    def measured(factors: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """Tokens at these factors, the dual objective, and its slopes and curvature."""
+        rows = soft.select("tokens", "shares", _dot(F.col("shares"), _numbers(factors)).alias("down"), _rate(factors, least).alias("rate"))
+        used = F.col("tokens") * F.col("rate")
+        free = F.when(1 - F.col("down") >= least, F.col("tokens")).otherwise(0.0)
+        value = F.col("tokens") * ((F.col("rate") ** 2 - 1) / 2 - F.col("rate") * (F.col("down") - 1 + F.col("rate")))
+        terms = [used, value, *[used * x for x in off], *[free * off[i] * off[j] for i, j in pairs]]
+        got = [x or 0.0 for x in rows.agg(*[F.sum(x).alias(f"s{i}") for i, x in enumerate(terms)]).first()]
+        bend = np.zeros((k, k))
+        for (i, j), x in zip(pairs, got[2 + k :]):
+            bend[i, j] = bend[j, i] = x
+        return got[0], got[1], np.array(got[2 : 2 + k]), bend
+
+    # A constant added to all factors changes every document alike, so it is taken out.
+    factors = np.zeros(k)
+    before, value, slope, bend = measured(factors)
+    tokens, step = before, None
+    for _ in range(MOST_PASSES):
+        if np.abs(slope).max() <= TOLERANCE * tokens and (tokens or not before):
+            return factors.tolist(), max(1.0, before / tokens) if tokens else 1.0
+        if step is None:
+            ridge = 1e-9 * max(np.trace(bend), 1e-3 * before)
+            step = np.linalg.solve(bend + ridge * np.eye(k), slope)
+            step -= np.dot(step, aim)
+        ahead = measured(factors + step)
+        if ahead[1] <= value - 1e-4 * np.dot(slope, step):
+            factors, (tokens, value, slope, bend), step = factors + step, ahead, None
+        else:
+            step = step / 2
+    reached = {name: round(float(a + x / tokens), 4) if tokens else 0.0 for name, a, x in zip(names, aim, slope)}
+    raise ValueError(f"no rates from {least} up give the wanted shares {dict(zip(names, aim))}; the nearest found are {reached}")
+
+
 def document_rates(
     documents: DataFrame,
     labelled: DataFrame,
     targets: dict[str, float],
     least: float = 0.0,
-    steps: int = STEPS,
 ) -> DataFrame:
     """``(doc_id, text_key, tokens, domains, rate)`` for every row of ``documents(doc_id, text)``.
 
@@ -120,8 +172,8 @@ def document_rates(
     domain to its probability.  ``targets`` gives the wanted share of the
     tokens for each domain of ``labelled(doc_id, domain)``; shares are scaled
     to one, and a domain without a target is wanted nowhere.  No rate is below
-    ``least``; with 1.0 the corpus is only added to, and targets are met as far
-    as that allows.
+    ``least``; with 1.0 the corpus is only added to.  Shares are met within
+    ``TOLERANCE``; a ValueError says when no such rates give them.
 
     Texts that are NULL or empty hold no tokens and keep the rate 1.  Labelled rows with a
     NULL domain are ignored; with no labelled rows, or no documents, all rates
@@ -136,37 +188,11 @@ def document_rates(
             "doc_id", "text_key", "tokens", F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate")
         )
     soft = stored(posteriors(rows, model), "soft-domains")
-    k = len(model)
-    now = soft.agg(*[F.sum(F.col("tokens") * F.col("shares")[i]).alias(f"t{i}") for i in range(k)]).first()
-    now = [t or 0.0 for t in now]
-    shares = [w / sum(wanted) for w in wanted]
-    # With a lower bound on rates the whole grows until the domain with most to spare meets its share.
-    total = max([sum(now), *(least * t / s for t, s in zip(now, shares) if s)]) or 1.0
-    aim = [s * total for s in shares]
-    # Steps are taken in rates weighted by length, so every document of a domain moves alike whatever its length.
-    rate_of_step = 1.0 / total
-
-    def rate(history: list[list[float]]) -> Column:
-        """The rate after steps whose domain totals were off by ``history``."""
-        if not history:
-            return F.lit(1.0)
-        return F.aggregate(
-            F.array(*[_numbers(h) for h in history]), F.lit(1.0),
-            lambda r, off: F.greatest(F.lit(float(least)), r - F.lit(rate_of_step) * _dot(F.col("shares"), off)),
-        )
-
-    history: list[list[float]] = []
-    for _ in range(steps):
-        expected = rate(history) * F.col("tokens")
-        totals = soft.agg(*[F.sum(expected * F.col("shares")[i]).alias(f"t{i}") for i in range(k)]).first()
-        off = [(totals[i] or 0.0) - aim[i] for i in range(k)]
-        if max(abs(x) for x in off) <= 1e-3 * total:
-            break
-        history.append(off)
+    factors, scale = _fitted(soft, [w / sum(wanted) for w in wanted], [m.domain for m in model], least)
     return soft.select(
         "doc_id", "text_key", "tokens",
         F.map_from_arrays(F.array(*[F.lit(m.domain) for m in model]), "shares").alias("domains"),
-        F.when(F.col("tokens") > 0, rate(history)).otherwise(1.0).alias("rate"),
+        F.when(F.col("tokens") > 0, _rate(factors, least) * scale).otherwise(1.0).alias("rate"),
     )
 
 

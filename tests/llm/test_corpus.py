@@ -247,6 +247,18 @@ def test_rates_meet_targets(spark, empty):
     assert mixing.document_rates(empty, labelled, {"prose": 1}).count() == 0
 
 
+def test_rare_domains_meet_targets(spark):
+    rows = [(i, prose(i, 50)) for i in range(2000)] + [(i, "## 12 | 55 | 90 ** " * 4) for i in range(2000, 2004)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, "prose" if i < 2000 else "tables") for i in range(0, 2004, 2)], "doc_id long, domain string")
+    for least in (0.0, 1.0):
+        got = mixing.document_rates(docs, labelled, {"prose": 0.9, "tables": 0.1}, least=least)
+        share = got.selectExpr("sum(rate * tokens * domains['tables']) / sum(rate * tokens) as s", "min(rate) as low").first()
+        assert abs(share.s - 0.1) < 0.002 and share.low >= least
+    with pytest.raises(ValueError, match="wanted shares"):
+        mixing.document_rates(docs, labelled, {"tables": 1}, least=1.0)
+
+
 def test_domains_of_held_out_texts(spark):
     # Made-up poor texts: shouted, of few words repeated, or with marks after every word.
     spoil = [str.upper, lambda t: " ".join(t.split()[:3] * 20), lambda t: t.replace(" ", "## ")]
