@@ -120,9 +120,15 @@ def json_to_xml(spark, data_dir):
 
 
 def xml_to_json(spark, data_dir):
-    """JSON text of the XML bodies (content type xml), with parse errors kept."""
-    xml = _feed(spark, data_dir).where(F.col("props")["content_type"] == "xml")
-    return FM.xml_to_json(R.decoded(xml)).select("msg_id", "offset", "json", "error")
+    """JSON text of the XML bodies, with parse errors kept.
+
+    A body counts as XML when it starts like a document, whatever its content
+    type, or when its content type is xml.
+    """
+    bodies = R.decoded(_feed(spark, data_dir), ("msg_id", "offset", "props"))
+    declared = F.coalesce(F.col("props")["content_type"] == "xml", F.lit(False))
+    xml = bodies.where(declared | F.col("body").rlike(r"\A\x{FEFF}?\s*<"))
+    return FM.xml_to_json(xml).select("msg_id", "offset", "json", "error")
 
 
 def stage_stats(spark, data_dir):
@@ -161,10 +167,8 @@ def _lines_and_words(body):
 
 
 def named_transform(spark, data_dir):
-    """A tokenizing transform over text bodies: records are lines, fields are words, joined by TAB and LF."""
-    text = _feed(spark, data_dir).where(
-        F.col("value").isNotNull() & (F.col("props")["content_type"] == "text")
-    ).select("msg_id", "offset", "props", R.text_body().alias("body"))
+    """A tokenizing transform over all bodies: records are lines, fields are words, joined by TAB and LF."""
+    text = R.decoded(_feed(spark, data_dir), ("msg_id", "offset", "props"))
     return E.apply_named_transform(text, "tokenize", _lines_and_words, "LF", "TAB").select(
         "msg_id", "offset", "output", "props", "error"
     )

@@ -11,6 +11,7 @@ from skein.operators import formats as FM
 from skein.operators import http as HT
 from skein.operators import metrics as MT
 from skein.operators import routes as R
+from skein.plans import feeds
 
 
 def _bodies(spark, bodies):
@@ -96,6 +97,24 @@ def test_xml_to_json(spark):
     assert got["m1"][0] is None and got["m1"][1]
 
 
+def test_conversions_read_bodies_of_any_content_type(spark, scratch_dir):
+    rows = [
+        ("a", "xml", "<a>1</a>"), ("b", None, " <b>2</b>"), ("c", "feed", "<rss>3</rss>"), ("d", None, "<d>"), ("e", "xml", ""),
+        ("f", "text", "a  b\nc"), ("g", "json", "{}"), ("h", "xml", None),
+    ]
+    feed = spark.createDataFrame(
+        [(i, n, None if v is None else v.encode(), {"content_type": t} if t else None) for n, (i, t, v) in enumerate(rows)],
+        "msg_id string, offset bigint, value binary, props map<string,string>",
+    )
+    feed.write.parquet(f"{scratch_dir}/feed_messages.parquet")
+    got = {r.msg_id: (r.json and json.loads(r.json), r.error is None) for r in feeds.xml_to_json(spark, scratch_dir).collect()}
+    assert got == {
+        "a": ({"a": "1"}, True), "b": ({"b": "2"}, True), "c": ({"rss": "3"}, True), "d": (None, False), "e": (None, False),
+    }
+    named = {r.msg_id: r.output for r in feeds.named_transform(spark, scratch_dir).collect()}
+    assert set(named) == set("abcdefg") and named["f"] == "a\tb\nc" and named["g"] == "{}"
+
+
 def test_xml_columns_and_leaves(spark):
     df = _bodies(spark, ["<incidents><incident><road>R1</road><severity> 2 </severity></incident><incident><road>R2</road></incident></incidents>", "<incidents>"])
     cols = {r.msg_id: (r.road, r.severity) for r in FM.xml_columns(df, {"road": "/incidents/incident/road", "severity": "/incidents/incident/severity"}).collect()}
