@@ -6,10 +6,14 @@ and from paragraphs of the corpus itself as examples of ordinary text; its
 threshold is the lowest probability that ordinary paragraphs kept back from
 training don't reach.  A comparison with the notices of the predicted family
 then confirms each finding.
+
+Lines are read sentence by sentence.  Licence identifiers are read as such, and
+what grants or reserves rights under no known licence is ``unknown``.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,11 +43,23 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.", "Released under CC BY-NC-SA 4.0.",
     ],
+    "cc0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Released under CC0 1.0.", "Licensed under the Creative Commons Zero v1.0 Universal license.",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at",
+        "Licensed under the Eclipse Public License, version 2.0.", "Released under the EPL 2.0.",
+    ],
     "gpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU General Public License, version 3.", "Licensed under the GPL v3.",
         "Released under the GNU Lesser General Public License, version 2.1.",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.", "Licensed under the ISC license.",
+    ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction.",
         "Released under the MIT License.", "Licensed under the MIT license.", "Distributed under the terms of the MIT License.",
@@ -52,13 +68,36 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
+    "reserved": ["All rights reserved."],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.", "Released under the Unlicense.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ],
 }
+#: Families of the identifiers in SPDX lines, by how these start; the first that fits counts.
+IDENTIFIERS = {
+    "apache": "apache", "bsd": "bsd", "0bsd": "bsd", "cc-by-nc": "cc-by-nc", "cc-by": "cc-by", "cc0": "cc0", "epl": "epl", "gpl": "gpl",
+    "lgpl": "gpl", "agpl": "gpl", "isc": "isc", "mit": "mit", "mpl": "mpl", "unlicense": "unlicense",
+}
+#: Versions say nothing about the family.
+VERSIONS = [f"{before}{a} {b}" for before in ("", "version ", "v ", "license ") for a in range(5) for b in range(5)]
 #: Paragraphs of the corpus used as ordinary text: those of the documents with the lowest hashes of their ids.
 ORDINARY_DOCUMENTS = 500
 CELLS = 1 << 18
 #: Least share of a paragraph's word pairs that a confirmed finding has in common with its family's notices.
 CONFIRMED = 0.5
 
+_SPEAKS = re.compile(rb"licen[cs]|copyright|\xc2\xa9|\(c\) ?\d{4}|permi(?:ssion|tted)|redistribut|rights reserved|public domain|\bcc[ -]?(?:by|0)\b|\b[al]?gpl", re.I)
+_IDENTIFIER = re.compile(r"SPDX-License-Identifier:\s*([\w.+() -]+)", re.I)
+_SENTENCE_END = re.compile(r"""(?<=[.!?])["')]*\s+(?=["'(]*[A-Z\u00a9])""")
+#: What grants or reserves rights, whatever the licence.
+_GRANTS = re.compile(
+    r"all rights reserved|(?:copyright|\u00a9|\(c\))\W{0,3}(?:\(c\)|\u00a9)?\s*\d{4}"
+    r"|\b(?:licen[cs]ed|released|distributed|published|available|provided|covered|governed|subject)\s+(?:under|by|to)\b.{0,120}?\blicen[cs]e\b"
+    r"|\blicen[cs]ed under\b|\bpermission\s+(?:is\s+)?(?:hereby\s+)?granted|\bredistribut\w+\b.{0,120}?\bpermitted"
+    r"|\b(?:dedicated to|released into|placed in(?:to)?) the public domain", re.I | re.S,
+)
+
 _WORDS = T.byte_table(bytes(b for b in range(128) if not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122)))
 
 
@@ -139,39 +178,93 @@ def train(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, steps: i
     return Model(families, index, w, float(min(0.9, max(0.5, highest))))
 
 
+@dataclass(frozen=True)
+class Wording:
+    """Words and word pairs of the notices, as hashed cells."""
+
+    of_family: dict[str, np.ndarray]
+    general: np.ndarray  # in notices of three families or more, or in versions
+
+    @staticmethod
+    def of(notices: dict[str, list[str]]) -> Wording:
+        of_family = {name: T.distinct(_features(*_joined(own))[1]) for name, own in notices.items()}
+        cells, families = np.unique(np.concatenate(list(of_family.values())), return_counts=True)
+        general = np.concatenate([cells[families > 2], _features(*_joined(VERSIONS))[1]])
+        return Wording(of_family, general)
+
+
+def _classified(text: str, model: Model, wording: Wording) -> tuple[str, float, float, str] | None:
+    """Licence, probability, likeness and text of what follows the notices of one family and has wording of its own."""
+    raw, at = _joined([text])
+    found, p = model.probabilities(raw, at)
+    if not len(found) or 1 - p[0, 0] <= model.threshold:
+        return None
+    family = 1 + int(np.argmax(p[0, 1:]))
+    cells = _features(raw, at)[1]
+    known = np.isin(cells, wording.of_family[model.families[family]])
+    # One word repeated is no notice.
+    if known.mean() < CONFIRMED or len(T.distinct(cells[known])) < 2 or np.isin(cells[known], wording.general).all():
+        return None
+    return model.families[family], float(p[0, family]), float(known.mean()), text
+
+
+def line_notices(line: str, model: Model, wording: Wording) -> list[tuple[str, float, float, str]]:
+    """Licence, probability, likeness and text of the notices in a line, one for each licence."""
+    found: dict[str, tuple[str, float, float, str]] = {}
+
+    def add(notice: tuple[str, float, float, str]) -> None:
+        if notice[0] not in found or notice[2] > found[notice[0]][2]:
+            found[notice[0]] = notice
+
+    for m in _IDENTIFIER.finditer(line):
+        for name in re.split(r"\s+(?:or|and)\s+|[()]", re.sub(r"(?i)\s+with\s+[\w.-]+", "", m[1]), flags=re.I):
+            if name.strip():
+                family = next((f for start, f in IDENTIFIERS.items() if name.strip().lower().startswith(start)), "unknown")
+                add((family, 1.0, 1.0, m[0].strip()))
+    for sentence in _SENTENCE_END.split(_IDENTIFIER.sub(" ", line)):
+        whole = _classified(sentence, model, wording)
+        parts = [whole]
+        for notice in parts:
+            if notice:
+                add(notice)
+        if not any(parts) and _GRANTS.search(sentence):
+            add(("unknown", 1.0, 0.0, sentence.strip()))
+    if not found or set(found) == {"unknown"}:
+        whole = _classified(line, model, wording)
+        return [whole] if whole else list(found.values())
+    return list(found.values())
+
+
 def licence_notices(documents: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """One row per licence notice: doc_id, paragraph (line number from 0), licence, probability, likeness, text.
 
-    Every line of every text in ``documents(doc_id, text)`` is classified.
-    ``likeness`` is the share of its words and word pairs that stand in notices
-    of the licence; findings below ``CONFIRMED`` are dropped.  Texts that are
+    Every line of every text in ``documents(doc_id, text)`` is classified.  A line
+    with notices of several licences gives a row for each.
+    ``likeness`` is the share of a notice's words and word pairs that stand in notices
+    of the licence, at least ``CONFIRMED``.  Notices of no known licence are
+    ``unknown``, with a likeness of 0, or 1 for an identifier.  Texts that are
     NULL or empty, and empty tables, give no rows; repeated rows give repeated results.
     """
     docs = documents.select("doc_id", "text")
     sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id")).limit(ORDINARY_DOCUMENTS)
     # At most a few lines of each sampled document, so the driver gets a bounded number.
     lines = sample.select(F.explode(F.slice(F.split("text", "\n"), 1, 8)).alias("line")).select(F.substring("line", 1, 2000)).toArrow()
-    wording = [f.lower() for f in ("licen", "copyright", "permission", "redistribut")]
-    ordinary = [p for p in lines.column(0).to_pylist() if not any(w in p.lower() for w in wording)]
+    ordinary = [p for p in lines.column(0).to_pylist() if not _SPEAKS.search(p.encode())]
     model = train(ordinary, notices)
-    of_family = {name: T.distinct(_features(*_joined(own))[1]) for name, own in notices.items()}
+    wording = Wording.of(notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, at in T.blocks(batches, "text"):
             edges = _paragraphs(raw, at)
             found, p = model.probabilities(raw, edges)
-            likely = found[1 - p[:, 0] > model.threshold] if len(found) else found
-            best = p[1 - p[:, 0] > model.threshold] if len(found) else p
+            likely = set(found[1 - p[:, 0] > model.threshold].tolist()) if len(found) else set()
+            speaks = np.array([m.start() for m in _SPEAKS.finditer(raw.tobytes())], np.int64)
             out = []
-            for line, q in zip(likely, best):
-                family = 1 + int(np.argmax(q[1:]))
-                own = raw[edges[line] : edges[line + 1]]
-                cells = _features(own, np.array([0, len(own)]))[1]
-                like = float(np.isin(cells, of_family[model.families[family]]).mean())
-                if like >= CONFIRMED:
-                    row = int(np.searchsorted(at, edges[line], "right")) - 1
-                    text = own.tobytes().decode("utf-8", "replace").strip()
-                    out.append((row, line - int(np.searchsorted(edges, at[row])), model.families[family], float(q[family]), like, text))
+            for line in sorted(likely | set((np.searchsorted(edges, speaks, "right") - 1).tolist())):
+                text = raw[edges[line] : edges[line + 1]].tobytes().decode("utf-8", "replace").strip()
+                row = int(np.searchsorted(at, edges[line], "right")) - 1
+                for notice in line_notices(text, model, wording):
+                    out.append((row, line - int(np.searchsorted(edges, at[row])), *notice))
             if out:
                 row, *rest = zip(*out)
                 yield pa.RecordBatch.from_arrays(

@@ -284,6 +284,19 @@ def test_licence_notices(spark, texts, empty):
     assert licences.licence_notices(empty).count() == 0
 
 
+def test_licences_of_all_kinds(spark):
+    notices = [
+        ("All rights reserved.", {"reserved"}), ("SPDX-License-Identifier: MIT", {"mit"}), ("# SPDX-License-Identifier: (Zlib OR Apache-2.0)", {"unknown", "apache"}),
+        ("Licensed under the ISC license.", {"isc"}), ("Released under the Eclipse Public License 2.0.", {"epl"}),
+        ("This is free and unencumbered software released into the public domain.", {"unlicense"}),
+        ("Released under the Zlib License.", {"unknown"}), ("Copyright (c) 2020 A. Writer", {"unknown"}),
+        ("They met under the terms of the treaty.", set()), ("Her licence to fish ran out.", set()),
+    ]
+    rows = [(i, t) for i, (t, _) in enumerate(notices)] + [(100 + i, prose(i, 40)) for i in range(50)]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in got} == {(i, x) for i, (_, own) in enumerate(notices) for x in own}
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
