@@ -7,7 +7,9 @@ threshold is the lowest probability that ordinary paragraphs kept back from
 training don't reach.  A comparison with the notices of the predicted family
 then confirms each finding.
 
-Lines are read sentence by sentence.  Licence identifiers are read as such, and
+Lines that speak of licences or rights are also read in parts: each stretch of
+a sentence that follows the wording of notices is classified by itself, so the
+text around a notice doesn't hide it.  Licence identifiers are read as such, and
 what grants or reserves rights under no known licence is ``unknown``.
 """
 
@@ -97,6 +99,7 @@ _GRANTS = re.compile(
     r"|\blicen[cs]ed under\b|\bpermission\s+(?:is\s+)?(?:hereby\s+)?granted|\bredistribut\w+\b.{0,120}?\bpermitted"
     r"|\b(?:dedicated to|released into|placed in(?:to)?) the public domain", re.I | re.S,
 )
+_WORD = re.compile(r"[A-Za-z0-9]+")
 
 _WORDS = T.byte_table(bytes(b for b in range(128) if not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122)))
 
@@ -183,6 +186,7 @@ class Wording:
     """Words and word pairs of the notices, as hashed cells."""
 
     of_family: dict[str, np.ndarray]
+    pairs: np.ndarray  # of words, in any notice
     general: np.ndarray  # in notices of three families or more, or in versions
 
     @staticmethod
@@ -190,7 +194,11 @@ class Wording:
         of_family = {name: T.distinct(_features(*_joined(own))[1]) for name, own in notices.items()}
         cells, families = np.unique(np.concatenate(list(of_family.values())), return_counts=True)
         general = np.concatenate([cells[families > 2], _features(*_joined(VERSIONS))[1]])
-        return Wording(of_family, general)
+        return Wording(of_family, T.distinct(np.concatenate([_pairs(n) for own in notices.values() for n in own])), general)
+
+
+def _pairs(text: str) -> np.ndarray:
+    return T.grams(T.words(*_joined([text]), _WORDS)[0], 2)
 
 
 def _classified(text: str, model: Model, wording: Wording) -> tuple[str, float, float, str] | None:
@@ -208,6 +216,14 @@ def _classified(text: str, model: Model, wording: Wording) -> tuple[str, float,
     return model.families[family], float(p[0, family]), float(known.mean()), text
 
 
+def _stretches(sentence: str, wording: Wording) -> list[str]:
+    """Parts of a sentence in which word pairs of notices follow each other with at most two others between."""
+    words = list(_WORD.finditer(sentence))
+    hits = np.flatnonzero(np.isin(_pairs(sentence), wording.pairs))
+    runs = np.split(hits, np.flatnonzero(np.diff(hits) > 3) + 1) if len(hits) else []
+    return [sentence[words[run[0]].start() : words[run[-1] + 1].end()] for run in runs]
+
+
 def line_notices(line: str, model: Model, wording: Wording) -> list[tuple[str, float, float, str]]:
     """Licence, probability, likeness and text of the notices in a line, one for each licence."""
     found: dict[str, tuple[str, float, float, str]] = {}
@@ -223,7 +239,9 @@ def line_notices(line: str, model: Model, wording: Wording) -> list[tuple[str, f
                 add((family, 1.0, 1.0, m[0].strip()))
     for sentence in _SENTENCE_END.split(_IDENTIFIER.sub(" ", line)):
         whole = _classified(sentence, model, wording)
-        parts = [whole]
+        parts = [whole] if whole else [
+            _classified(part, model, wording) for part in _stretches(sentence, wording) if _SPEAKS.search(part.encode())
+        ]
         for notice in parts:
             if notice:
                 add(notice)

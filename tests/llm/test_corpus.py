@@ -297,6 +297,17 @@ def test_licences_of_all_kinds(spark):
     assert {(r.doc_id, r.licence) for r in got} == {(i, x) for i, (_, own) in enumerate(notices) for x in own}
 
 
+def test_licences_within_longer_lines(spark):
+    notices = [
+        ("This library parses dates and was written over two summers by volunteers. Released under the MIT License.", {"mit"}),
+        ("A small parser of dates, written by volunteers over two summers and released under the MIT License in spring after long talks", {"mit"}),
+        (prose(1, 60) + " Licensed under the Apache License, Version 2.0. All rights reserved. " + prose(2, 60), {"apache", "reserved"}),
+    ]
+    rows = [(i, t) for i, (t, _) in enumerate(notices)] + [(100 + i, prose(i, 40)) for i in range(50)]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in got} == {(i, x) for i, (_, own) in enumerate(notices) for x in own}
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
