@@ -3,7 +3,8 @@
 Messages carry what they answer as quoted lines (``> ...``, nested for older
 messages).  Each quoted passage is cut into sentences whose normalised text is
 hashed; the latest earlier message that wrote the same sentence itself is its
-source, and the message most sentences come from is the one replied to.
+source.  Of the sentences at the shallowest quote level with a known source,
+the message most come from is the one replied to.
 Following replies gives each message its thread and depth.  The output holds
 only what each author wrote, ordered so that replies follow what they answer.
 """
@@ -38,7 +39,7 @@ def _own(lines: Column) -> Column:
     return F.trim(F.array_join(F.transform(F.filter(lines, lambda x: x.level == 0), lambda x: x.line), "\n"))
 
 
-def _sentences(lines: Column, level: int) -> Column:
+def _sentences(lines: Column, level: int | Column) -> Column:
     """Hashes of the different sentences at a quote level, whatever their case, spacing or line breaks."""
     text = F.array_join(F.transform(F.filter(lines, lambda x: x.level == level), lambda x: x.line), " ")
     plain = F.trim(F.regexp_replace(F.lower(text), r"[\s\p{Z}]+", " "))
@@ -50,7 +51,8 @@ def conversations(messages: DataFrame) -> DataFrame:
 
     ``messages(conv_id, turn, role, text)`` are the messages of mailboxes or
     rooms ``conv_id`` in the order ``turn`` they arrived.  ``reply_to`` is the
-    turn whose own sentences a message quotes most (the later one on a tie);
+    turn whose own sentences a message quotes most (the later one on a tie), at
+    the shallowest quote level that has a known source;
     ``thread`` is the turn the replies lead back to, and ``position`` numbers
     a thread's messages from 1 by depth, then turn, so no reply comes before
     what it answers.  ``text`` has no quotations.
@@ -61,29 +63,33 @@ def conversations(messages: DataFrame) -> DataFrame:
     left out.  Empty tables give no rows.
     """
     lines = message_lines(F.col("text"))
+    levels = F.array_distinct(F.filter(F.col("lines.level"), lambda x: x > 0))
+    quoted = F.flatten(F.transform(levels, lambda level: F.transform(
+        _sentences(F.col("lines"), level), lambda s: F.struct(level.alias("level"), s.alias("sentence"))
+    )))
     # NULL rooms have no key to join on, so keys are written as text.
     read = stored(
         messages.where("turn is not null").select(F.to_json(F.struct("conv_id")).alias("room"), "conv_id", "turn", "role", "text")
         .dropDuplicates(["room", "turn"]).withColumn("lines", lines)
         .select(
             "room", "conv_id", "turn", "role", _own(F.col("lines")).alias("text"),
-            _sentences(F.col("lines"), 0).alias("own"), _sentences(F.col("lines"), 1).alias("quoted"),
+            _sentences(F.col("lines"), 0).alias("own"), quoted.alias("quoted"),
         ),
         "messages",
     )
-    written = read.select("room", "turn", F.explode("own").alias("sentence"), F.lit(True).alias("is_own"))
-    quoted = read.select("room", "turn", F.explode("quoted").alias("sentence"), F.lit(False).alias("is_own"))
+    written = read.select("room", "turn", F.explode("own").alias("sentence"), F.lit(0).alias("level"))
+    quoted = read.select("room", "turn", F.explode("quoted").alias("q")).select("room", "turn", "q.sentence", "q.level")
     # Only sentences that someone quotes are looked up; each then meets its latest earlier author in one pass.
     asked = quoted.select("room", "sentence").distinct()
     earlier = Window.partitionBy("room", "sentence").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     sources = (
         written.join(asked, ["room", "sentence"], "left_semi").unionByName(quoted)
-        .withColumn("source", F.max(F.when(F.col("is_own"), F.col("turn"))).over(earlier))
-        .where("not is_own and source is not null")
+        .withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+        .where("level > 0 and source is not null")
     )
     parents = (
-        sources.groupBy("room", "turn", "source").count()
-        .groupBy("room", "turn").agg(F.max(F.struct("count", "source")).alias("best")).select("room", "turn", "best.source")
+        sources.groupBy("room", "turn", "level", "source").count()
+        .groupBy("room", "turn").agg(F.max(F.struct(-F.col("level"), "count", "source")).alias("best")).select("room", "turn", "best.source")
     )
     # Each round doubles how far back every message sees.
     seen = stored(

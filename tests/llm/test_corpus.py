@@ -180,6 +180,13 @@ def test_conversations(spark):
     assert len(got) == 7
 
 
+def test_replies_to_deeper_quotations(spark):
+    # Made-up mail: what 2 answers has no text, so only the message quoted within it is known.
+    mail = [(1, 0, "user", "Is the lamp on?"), (1, 1, "assistant", None), (1, 2, "user", "> It is off.\n> > Is the lamp on?\nThen light it.")]
+    got = threads.conversations(spark.createDataFrame(mail, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: (r.thread, r.reply_to) for r in got} == {0: (0, None), 1: (1, None), 2: (0, 0)}
+
+
 def test_page_text(spark):
     menu = "home news about contact help terms privacy jobs"
     pages = [
