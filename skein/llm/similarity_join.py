@@ -92,6 +92,8 @@ def _sketches(size: int, prefix: int):
 
 
 def _sets(size: int):
+    """The class and the whole set of every text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for _, s in _shingle_sets(batches, size):
@@ -232,10 +234,13 @@ def similar_documents(
         groups.where("members > 1").select("group_id").union(linked.select("group_id")).distinct(),
         "open-groups",
     )
-    wanted = grouped.join(alone, "group_id", "left_semi").select("doc_id").distinct()
+    wanted = grouped.join(alone, "group_id", "left_semi").select("class_id", "doc_id")
+    # Classes whose texts all lack an id are found among the texts without one.
+    named = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    if not wanted.where("doc_id is null").isEmpty():
+        named = named.union(docs.where("doc_id is null"))
     sets = stored(
-        docs.join(wanted, "doc_id", "left_semi")
-        .mapInArrow(_sets(shingle_words), "class_id long, shingles binary").dropDuplicates(["class_id"]),
+        named.mapInArrow(_sets(shingle_words), "class_id long, shingles binary").dropDuplicates(["class_id"]),
         "shingle-sets",
     )
 

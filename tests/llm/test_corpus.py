@@ -73,6 +73,19 @@ def test_similar_documents(documents, texts, empty):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({p for p in parent.values()})
 
 
+def test_texts_without_ids_link_others(spark):
+    words = [f"w{i}" for i in range(400)]
+    changed = lambda *at: " ".join("x" if i in at else w for i, w in enumerate(words))
+    # 1 and 2 are each near the text without an id, but not near each other.
+    ends = changed(*range(10, 80, 10)), changed(*range(200, 270, 10))
+    rows = [(1, ends[0]), (None, changed()), (2, ends[1])]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(396)} for _, t in rows]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(sets[0], sets[1]) >= 0.8 and alike(sets[1], sets[2]) >= 0.8 > alike(sets[0], sets[2])
+    got = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in got] == [1, 1, 1]
+
+
 def test_family_around_the_threshold(spark):
     """Copies with so many edits that some are too far from every central text and only linked to each other."""
     r = random.Random(5)
