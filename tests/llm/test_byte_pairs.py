@@ -22,7 +22,7 @@ def path() -> str:
 
 @pytest.fixture(scope="module")
 def library(path):
-    ranks = byte_pairs.BytePairs(path).pieces.ranks
+    ranks = byte_pairs.BytePairs(path).ranks.ranks
     return tiktoken.Encoding("ranks", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -30,24 +30,24 @@ def test_same_ids_as_the_library(path, library):
     pairs, r = byte_pairs.BytePairs(path), random.Random(3)
     texts = ["".join(r.choices(SIGNS, k=r.randrange(60))) for _ in range(3000)]
     texts += ["a" * 30_000, "ab" * 9_999, "=" * 5_001, "\n" * 777 + "x", "<|endoftext|>", "pneumonoultramicroscopic" * 50]
-    for text in texts:
-        ids = pairs.encode(text).tolist()
-        assert ids == library.encode_ordinary(text), text[:80]
-        assert pairs.decode(ids) == text.encode()
+    for text, ids in zip(texts, pairs.encode(texts), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text), text[:80]
+        assert pairs.decode(ids.tolist()) == text.encode()
 
 
 def test_leftmost_of_equal_pairs_merges_first():
-    ranks = {bytes([b]): b for b in range(256)} | {b"aa": 300, b"aaa": 301}
-    assert byte_pairs.merged(b"aaaaa", ranks) == [300, 301]
-    assert byte_pairs.merged(b"baaaab", ranks) == [98, 300, 300, 98]
+    ranks = byte_pairs.Ranks({bytes([b]): b for b in range(256)} | {b"aa": 300, b"aaa": 301})
+    found = [list(memoryview(ids).cast("i")) for ids in ranks.encode([b"aaaaa", b"baaaab", b"a"])]
+    assert found == [[300, 301], [98, 300, 300, 98], [97]]
 
 
 def test_full_memory_is_emptied(path, library, monkeypatch):
     monkeypatch.setattr(byte_pairs, "REMEMBERED_PIECES", 3)
+    monkeypatch.setattr(byte_pairs, "BLOCK", 1)
     pairs = byte_pairs.BytePairs(path)
-    text = "sandstone marmalade gooseberry lanterns sandstone buttercups"
-    assert pairs.encode(text).tolist() == library.encode_ordinary(text)
-    assert len(pairs.pieces) <= 3
+    texts = ["sandstone marmalade", "gooseberry lanterns", "sandstone buttercups", ""]
+    assert [ids.tolist() for ids in pairs.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert len(pairs.known) <= 3
 
 
 def test_documents(spark, tmp_path, path, library):
