@@ -18,8 +18,7 @@ from __future__ import annotations
 import json
 import re
 import xml.etree.ElementTree as ET
-from collections.abc import Mapping
-from xml.dom import minidom
+from collections.abc import Mapping, Sequence
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
@@ -37,6 +36,7 @@ _FEED = StructType([
     StructField("title", _STR),
     StructField("entries", ArrayType(StructType([StructField("title", _STR), StructField("entry", _STR)]))),
 ])
+_LISTED = ArrayType(StructType([StructField("entry_id", _STR), StructField("title", _STR)]))
 _JSON_RESULT = StructType([StructField("json", _STR), StructField("error", _STR)])
 _XML_RESULT = StructType([StructField("xml", _STR), StructField("error", _STR)])
 
@@ -46,15 +46,18 @@ def parse(text: str | None):
 
     The text is already decoded, so an encoding that it declares is not used.
     """
-    if text is None:
-        return None
+    return None if text is None else parse_error(text)[0]
+
+
+def parse_error(text: str) -> tuple:
+    """The root element of a document and None, or None and why the text is no document."""
     try:
-        return ET.fromstring(text)
-    except (ET.ParseError, ValueError):
-        return None
+        return ET.fromstring(text), None
+    except (ET.ParseError, ValueError) as error:
+        return None, str(error)
 
 
-def _local(tag: str) -> str:
+def local_name(tag: str) -> str:
     return tag.rsplit("}", 1)[-1] if tag.startswith("{") else tag
 
 
@@ -156,37 +159,68 @@ def xpath_test(body: Column, expr: str, namespaces: Mapping[str, str] | None = N
     return F.xpath_boolean(plain(body), F.lit(_plain_names(expr, namespaces or {})))
 
 
-def _serialize(dom_node, in_scope: dict[str, str]) -> str:
-    """Serialize a DOM element, declaring the namespaces in scope that it does not declare."""
-    for name, uri in in_scope.items():
-        if not dom_node.hasAttribute(name):
-            dom_node.setAttribute(name, uri)
-    return dom_node.toxml()
+_ATTRIBUTE_SIGNS = {'"': "&quot;", "\r": "&#13;", "\n": "&#10;", "\t": "&#9;"}
 
 
-def _dom_nodes(text: str, root, path: str, ns: Mapping[str, str]) -> list[str]:
+def _serialized(text: str, wanted: set[int]) -> list[str]:
+    """The elements with the numbers ``wanted``, in document order, as XML text of their own.
+
+    Namespaces in scope that an element doesn't declare are added to it.  The
+    document is read as a stream of events with a stack of open elements, so its
+    depth doesn't matter.
+    """
+    parser = expat.ParserCreate("utf-8")
+    parser.ordered_attributes = parser.buffer_text = True
+    out: list[str] = []
+    open_elements: list[tuple[int, dict[str, str], bool]] = []  # place in out, namespaces in scope, is wanted
+    found: list[tuple[int, str]] = []  # place in out, declarations to add
+    ends: dict[int, int] = {}
+    count, in_cdata = 0, False
+
+    def attributes(pairs) -> str:
+        return "".join(f' {name}="{escape(value, _ATTRIBUTE_SIGNS)}"' for name, value in pairs)
+
+    def start(tag: str, flat: list[str]) -> None:
+        nonlocal count
+        pairs = list(zip(flat[::2], flat[1::2]))
+        own = {k: v for k, v in pairs if k == "xmlns" or k.startswith("xmlns:")}
+        scope = open_elements[-1][1] if open_elements else {}
+        inherited = {k: v for k, v in scope.items() if k not in own}
+        open_elements.append((len(out), {**scope, **own} if own else scope, count in wanted))
+        if count in wanted:
+            found.append((len(out), attributes(inherited.items())))
+        count += 1
+        out.append(f"<{tag}" + attributes([*own.items(), *(p for p in pairs if p[0] not in own)]))
+        out.append("/>")
+
+    def end(tag: str) -> None:
+        place, _, kept = open_elements.pop()
+        if len(out) > place + 2:
+            out[place + 1] = ">"
+            out.append(f"</{tag}>")
+        if kept:
+            ends[place] = len(out)
+
+    def cdata(opens: bool) -> None:
+        nonlocal in_cdata
+        in_cdata = opens
+        out.append("<![CDATA[" if opens else "]]>")
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.CharacterDataHandler = lambda data: out.append(data if in_cdata else escape(data))
+    parser.StartCdataSectionHandler, parser.EndCdataSectionHandler = lambda: cdata(True), lambda: cdata(False)
+    parser.CommentHandler = lambda data: out.append(f"<!--{data}-->")
+    parser.ProcessingInstructionHandler = lambda target, data: out.append(f"<?{target} {data}?>")
+    parser.Parse(text, True)
+    return [out[place] + declared + "".join(out[place + 1 : ends[place]]) for place, declared in found]
+
+
+def _nodes(text: str, root, path: str, ns: Mapping[str, str]) -> list[str]:
     selected = select(root, path, ns)
     if not selected or not hasattr(selected[0], "tag"):
         return ["" if v is None else str(v) for v in selected]
-    # Find the same elements in a DOM of the text, by document order.
-    order = {id(e): i for i, e in enumerate(root.iter())}
-    wanted = sorted(order[id(e)] for e in selected if id(e) in order)
-    doc = minidom.parseString(text.encode("utf-8"))
-    elements = []
-
-    def walk(node, scope):
-        if node.nodeType == node.ELEMENT_NODE:
-            scope = dict(scope)
-            for i in range(node.attributes.length):
-                a = node.attributes.item(i)
-                if a.name == "xmlns" or a.name.startswith("xmlns:"):
-                    scope[a.name] = a.value
-            elements.append((node, scope))
-            for c in node.childNodes:
-                walk(c, scope)
-
-    walk(doc.documentElement, {})
-    return [_serialize(elements[i][0], elements[i][1]) for i in wanted if i < len(elements)]
+    chosen = {id(e) for e in selected}
+    return _serialized(text, {i for i, e in enumerate(root.iter()) if id(e) in chosen})
 
 
 def xpath_nodes(body: Column, expr: str, namespaces: Mapping[str, str] | None = None) -> Column:
@@ -200,7 +234,7 @@ def xpath_nodes(body: Column, expr: str, namespaces: Mapping[str, str] | None =
     def run(texts: pd.Series) -> pd.Series:
         def one(t):
             root = parse(t)
-            return None if root is None else _dom_nodes(t, root, expr, ns)
+            return None if root is None else _nodes(t, root, expr, ns)
 
         return texts.map(one)
 
@@ -249,50 +283,107 @@ def outer_elements(body: Column, tag: str) -> Column:
     return run(body)
 
 
+_START_TAG = re.compile(rb"""<(?:"[^"]*"|'[^']*'|[^>"'])*>""")
+
+
+def sources_at(text: str, path: Sequence[str]) -> list[str]:
+    """Exact source text of the elements of a well-formed document that a path of names leads to.
+
+    Names are those of the elements from the root on, each as ``{namespace}name``
+    or ``name``.
+    """
+    data, names = text.encode("utf-8", "surrogatepass"), [name.removeprefix("{") for name in path]
+    parser = expat.ParserCreate("utf-8", "}")
+    out: list[str] = []
+    depth = matched = begin = 0
+
+    def start(tag: str, _) -> None:
+        nonlocal depth, matched, begin
+        if matched == depth < len(names) and tag == names[depth]:
+            matched += 1
+            begin = parser.CurrentByteIndex
+        depth += 1
+
+    def end(_) -> None:
+        nonlocal depth, matched
+        if matched == depth == len(names):
+            tag = _START_TAG.match(data, begin)
+            stop = tag.end() if tag and tag.group().endswith(b"/>") else data.index(b">", parser.CurrentByteIndex) + 1
+            out.append(data[begin:stop].decode("utf-8", "replace"))
+        depth -= 1
+        matched = min(matched, depth)
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.Parse(data, True)
+    return out
+
+
 ATOM_NS = "http://www.w3.org/2005/Atom"
 
 
+def _feed_path(root) -> list[str] | None:
+    """The names that lead to the items of an RSS document or the entries of an Atom document; None for any other."""
+    if root is None:
+        return None
+    if root.tag == "rss":
+        return ["rss", "channel", "item"]
+    if root.tag in ("feed", "{%s}feed" % ATOM_NS):
+        return [root.tag, root.tag[: -len("feed")] + "entry"]
+    return None
+
+
+def _child_text(element, name: str) -> str | None:
+    child = element.find(name)
+    return None if child is None else "".join(child.itertext())
+
+
 @pandas_udf(_FEED)
 def feed_items(texts: pd.Series) -> pd.DataFrame:
     """RSS items or Atom entries of each feed document, with their titles and source text."""
     is_feed, titles, entries = [], [], []
     for t in texts:
         root = parse(t)
-        kind = None
-        if root is not None:
-            if root.tag == "rss":
-                kind = "rss"
-            elif _local(root.tag) == "feed" and root.tag in ("feed", "{%s}feed" % ATOM_NS):
-                kind = "atom"
-        if kind is None:
-            is_feed.append(False)
+        path = _feed_path(root)
+        is_feed.append(path is not None)
+        if path is None:
             titles.append(None)
             entries.append(None)
             continue
-        ns = root.tag[: -len("feed")] if kind == "atom" else ""
-        if kind == "rss":
-            channel = root.find("channel")
-            items = root.findall("channel/item")
-            head = channel.find("title") if channel is not None else None
-            tag = "item"
-        else:
-            items = root.findall(f"{ns}entry")
-            head = root.find(f"{ns}title")
-            tag = "entry"
-        texts_of = outer_texts(t, tag)
-        rows = []
-        for i, item in enumerate(items):
-            title = item.find(f"{ns}title") if kind == "atom" else item.find("title")
-            rows.append({
-                "title": None if title is None else "".join(title.itertext()),
-                "entry": texts_of[i] if i < len(texts_of) else None,
-            })
-        is_feed.append(True)
-        titles.append(None if head is None else "".join(head.itertext()))
-        entries.append(rows)
+        title = path[-1].removesuffix("entry") + "title" if path[0] != "rss" else "title"
+        titles.append(_child_text(root, title if path[0] != "rss" else "channel/title"))
+        entries.append([
+            {"title": _child_text(item, title), "entry": source}
+            for item, source in zip(root.findall("/".join(path[1:])), sources_at(t, path), strict=True)
+        ])
     return pd.DataFrame({"is_feed": is_feed, "title": titles, "entries": entries})
 
 
+@pandas_udf(_LISTED)
+def feed_listing(texts: pd.Series) -> pd.Series:
+    """Identifier and title of each entry of a feed document; NULL for other texts.
+
+    An Atom entry is known by its ``id``, an RSS item by its ``guid`` or, where
+    that is absent or empty, its ``link``.  Entries without either are left out.
+    """
+
+    def one(t):
+        root = parse(t)
+        path = _feed_path(root)
+        if path is None:
+            return None
+        space = path[-1].removesuffix("entry") if path[0] != "rss" else ""
+        keys = ("guid", "link") if path[0] == "rss" else (f"{space}id",)
+        found = []
+        for item in root.findall("/".join(path[1:])):
+            known = (text.strip() for text in (_child_text(item, key) or "" for key in keys))
+            entry_id = next(filter(None, known), None)
+            if entry_id:
+                found.append({"entry_id": entry_id, "title": _child_text(item, f"{space}title")})
+        return found
+
+    return texts.map(one)
+
+
 @pandas_udf(_LEAVES)
 def leaves(texts: pd.Series) -> pd.Series:
     """Text-only elements of each well-formed document: dotted local-name path and trimmed text."""
@@ -301,44 +392,48 @@ def leaves(texts: pd.Series) -> pd.Series:
         root = parse(t)
         if root is None:
             return None
-        out = []
-
-        def walk(e, prefix):
-            path = f"{prefix}.{_local(e.tag)}" if prefix else _local(e.tag)
-            kids = list(e)
-            if not kids:
-                text = (e.text or "").strip()
-                if text:
-                    out.append({"path": path, "text": text})
-            for k in kids:
-                walk(k, path)
-
-        walk(root, "")
+        out, waiting = [], [(root, local_name(root.tag))]
+        while waiting:
+            e, path = waiting.pop()
+            if len(e):
+                waiting += [(child, f"{path}.{local_name(child.tag)}") for child in reversed(e)]
+            elif text := (e.text or "").strip():
+                out.append({"path": path, "text": text})
         return out
 
     return texts.map(one)
 
 
-def _tree_value(e):
-    children = list(e)
-    obj: dict = {}
-    for k, v in e.attrib.items():
-        obj[_local(k)] = v
-    for c in children:
-        key = _local(c.tag)
-        val = _tree_value(c)
-        if key in obj:
-            if not isinstance(obj[key], list):
-                obj[key] = [obj[key]]
-            obj[key].append(val)
-        else:
-            obj[key] = val
-    texts = [s.strip() for s in [e.text] + [c.tail for c in children] if s and s.strip()]
-    if not obj:
-        return " ".join(texts) if texts else ""
-    if texts:
-        obj["content"] = texts[0] if len(texts) == 1 else texts
-    return obj
+def _json_of(root) -> str:
+    """A document as JSON: attributes and children by name, repeated ones as arrays, text beside them as ``content``."""
+
+    def shown(text: str) -> str:
+        return json.dumps(text, ensure_ascii=False)
+
+    out: list[str] = []
+    waiting = ["}", root, f"{{{shown(local_name(root.tag))}:"]  # text to write and elements still to turn into text
+    while waiting:
+        e = waiting.pop()
+        if isinstance(e, str):
+            out.append(e)
+            continue
+        texts = [shown(s.strip()) for s in [e.text] + [c.tail for c in e] if s and s.strip()]
+        fields: dict[str, list] = {local_name(k): [shown(v)] for k, v in e.attrib.items()}
+        for child in e:
+            fields.setdefault(local_name(child.tag), []).append(child)
+        if not fields:
+            out.append(texts[0] if texts else '""')
+            continue
+        if texts:
+            fields.setdefault("content", []).extend(texts)
+        parts: list = []
+        for name, values in fields.items():
+            parts.append(f"{',' if parts else '{'}{shown(name)}:{'[' if len(values) > 1 else ''}")
+            for value in values:
+                parts += [value, ","]
+            parts[-1] = "]" if len(values) > 1 else ""
+        waiting += reversed([*parts, "}"])
+    return "".join(out)
 
 
 @pandas_udf(_JSON_RESULT)
@@ -351,17 +446,11 @@ def xml_to_json_text(texts: pd.Series) -> pd.DataFrame:
             out_err.append(None)
             continue
         try:
-            root = ET.fromstring(t)
-            doc = {_local(root.tag): _tree_value(root)}
-            text = json.dumps(doc, ensure_ascii=False, separators=(",", ":")) + "\n"
+            text = _json_of(ET.fromstring(t)) + "\n"
         except (ET.ParseError, ValueError) as exc:
             out_json.append(None)
             out_err.append(f"not well-formed XML: {exc}")
             continue
-        except RecursionError:
-            out_json.append(None)
-            out_err.append("nested too deeply")
-            continue
         out_json.append(text)
         out_err.append(None)
     return pd.DataFrame({"json": out_json, "error": out_err})

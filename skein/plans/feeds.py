@@ -10,6 +10,7 @@ from skein.operators import formats as FM
 from skein.operators import http as HT
 from skein.operators import incidents
 from skein.operators import metrics as MT
+from skein.operators import orders as O
 from skein.operators import routes as R
 from skein.plans.common import table, work_dir
 from skein.session import ensure_importable
@@ -248,6 +249,22 @@ def write_search_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.text(f"{base}/bulk")
 
 
+def order_lines_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed lines of the XML and JSON orders of all topics, each message counted once.
+
+    Malformed bodies go to the table ``quarantine`` beside the lines, with the
+    reason and the text, for repair.
+    """
+    base = work_dir(spark, "order_lines_intake", out_dir)
+    O.first_bodies(_feed(spark, data_dir)).where("order.reason is not null or order.format is not null").write.parquet(
+        f"{base}/messages"
+    )
+    messages = spark.read.parquet(f"{base}/messages")
+    O.malformed(messages).write.parquet(f"{base}/quarantine")
+    O.order_lines(messages).write.parquet(f"{base}/lines")
+    return spark.read.parquet(f"{base}/lines")
+
+
 # ------------------------------------------------------------------ HTTP
 
 def _fetches(spark, data_dir):

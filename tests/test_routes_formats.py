@@ -197,7 +197,7 @@ def test_dirty_documents_give_errors_and_spare_other_rows(spark):
     assert got[0].xml and not got[0].error and all(g.xml is None and g.error for g in got[1:])
     xml = ['<?xml version="1.0" encoding="ISO-8859-1"?><a>é</a>', "<b>" * 5000 + "</b>" * 5000]
     got = [r.r for r in spark.createDataFrame([(x,) for x in xml], "t string").select(X.xml_to_json_text(F.col("t")).alias("r")).collect()]
-    assert got[0].json == '{"a":"é"}\n' and got[1].json is None and got[1].error
+    assert got[0].json == '{"a":"é"}\n' and got[1].json == '{"b":' * 5000 + '""' + "}" * 5000 + "\n"
 
 
 def test_tags_in_attributes_and_comments_are_text():
