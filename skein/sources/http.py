@@ -2,9 +2,9 @@
 
 The network client is injected: ``fetch(url, token) -> (status, body)``
 (``status`` None when the connection failed) and ``renew() -> token``.
-Requests run inside tasks with ``mapInPandas``; each partition renews its
-own token when a response names a token error, and every attempt is
-emitted with its status so failures are rows, not lost events.
+Requests run inside tasks.  :func:`poll` asks every URL once and emits every
+attempt with its status, so failures are rows, not lost events.
+:func:`keep_polling` does it again and again on a schedule.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from skein.operators.metrics import TOKEN_ERRORS
 
@@ -62,32 +63,49 @@ def poll(
     return src.mapInPandas(run, ATTEMPT_SCHEMA)
 
 
-def poll_every(
-    spark: SparkSession,
-    urls: DataFrame,
-    fetch: Callable[[str, str | None], tuple[int | None, str | None]],
-    sink: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    period: str = "300 seconds",
-    renew: Callable[[], str | None] = lambda: None,
-    max_attempts: int = 3,
-):
-    """Poll every URL once per ``period`` and hand each round's attempts to ``sink(batch, batch_id)``.
+POLL_SCHEMA = StructType([
+    StructField("url", StringType()), StructField("due_at", TimestampType()), StructField("attempts", IntegerType()),
+    StructField("status", IntegerType()), StructField("body", StringType()), StructField("tokens", LongType()),
+])
+_TOKEN_STATE = StructType([StructField("token", StringType()), StructField("tokens", LongType())])
 
-    A rate source ticks the rounds; the checkpoint records which rounds
-    were delivered.  Returns the running query.
-    """
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
-    def round_(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        sink(poll(urls, fetch, renew, max_attempts), batch_id)
+def keep_polling(
+    polls: DataFrame,
+    request: Callable[[dict, int, str | None], tuple[int | None, str | None]],
+    renew: Callable[[str], str | None] = lambda url: None,
+    max_attempts: int = 3,
+) -> DataFrame:
+    """One row for each poll of the stream ``polls(url, due_at, ...)``, with its last answer.
+
+    ``request(poll, attempt, token)`` asks an endpoint once and returns status
+    and body, both None when the connection failed; ``poll`` holds all columns of
+    the row.  When the endpoint rejects the token, ``renew(url)`` fetches another
+    one, and the endpoint is asked again, ``max_attempts`` times at most.  Any
+    other answer ends the poll.  The token of an url stays in the query's state
+    from poll to poll and over restarts, as does ``tokens``, the number fetched so
+    far.  An url is polled in the order of ``due_at``; urls are polled side by side.  A batch that
+    fails halfway is asked for again, but gives its rows once.
+
+    Plan the polls with :func:`skein.sources.schedule.due`.
+    """
 
-    return (
-        ticks.writeStream.foreachBatch(round_).option("checkpointLocation", checkpoint)
-        .trigger(processingTime=period).start()
-    )
+    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (url,) = key
+        token, tokens = state.get if state.exists else (None, 0)
+        out = []
+        waiting = [poll for batch in batches for poll in batch.to_dict("records")]
+        for poll in sorted(waiting, key=lambda poll: poll["due_at"]):
+            for attempt in range(1, max_attempts + 1):
+                status, body = request(poll, attempt, token)
+                if not _token_error(status, body):
+                    break
+                token, tokens = renew(url), tokens + 1
+            out.append((url, poll["due_at"], attempt, status, body, tokens))
+        state.update((token, tokens))
+        yield pd.DataFrame(out, columns=POLL_SCHEMA.names).astype({"status": "Int32"})
+
+    return polls.groupBy("url").applyInPandasWithState(run, POLL_SCHEMA, _TOKEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def fetch_lines_of(attempts: DataFrame) -> DataFrame:

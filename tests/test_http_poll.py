@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from skein.sources import http as HTTP
+from skein.sources import schedule
+from skein.streaming import jobs as J
 
 
 def test_poll_renews_token_and_stops(spark):
@@ -65,3 +69,50 @@ def test_poll_events_match_row_by_row_rule(spark, small_dir, odd_dir):
         fetches = spark.read.parquet(f"{d}/http_fetches.parquet")
         got = sorted((tuple(r) for r in poll_events(fetches).collect()), key=repr)
         assert got == _brute_polls(fetches.collect())
+
+
+def test_polls_go_on_after_a_restart(spark, tmp_path):
+    start = 1_772_323_200  # 2026-03-01, a multiple of the period
+
+    def request(poll, attempt, token):
+        """Tokens of this made-up endpoint hold for two hours."""
+        hour = int((poll["due_at"] - dt.datetime(2026, 3, 1)).total_seconds()) // 3600
+        if poll["url"] == "down":
+            return None, None
+        if poll["url"] == "shut":
+            return 403, "<e>NoToken</e>"
+        return (200, f"{hour} {token}") if token == str(hour // 2) else (401, "tokenExpired")
+
+    def renew(url):
+        renewed.append(url)
+        return str(len(renewed) - 1)
+
+    def run(hours):
+        urls = spark.createDataFrame([("ok",), ("down",), ("shut",)], "url string")
+        polls = schedule.due(spark, urls, "url", 3600, start - 5, start + 3600 * hours + 5)
+        J.run_to_files(HTTP.keep_polling(polls, request, renew), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        found = spark.read.parquet(f"{tmp_path}/out").collect()
+        return sorted(((r.url, r.due_at.hour, r.attempts, r.status, r.body, r.tokens) for r in found), key=str)
+
+    renewed: list[str] = []  # a copy of its own in each task: tokens are told apart within one url and run
+    first = [
+        *[("down", h, 1, None, None, 0) for h in range(2)], ("ok", 0, 2, 200, "0 0", 1), ("ok", 1, 1, 200, "1 0", 1),
+        *[("shut", h, 3, 403, "<e>NoToken</e>", 3 * h + 3) for h in range(2)],
+    ]
+    assert run(1) == first
+    assert run(1) == first  # nothing new is due
+    again = {(r[0], r[1]): r for r in run(3)}
+    assert len(again) == 12 and sorted(first, key=str) == sorted((r for k, r in again.items() if k[1] < 2), key=str)
+    # The first token is still in use, and rejected, after the restart.
+    assert again["ok", 2][2] > 1 and again["ok", 3][5] >= again["ok", 2][5] > 1 and again["shut", 3][5] == 12
+
+
+def test_due_times_follow_the_clock(monkeypatch):
+    monkeypatch.setattr(schedule.time, "time", lambda: 1000.5)
+    live = schedule.DueTimes({"period": "300", "groups": "2"}).streamReader(None)
+    begin = live.initialOffset()
+    assert list(live.read(live.partitions(begin, live.latestOffset())[0])) == [(0, 900), (1, 900)]
+    reached = live.latestOffset()
+    assert live.latestOffset() == reached
+    monkeypatch.setattr(schedule.time, "time", lambda: 1500.0)
+    assert [due for _, due in live.read(live.partitions(reached, live.latestOffset())[0])] == [1200, 1200, 1500, 1500]
