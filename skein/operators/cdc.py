@@ -19,11 +19,13 @@ across chunks (:func:`skein.functions.ordering.fill_within`).
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from skein.functions.binary import be_int, be_uint
 from skein.functions.ordering import fill_within
@@ -336,31 +338,24 @@ def cdc_schemas(log: DataFrame) -> DataFrame:
     )
 
 
-def current_schema(changes: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Attach to each change the ``schema_seq`` of its table's latest earlier schema record.
+def with_schema(changes: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Add ``schema`` to each change: the columns of its table as of that place in its source's log.
 
-    Schema versions form a small table; each version's validity range of
-    ``seq`` is computed on it, and it is broadcast once its size is checked
-    so the change side is never shuffled.  A larger set of versions falls
-    back to a shuffle join on ``(source, table_id)``.
+    ``schemas`` comes from :func:`cdc_schemas`.  All versions of a table's schema
+    form one array, latest first, in which a change finds the first one before it.
+    These arrays are broadcast once their size is checked, so changes stay where
+    they are.  ``schema`` is NULL for changes before the first version.
     """
-    versions = schemas.select("source", "table_id", "seq").distinct()
-    w = Window.partitionBy("source", "table_id").orderBy("seq")
-    ranges = versions.select(
-        F.col("source").alias("_sv_source"),
-        F.col("table_id").alias("_sv_table"),
-        F.col("seq").alias("schema_seq"),
-        F.lead("seq").over(w).alias("_sv_until"),
+    columns = F.array_sort(F.collect_list(F.struct("position", "name", "type_name", "type_text")))
+    versions = schemas.groupBy("source", "table_id", "seq").agg(columns.alias("columns")).groupBy("source", "table_id").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "columns")), asc=False).alias("_versions")
     )
-    if is_small(ranges):
-        ranges = F.broadcast(ranges)
-    cond = (
-        (F.col("source") == F.col("_sv_source"))
-        & (F.col("table_id") == F.col("_sv_table"))
-        & (F.col("seq") > F.col("schema_seq"))
-        & (F.col("_sv_until").isNull() | (F.col("seq") < F.col("_sv_until")))
+    if is_small(schemas):
+        versions = F.broadcast(versions)
+    earlier = F.filter("_versions", lambda v: v["seq"] < F.col("seq"))
+    return changes.join(versions, ["source", "table_id"], "left").withColumn("schema", F.get(earlier, 0)["columns"]).drop(
+        "_versions"
     )
-    return changes.join(ranges, cond, "left").drop("_sv_source", "_sv_table", "_sv_until")
 
 
 def render_value(type_name_col: Column, type_text: Column, value: Column) -> Column:
@@ -402,62 +397,28 @@ def render_value(type_name_col: Column, type_text: Column, value: Column) -> Col
     )
 
 
-def cdc_to_csv(committed: DataFrame, log: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Export committed changes in the change-log line format.
+def cdc_to_csv(committed: DataFrame, schemas: DataFrame, keep: Sequence[str] = ("source", "seq")) -> DataFrame:
+    """Export committed changes in the change-log line format, as ``line`` beside the columns ``keep``.
 
     ``committed`` carries ``table_name`` (from :func:`cdc_capture`) and the
     record's ``header_size``, ``payload_size``, ``scheme`` and ``rec_type``.
     A change line is ``header_size,payload_size,scheme,rec_type,table,OP,seq,
     txn_id,table_id,flags,commit_epoch_s,"v1|v2"`` with the row's values in
     the order of the table's schema current at the change; a truncate line
-    has no flags or values.  Each line ends in LF.
+    has no flags or values.  NULL fields are empty.  Each line ends in LF.
     """
-    with_schema = current_schema(committed, schemas)
-    cols = schemas.select(
-        F.col("source").alias("_sc_source"),
-        F.col("table_id").alias("_sc_table"),
-        F.col("seq").alias("_sc_seq"),
-        "position", "name", "type_name", "type_text",
-    )
-    if is_small(cols):
-        cols = F.broadcast(cols)
-    exploded = with_schema.join(
-        cols,
-        (F.col("source") == F.col("_sc_source"))
-        & (F.col("table_id") == F.col("_sc_table"))
-        & (F.col("schema_seq") == F.col("_sc_seq"))
-        & F.col("row").isNotNull()
-        & F.map_contains_key(F.col("row"), F.col("name")),
-        "left",
-    )
-    exploded = exploded.withColumn("_rv_value", F.col("row")[F.col("name")])
-    exploded = exploded.withColumn(
-        "_rv_text",
-        F.when(F.col("name").isNotNull(), render_value(F.col("type_name"), F.col("type_text"), F.col("_rv_value"))),
-    )
-    keys = [c for c in committed.columns]
-    lines = exploded.groupBy("source", "seq").agg(
-        *[F.first(c).alias(c) for c in keys if c not in ("source", "seq")],
-        F.array_sort(
-            F.collect_list(F.when(F.col("name").isNotNull(), F.struct("position", "_rv_text")))
-        ).alias("_vals"),
-    )
-    values = F.replace(
-        F.array_join(F.transform("_vals", lambda v: v["_rv_text"]), "|"), F.lit('"'), F.lit('""')
-    )
-    head = [
-        F.col("header_size"), F.col("payload_size"), F.col("scheme"), F.col("rec_type"),
-        F.col("table_name"), F.col("op"), F.col("seq"), F.col("txn_id"), F.col("table_id"),
-    ]
-    change_line = F.concat_ws(
-        ",", *[c.cast("string") for c in head], F.col("flags").cast("string"),
-        F.col("commit_epoch_s").cast("string"), F.concat(F.lit('"'), values, F.lit('"')),
-    )
-    trunc_line = F.concat_ws(",", *[c.cast("string") for c in head], F.col("commit_epoch_s").cast("string"))
-    line = F.concat(
-        F.when(F.col("rec_type") == TRUNCATE, trunc_line).otherwise(change_line), F.lit("\n")
+    kept = F.filter("schema", lambda c: F.map_contains_key("row", c["name"]))
+    texts = F.transform(kept, lambda c: render_value(c["type_name"], c["type_text"], F.element_at("row", c["name"])))
+    values = F.replace(F.coalesce(F.array_join(texts, "|"), F.lit("")), F.lit('"'), F.lit('""'))
+
+    def fields(*names: str) -> Column:
+        return F.concat_ws(",", *[F.coalesce(F.col(n).cast("string"), F.lit("")) for n in names])
+
+    head = ("header_size", "payload_size", "scheme", "rec_type", "table_name", "op", "seq", "txn_id", "table_id")
+    line = F.when(F.col("rec_type") == TRUNCATE, fields(*head, "commit_epoch_s")).otherwise(
+        F.concat(fields(*head, "flags", "commit_epoch_s"), F.lit(',"'), values, F.lit('"'))
     )
-    return lines.select("source", "seq", line.alias("line"))
+    return with_schema(committed, schemas).select(*keep, F.concat(line, F.lit("\n")).alias("line"))
 
 
 # Byte widths of values in landed row images.  These are the widths of the
@@ -469,35 +430,50 @@ WIRE_WIDTHS = {
 }
 
 
-def cdc_rows(
-    log: DataFrame,
-    schema_columns: list[tuple[str, str, str]],
-    table_id: int,
-    widths: Mapping[str, int] | None = None,
-) -> DataFrame:
+def cdc_rows(log: DataFrame, schemas: DataFrame, table_id: int, widths: Mapping[str, int] | None = None) -> DataFrame:
     """Decode one table's row images from change payloads into typed columns.
 
-    ``schema_columns`` is the table's schema as ``(name, type_name,
-    type_text)`` in schema order (read from :func:`cdc_schemas`; it is a
-    handful of rows per table).  Fixed-width columns come first in the
-    payload, in schema order, then the variable-width ones, whose lengths
-    are in ``var_lengths``.  Integers decode as big-endian two's
-    complement, SMALLFLOAT/REAL/FLOAT/DOUBLE as IEEE floats of their width,
-    decimals as unscaled integers at the declared scale, CHAR and VARCHAR as
-    UTF-8 text; other types stay binary.  ``widths`` overrides the byte
-    widths of :data:`WIRE_WIDTHS`.
+    Every row is decoded by its own source's schema as of that place in the log
+    (``schemas`` comes from :func:`cdc_schemas`).  The result has the columns of
+    all versions, each with its type in the longest version that has it; a row
+    has NULL in columns that its version lacks, and in all of them if no version precedes it.
+
+    Fixed-width columns come first in the payload, in schema order, then the
+    variable-width ones, whose lengths are in ``var_lengths``.  Integers
+    decode as big-endian two's complement, SMALLFLOAT/REAL/FLOAT/DOUBLE as IEEE
+    floats of their width, decimals as unscaled integers at the declared scale,
+    CHAR and VARCHAR as UTF-8 text; other types stay binary.  ``widths``
+    overrides the byte widths of :data:`WIRE_WIDTHS`.
     """
-    w = dict(WIRE_WIDTHS)
-    if widths:
-        w.update({k.upper(): v for k, v in widths.items()})
-    rows = log.where(F.col("rec_type").isin(*ROW_TYPES) & (F.col("table_id") == table_id))
+    own = schemas.where(F.col("table_id") == table_id)
+    rows = with_schema(log.where(F.col("rec_type").isin(*ROW_TYPES) & (F.col("table_id") == table_id)), own)
+    columns = F.transform("schema", lambda c: F.struct(c["name"], c["type_name"], c["type_text"]))
+    rows = rows.withColumn("_version", F.to_json(columns))
+    texts = own.groupBy("source", "seq").agg(
+        F.array_sort(F.collect_list(F.struct("position", "name", "type_name", "type_text"))).alias("schema")
+    ).select(F.to_json(columns).alias("version")).distinct()
+    # One text for each different schema that the table has had.
+    versions = sorted((r.version for r in texts.collect()), key=lambda v: (-len(v), v))
+    decoded: dict[str, list[Column]] = {}
+    kinds: dict[str, DataType] = {}
+    for version in versions:
+        for name, value in _columns([tuple(c.values()) for c in json.loads(version)], {**WIRE_WIDTHS, **(widths or {})}).items():
+            kind = kinds.setdefault(name, rows.select(value).schema[0].dataType)
+            decoded.setdefault(name, []).append(F.when(F.col("_version") == version, value.try_cast(kind)))
+    return rows.select(
+        "source", "seq", "rec_type", "txn_id", "table_id", *[F.coalesce(*values).alias(name) for name, values in decoded.items()]
+    )
+
+
+def _columns(schema_columns: list[tuple[str, str, str]], widths: Mapping[str, int]) -> dict[str, Column]:
+    """The value of each column ``(name, type_name, type_text)`` in the payload."""
     exprs: dict[str, Column] = {}
     off = 0
     for name, tname, ttext in schema_columns:
         if tname == "VARCHAR":
             continue
         args = re.search(r"\(\s*(\d+)\s*(?:,\s*(\d+))?\s*\)", ttext or "")
-        n = (int(args.group(1)) if args else 1) if tname == "CHAR" else w.get(tname)
+        n = (int(args.group(1)) if args else 1) if tname == "CHAR" else widths.get(tname)
         if n is None:
             exprs[name] = F.lit(None).cast("binary")
             continue
@@ -530,10 +506,7 @@ def cdc_rows(
         exprs[name] = F.make_valid_utf8(
             F.substring(F.col("payload"), start + prev, F.get(F.col("var_lengths"), i)).cast("string")
         )
-    return rows.select(
-        "source", "seq", "rec_type", "txn_id", "table_id",
-        *[exprs[name].alias(name) for name, _t, _tt in schema_columns],
-    )
+    return {name: exprs[name] for name, _, _ in schema_columns}
 
 
 def _ieee(hx: str, off: str, nbytes: int) -> Column:
