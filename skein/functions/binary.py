@@ -28,22 +28,6 @@ def be_uint(b: str, off: str, nbytes: int) -> str:
     )
 
 
-def le_uint(b: str, off: str, nbytes: int) -> str:
-    """SQL expression for an unsigned little-endian integer, NULL if out of range."""
-    pairs = ", ".join(_slice_hex(b, f"({off}) + {i}", 1) for i in reversed(range(nbytes)))
-    return (
-        f"if({fits(b, off, nbytes)}, "
-        f"cast(conv(concat({pairs}), 16, 10) as bigint), cast(null as bigint))"
-    )
-
-
-def uint(b: str, off: str, nbytes: int, little: str | None = None) -> str:
-    """Unsigned integer in the byte order chosen per row by the SQL boolean ``little``."""
-    if little is None:
-        return be_uint(b, off, nbytes)
-    return f"if({little}, {le_uint(b, off, nbytes)}, {be_uint(b, off, nbytes)})"
-
-
 def be_int(b: str, off: str, nbytes: int) -> str:
     """SQL expression for a signed (two's complement) big-endian integer."""
     if nbytes >= 8:

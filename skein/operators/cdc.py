@@ -21,13 +21,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+import struct
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, LongType, StructField, StructType
 
 from skein.functions.binary import be_int, be_uint
+from skein.functions.cutting import cut
 from skein.functions.ordering import fill_within
 from skein.functions.sizing import bounded_broadcast, is_small
 
@@ -532,7 +534,44 @@ def _ieee(hx: str, off: str, nbytes: int) -> Column:
     )
 
 
-_RECORDS_TYPE = "array<struct<off:bigint,hdr:int,pay:int,rt:int>>"
+_RECORD = StructType([
+    StructField("_place", IntegerType()), StructField("_seq", LongType()), StructField("rec_type", IntegerType()),
+    StructField("txn_id", IntegerType()), StructField("table_id", IntegerType()), StructField("flags", IntegerType()),
+    StructField("epoch_s", LongType()), StructField("user_id", IntegerType()), StructField("header_size", IntegerType()),
+    StructField("payload_size", IntegerType()), StructField("scheme", IntegerType()),
+    StructField("var_lengths", ArrayType(IntegerType())), StructField("payload", BinaryType()),
+])
+# The header fields of each record type, after the 16 bytes that all have.
+_HEADERS = {
+    BEGIN: (">qiqi", ("_seq", "txn_id", "epoch_s", "user_id")),
+    COMMIT: (">qiq", ("_seq", "txn_id", "epoch_s")),
+    ROLLBACK: (">qi", ("_seq", "txn_id")),
+    **dict.fromkeys(ROW_TYPES, (">qiii", ("_seq", "txn_id", "table_id", "flags"))),
+    TRUNCATE: (">qii", ("_seq", "txn_id", "table_id")),
+    SCHEMA: (">ii", ("table_id", "flags")),
+}
+
+
+def _log_records(segment: memoryview) -> Iterator[tuple]:
+    """The records of known types in a log segment, numbered by their place among all records."""
+    at = place = 0
+    while at + 16 <= len(segment):
+        header_size, payload_size, scheme, rec_type = struct.unpack_from(">IIii", segment, at)
+        body, end = at + header_size, at + header_size + payload_size
+        if header_size < 16 or end > len(segment):
+            return
+        layout, names = _HEADERS.get(rec_type, ("", ()))
+        if names and 16 + struct.calcsize(layout) <= header_size:
+            found = dict(zip(names, struct.unpack_from(layout, segment, at + 16)))
+            if rec_type in ROW_TYPES:
+                found["var_lengths"] = list(struct.unpack_from(f">{(header_size - 36) // 4}i", segment, at + 36))
+            found |= {
+                "_place": place, "rec_type": rec_type, "header_size": header_size, "payload_size": payload_size, "scheme": scheme,
+                "payload": bytes(segment[body:end]),
+            }
+            yield tuple(found.get(name) for name in _RECORD.names)
+        place += 1
+        at = end
 
 
 def cdc_records(segments: DataFrame) -> DataFrame:
@@ -542,66 +581,15 @@ def cdc_records(segments: DataFrame) -> DataFrame:
     segment's first record) and ``value``: big-endian records packed back
     to back, each ``i32 header_size, i32 payload_size, i32 scheme, i32
     rec_type``, then the type's header fields, then the payload.  A segment
-    holds whole records.  Records of unknown types are skipped by their
-    total length; records whose header carries no seq (schema records) take
-    their position in the log.  The walk is an ``aggregate`` over the
-    segment's bytes, so each segment is cut in the task that reads it.
+    holds whole records.  Records of unknown types, and those whose header is too
+    short for their type, are skipped by their total length; records whose header
+    carries no seq (schema records) take their position in the log.  A cursor
+    cuts each segment in the task that reads it, in time that grows in proportion
+    to its length.
     """
-    hx = "value"
-    walk = f"""
-      aggregate(
-        if(_seg_n >= 1, sequence(1, _seg_n), cast(array() as array<int>)),
-        named_struct('pos', cast(0 as bigint), 'done', false, 'recs', cast(array() as {_RECORDS_TYPE})),
-        (acc, i) -> if(acc.done, acc,
-          if({be_uint(hx, 'acc.pos', 4)} is not null and {be_uint(hx, 'acc.pos + 4', 4)} is not null
-             and {be_uint(hx, 'acc.pos', 4)} >= 16
-             and octet_length({hx}) >= acc.pos + {be_uint(hx, 'acc.pos', 4)} + {be_uint(hx, 'acc.pos + 4', 4)},
-             named_struct('pos', acc.pos + {be_uint(hx, 'acc.pos', 4)} + {be_uint(hx, 'acc.pos + 4', 4)},
-                          'done', false,
-                          'recs', array_append(acc.recs, named_struct(
-                              'off', acc.pos,
-                              'hdr', cast({be_uint(hx, 'acc.pos', 4)} as int),
-                              'pay', cast({be_uint(hx, 'acc.pos + 4', 4)} as int),
-                              'rt', cast({be_int(hx, 'acc.pos + 12', 4)} as int)))),
-             named_struct('pos', acc.pos, 'done', true, 'recs', acc.recs))),
-        acc -> acc.recs)
-    """
-    recs = (
-        segments.where(F.col("value").isNotNull())
-        .withColumn("_seg_n", F.expr("cast(floor(octet_length(value) / 16) as int)"))
-        .select("source", "first_seq", "value", F.posexplode(F.expr(walk)).alias("_i", "r"))
-        .where(F.col("r.rt").isin(*KNOWN_TYPES))
-    )
-    o = "r.off"
-
-    def i32(at: str) -> Column:
-        return F.expr(f"cast({be_int(hx, f'{o} + {at}', 4)} as int)")
-
-    def i64(at: str) -> Column:
-        return F.expr(f"cast({be_int(hx, f'{o} + {at}', 8)} as bigint)")
-
-    rt = F.col("r.rt")
-    has_seq = rt != SCHEMA
-    n_var = ((F.col("r.hdr") - 36) / 4).cast("int")
-    var_lengths = F.transform(
-        F.when(n_var > 0, F.sequence(F.lit(0), n_var - 1)).otherwise(F.array().cast("array<int>")),
-        lambda k: F.conv(F.hex(F.substring(F.col("value"), (F.col("r.off") + 37 + k * 4).cast("int"), F.lit(4))), 16, 10).cast("int"),
-    )
-    return recs.select(
-        "source",
-        F.when(has_seq, i64("16")).otherwise(F.col("first_seq") + F.col("_i")).alias("seq"),
-        rt.alias("rec_type"),
-        F.when(has_seq, i32("24")).alias("txn_id"),
-        F.when(rt.isin(*ROW_TYPES, TRUNCATE), i32("28")).when(rt == SCHEMA, i32("16")).alias("table_id"),
-        F.when(rt.isin(*ROW_TYPES), i32("32")).when(rt == SCHEMA, i32("20")).alias("flags"),
-        F.when(rt.isin(BEGIN, COMMIT), i64("28")).alias("epoch_s"),
-        F.when(rt == BEGIN, i32("36")).alias("user_id"),
-        F.col("r.hdr").alias("header_size"),
-        F.col("r.pay").alias("payload_size"),
-        i32("8").alias("scheme"),
-        F.when(rt.isin(*ROW_TYPES), var_lengths).alias("var_lengths"),
-        F.expr("substring(value, cast(r.off + r.hdr + 1 as int), r.pay)").alias("payload"),
-    )
+    records = cut(segments.select("source", "first_seq", "value"), "value", _log_records, _RECORD)
+    seq = F.coalesce("_seq", F.col("first_seq") + F.col("_place"))
+    return records.select("source", seq.alias("seq"), *[n for n in _RECORD.names if not n.startswith("_")])
 
 
 # ---------------------------------------------------------------- replicas

@@ -6,25 +6,29 @@ the byte order of the header fields, then records of a 16-byte header
 (seconds, microseconds, captured length, original length) followed by the
 frame bytes.
 
-All decoding happens in Spark SQL expressions over the hex text of the
-value: the record walk and the RADIUS attribute walk are ``aggregate`` folds
-over a bounded ``sequence``, so a capture is decoded in the task that read
-it, with no shuffle and no Python.  Nothing here is ordered across rows;
-``(msg_id, rec_no)`` identifies a packet.
+A cursor cuts a capture into its packets in the task that read it, in time that
+grows in proportion to the capture.  Packets are then decoded in Spark SQL
+expressions; the walk over RADIUS attributes is an ``aggregate`` fold over a
+bounded ``sequence``, as one packet holds few.  Nothing here is ordered across
+rows; ``(msg_id, rec_no)`` identifies a packet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from skein.functions.cutting import cut
 from skein.functions.plan import materialize
-from skein.functions.binary import be_uint, dotted, fits, hex_pairs, mac, slice_hex, uint
+from skein.functions.binary import be_uint, dotted, fits, hex_pairs, mac, slice_hex
 
-PCAP_MAGIC = "A1B2C3D4"  # classic pcap magic, as written by a big-endian writer
-PCAP_MAGIC_SWAPPED = "D4C3B2A1"  # the same magic read from a little-endian file
+# The magic number of a classic pcap file, as a big-endian and as a little-endian writer leaves it.
+BYTE_ORDERS = {bytes.fromhex("A1B2C3D4"): ">", bytes.fromhex("D4C3B2A1"): "<"}
+FILE_HEADER = 24
 
 ETHERTYPE_IPV4 = 0x0800
 VLAN_TPIDS = ("8100", "9100")  # 802.1Q and QinQ tag protocol ids, as hex
@@ -37,58 +41,45 @@ AVP_NAS_IP_ADDRESS = 4
 # Largest allow-list that is turned into a literal array; longer lists are joined.
 MAX_LITERAL_ADDRESSES = 10_000
 
-_RECS_TYPE = "array<struct<off:bigint,cap_len:bigint>>"
+_RECORD = StructType([
+    StructField("rec_no", IntegerType()), StructField("link_type", IntegerType()), StructField("_micros", LongType()),
+    StructField("cap_len", IntegerType()), StructField("orig_len", IntegerType()), StructField("_file_header", BinaryType()),
+    StructField("_record", BinaryType()),
+])
 _AVPS_TYPE = "array<struct<type:int,length:int,off:bigint>>"
 
 
-def pcap_records(df: DataFrame, value: str = "value", key: str = "msg_id") -> DataFrame:
+def _packets(capture: memoryview) -> Iterator[tuple]:
+    """Link type, time in microseconds, lengths, file header and record bytes of each complete record."""
+    order = BYTE_ORDERS.get(bytes(capture[:4]))
+    if order is None or len(capture) < FILE_HEADER:
+        return
+    (link_type,) = struct.unpack_from(order + "i", capture, 20)
+    header, at = struct.Struct(order + "IIIi"), FILE_HEADER
+    while at + header.size <= len(capture):
+        seconds, micros, captured, original = header.unpack_from(capture, at)
+        end = at + header.size + captured
+        if end > len(capture):
+            return
+        yield (
+            link_type if link_type >= 0 else None, seconds * 1_000_000 + micros, captured,
+            original if original >= 0 else None, bytes(capture[:FILE_HEADER]), bytes(capture[at:end]),
+        )
+        at = end
+
+
+def pcap_records(df: DataFrame, value: str = "value") -> DataFrame:
     """One row per complete pcap record of each capture, in file order.
 
     Adds ``rec_no`` (0-based), ``link_type``, ``ts``, ``cap_len``, ``orig_len``
-    and ``frame``; keeps ``key`` and the original ``value``.  Unknown magic,
+    and ``frame`` to the columns of ``df`` other than ``value``.  Unknown magic,
     NULL or empty values give no rows; a record cut short by the end of the
     value ends the walk.
     """
-    hx = value
-    little = "_pc_little"
-
-    def cap_len(off: str) -> str:
-        return uint(hx, f"{off} + 8", 4, little)
-
-    walk = f"""
-      aggregate(
-        if(_pc_n >= 1, sequence(1, _pc_n), cast(array() as array<int>)),
-        named_struct('pos', cast(24 as bigint), 'done', false, 'recs', cast(array() as {_RECS_TYPE})),
-        (acc, i) -> if(acc.done, acc,
-          if({fits(hx, 'acc.pos', 16)} and {fits(hx, f'acc.pos + 16', cap_len('acc.pos'))},
-             named_struct('pos', acc.pos + 16 + {cap_len('acc.pos')}, 'done', false,
-                          'recs', array_append(acc.recs,
-                              named_struct('off', acc.pos, 'cap_len', {cap_len('acc.pos')}))),
-             named_struct('pos', acc.pos, 'done', true, 'recs', acc.recs))),
-        acc -> acc.recs)
-    """
-    magic = F.hex(F.substring(value, 1, 4))
-    recs = (
-        df.where(F.col(value).isNotNull() & magic.isin(PCAP_MAGIC, PCAP_MAGIC_SWAPPED))
-        .withColumn("_pc_little", magic == PCAP_MAGIC_SWAPPED)
-        .withColumn("_pc_n", F.expr(f"cast(floor((octet_length({value}) - 24) / 16) as int)"))
-        .withColumn("link_type", F.expr(f"try_cast({uint(hx, '20', 4, little)} as int)"))
-        .select("*", F.posexplode(F.expr(walk)).alias("rec_no", "_pc_rec"))
-    )
-    off = "_pc_rec.off"
-    return recs.select(
-        *[c for c in df.columns],
-        F.col("rec_no").cast("int").alias("rec_no"),
-        "link_type",
-        F.expr(
-            f"timestamp_micros({uint(hx, off, 4, '_pc_little')} * 1000000"
-            f" + {uint(hx, f'{off} + 4', 4, '_pc_little')})"
-        ).alias("ts"),
-        F.col("_pc_rec.cap_len").cast("int").alias("cap_len"),
-        F.expr(f"try_cast({uint(hx, f'{off} + 12', 4, '_pc_little')} as int)").alias("orig_len"),
-        F.expr(f"substring({value}, cast({off} + 17 as int), cast(_pc_rec.cap_len as int))").alias("frame"),
-        F.expr(f"substring({value}, 1, 24)").alias("_file_header"),
-        F.expr(f"substring({value}, cast({off} + 1 as int), cast(16 + _pc_rec.cap_len as int))").alias("_record"),
+    known = df.where(F.substring(value, 1, 4).isin(*BYTE_ORDERS))
+    return cut(known, value, lambda capture: ((i, *p) for i, p in enumerate(_packets(capture))), _RECORD).select(
+        *[c for c in df.columns if c != value], "rec_no", "link_type", F.timestamp_micros("_micros").alias("ts"), "cap_len", "orig_len",
+        F.expr("substring(_record, 17)").alias("frame"), "_file_header", "_record",
     )
 
 
