@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_routed(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -24,11 +25,19 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
-def write_routed_to_kafka(df: DataFrame, servers: str, checkpoint: str | None = None) -> None:
-    """Send routed events to Kafka, one record per event with no key (needs the Kafka connector)."""
+def write_routed_to_kafka(df: DataFrame, servers: str, checkpoint: str | None = None) -> StreamingQuery | None:
+    """Send routed events to Kafka, one record per event with no key (needs the Kafka connector).
+
+    A stream is sent continuously, with its offsets in ``checkpoint``; the running
+    query is returned.  Delivery with a topic for refused messages and
+    without repeats is in :mod:`skein.streaming.delivery`.
+    """
     out = df.select("topic", "value")
-    writer = out.write.format("kafka").option("kafka.bootstrap.servers", servers)
-    writer.save()
+    if df.isStreaming:
+        sink = out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+        return sink.option("checkpointLocation", checkpoint).start()
+    out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    return None
 
 
 def bulk_lines(df: DataFrame, index: str, id_col: str) -> DataFrame:
