@@ -214,10 +214,13 @@ def mixed(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = T
     rates = document_rates(documents, quality_domains(labels), targets, least=1.0)
     chance = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("rate")), F.lit(1_000_000)) / 1_000_000
     times = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    more = rates.select("doc_id", "text_key", times.alias("times")).where("times > 1").distinct()
-    joined = documents.withColumn("text_key", F.xxhash64("text")).join(more, ["doc_id", "text_key"], "left")
-    copies = F.explode(F.array_repeat(F.lit(1), F.coalesce("times", F.lit(1))))
-    return joined.select(*documents.columns, copies.alias("_copy")).drop("_copy")
+    more = rates.select("doc_id", "text_key", times.alias("times")).where("times > 1").distinct().alias("more")
+    # The documents stay one column, so that none of theirs can clash with those added here.
+    whole = documents.select(F.struct("*").alias("document"))
+    key = F.struct("document.doc_id", F.xxhash64("document.text"))
+    joined = whole.join(more, key == F.struct("more.doc_id", "more.text_key"), "left")
+    copies = F.explode(F.array_repeat(F.lit(1), F.coalesce("more.times", F.lit(1))))
+    return joined.select("document", copies.alias("copy")).select("document.*")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

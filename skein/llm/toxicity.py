@@ -1,10 +1,11 @@
 """Toxicity scores from a linear model over character n-grams, scaled by naive Bayes log-count ratios.
 
 Features are the n-grams of each whole text, hashed into a fixed number of
-cells and counted once per text.  Counting runs over every labelled row; each
-task adds up its rows before anything is shuffled.  The weights are then fitted
-by logistic regression on a bounded sample of the labelled rows, using the
-cells whose log-count ratio separates the classes best.
+cells and counted once per text.  The model learns from a bounded sample of the
+labelled rows, chosen by their ids before any text is read: it counts the cells
+of both classes there and fits weights by logistic regression, using the cells
+whose log-count ratio separates the classes best.  Scores are then shifted so that
+the threshold lies where rows kept back from the fit are told apart best.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from skein.plans.common import table
 LENGTHS = (4, 5, 6)
 CELLS = 1 << 18
 FEATURES = 1024
-#: Labelled rows used to fit the weights: those with the lowest hashes of their ids, per class.
-SAMPLE_PER_CLASS = 4000
+#: Labelled rows to learn from: those with the lowest hashes of their ids, per class.
+SAMPLE_PER_CLASS = 8000
 THRESHOLD = 0.7
+#: Parts of the sample that are kept back in turn to place the threshold.
+FOLDS = 3
+#: How many missed toxic texts, as a share of theirs, weigh as much as the same share of clean texts taken for toxic.
+FALSE_ALARM = 2
 
 _SEPARATORS = bytes(b for b in range(128) if not (65 <= b <= 90 or 97 <= b <= 122))
 
@@ -113,12 +118,34 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 200)
     return w[:-1], float(w[-1])
 
 
-def train(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> Model:
-    """Fit a model to ``labelled(doc_id, text, label)`` with labels 0 and 1.
+def _cut(scores: np.ndarray, y: np.ndarray) -> float:
+    """Where to part scores so that few of class 1 lie below and few of class 0 above, which count ``FALSE_ALARM`` times."""
+    order = np.argsort(scores)
+    scores, y = scores[order], y[order]
+    below = FALSE_ALARM * np.cumsum(y == 0) / (y == 0).sum() - np.cumsum(y == 1) / (y == 1).sum()
+    best = int(below[:-1].argmax())
+    return float(scores[best] + scores[best + 1]) / 2
+
+
+def _fit_to_threshold(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of the fit to all rows, with the bias such that the best cut has the score ``THRESHOLD``."""
+    weights, bias = _fit(x, y)
+    fold = np.arange(len(y)) % FOLDS
+    if min(np.bincount(y[fold != k], minlength=2).min() for k in range(FOLDS)) < 1:
+        return weights, bias
+    kept_back = np.zeros(len(y))
+    for k in range(FOLDS):
+        w, b = _fit(x[fold != k], y[fold != k])
+        kept_back[fold == k] = x[fold == k] @ w + b
+    return weights, bias - _cut(kept_back, y) + np.log(THRESHOLD / (1 - THRESHOLD))
+
+
+def train(labelled: DataFrame) -> Model:
+    """Fit a model to ``labelled(text, label)`` with labels 0 and 1, a sample of bounded size.
 
     With rows of one label only, every text scores near that label; with none, 0.5.
     """
-    labelled = stored(labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")), "labelled-texts")
+    labelled = stored(labelled.select("text", F.col("label").cast("int").alias("label")), "labelled-texts")
     totals = (
         labelled.mapInArrow(_class_counts, "cell int, label int, n long")
         .groupBy("cell").pivot("label", [0, 1]).agg(F.sum("n")).na.fill(0).toDF("cell", "n0", "n1")
@@ -140,34 +167,30 @@ def train(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> Mode
             has = np.split(which.astype(np.int32), np.searchsorted(row, np.arange(1, rows.num_rows)))
             yield pa.RecordBatch.from_arrays([rows.column("label"), pa.array(has, pa.list_(pa.int32()))], ["label", "has"])
 
-    order = F.xxhash64("doc_id")
-    sample = labelled.where("label = 0").orderBy(order).limit(sample_per_class).union(
-        labelled.where("label = 1").orderBy(order).limit(sample_per_class)
-    )
-    rows = sample.mapInArrow(features, "label int, has array<int>").toArrow()
+    rows = labelled.mapInArrow(features, "label int, has array<int>").toArrow()
     x = np.zeros((rows.num_rows, len(chosen)), np.float32)
     for i, has in enumerate(rows.column("has").to_pylist()):
         x[i, has] = ratio[has]
-    weights, bias = _fit(x, rows.column("label").to_numpy())
+    weights, bias = _fit_to_threshold(x, rows.column("label").to_numpy())
     return Model(chosen, weights * ratio, bias)
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """Add ``score`` (0 to 1, higher: more likely toxic) to ``documents(text)``.
+def score(documents: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Add a column (0 to 1, higher: more likely toxic) to ``documents(text)``, which must not have one of that name.
 
     NULL and empty texts have no features and get the score of the bias.
     """
-    names = [c for c in documents.columns if c != "score"]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(names).schema)
+    names = documents.columns
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, at in T.blocks(batches, "text"):
             row, which = _presence(model.cells, raw, at)
             total = np.bincount(row, model.weights[which], minlength=rows.num_rows) + model.bias
             out = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(out)], [*names, "score"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(out)], [*names, name])
 
-    return documents.select(names).mapInArrow(run, f"{fields}, score double")
+    return documents.mapInArrow(run, f"{fields}, `{name}` double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -175,10 +198,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their ``toxic`` label; rows held out, without label or with one other than 0 or 1 are left out."""
+def training_rows(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """``(text, label)`` of at most ``per_class`` ids of each ``toxic`` label, 0 and 1.
+
+    Rows held out, without label or with another one are left out.  Ids are
+    chosen first and are few, so only their texts leave the scan.
+    """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
-    return documents.select("doc_id", "text").join(known.dropDuplicates(["doc_id"]), "doc_id")
+    known = known.dropDuplicates(["doc_id"]).join(documents.select("doc_id"), "doc_id", "left_semi")
+    first = [known.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
+    return documents.select("doc_id", "text").join(F.broadcast(first[0].union(first[1])), "doc_id").select("text", "label")
 
 
 def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -193,8 +222,11 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without the rows predicted to be toxic."""
-    scored = score(documents, train(training_rows(documents, labels)))
-    return scored.where(F.col("score") < THRESHOLD).select(documents.columns)
+    name = "score"
+    while name.lower() in (c.lower() for c in documents.columns):
+        name += "_"
+    scored = score(documents, train(training_rows(documents, labels)), name)
+    return scored.where(F.col(name) < THRESHOLD).select(documents.columns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
