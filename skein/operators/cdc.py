@@ -592,6 +592,49 @@ def cdc_records(segments: DataFrame) -> DataFrame:
     return records.select("source", seq.alias("seq"), *[n for n in _RECORD.names if not n.startswith("_")])
 
 
+# ------------------------------------------------------------------- audit
+
+def value_audit(log: DataFrame, tables: DataFrame, chunk_span: int = 1 << 16) -> DataFrame:
+    """Who changed which value of which captured table, when, from what to what.
+
+    One row for each committed record and column whose old and new value differ.
+    Old values of an update come from the before-image right before it in its
+    transaction; without one they count as NULL.  ``user_id`` is that of the
+    BEGIN that opened the transaction.  Long transactions and ids
+    that are used all through the log are spread over many tasks, as in
+    :func:`transaction_context`.
+    """
+    rt, chunk = F.col("rec_type"), F.floor(F.col("seq") / chunk_span)
+    steps = fill_within(
+        log.select("source", "seq", "rec_type", "txn_id", "table_id", "epoch_s", "user_id", "row"), ["source", "txn_id"], "seq",
+        last_before={"control": F.when(rt.isin(*CONTROL_TYPES), rt), "last": F.struct("rec_type", "table_id", "row")},
+        first_after={"end": F.when(rt.isin(COMMIT, ROLLBACK), F.struct("rec_type", "epoch_s"))}, chunk=chunk,
+    )
+    is_open = F.coalesce(F.col("control") == BEGIN, F.lit(False))
+    steps = fill_within(
+        steps.where((rt == BEGIN) & ~is_open | rt.isin(INSERT, DELETE, UPDAFT) & is_open & (F.col("end.rec_type") == COMMIT)),
+        ["source", "txn_id"], "seq", last_before={"opened": F.when(rt == BEGIN, F.struct("user_id"))}, chunk=chunk,
+    )
+    captured = bounded_broadcast(tables.select("table_id", "table_name", "columns").dropDuplicates(["table_id"]))
+    before_image = F.when((F.col("last.rec_type") == UPDBEF) & (F.col("last.table_id") == F.col("table_id")), F.col("last.row"))
+    images = steps.where(rt != BEGIN).join(captured, "table_id").select(
+        "source", "seq", "table_id", "table_name", op_name().alias("op"), "opened.user_id",
+        F.timestamp_seconds("end.epoch_s").alias("changed_at"), "columns",
+        F.when(rt == DELETE, F.col("row")).when(rt == UPDAFT, before_image).alias("old"), F.when(rt != DELETE, F.col("row")).alias("new"),
+    )
+    none = F.array().cast("array<string>")
+    names = F.array_union(F.coalesce(F.map_keys("old"), none), F.coalesce(F.map_keys("new"), none))
+    values = F.transform(names, lambda n: F.struct(
+        n.alias("column_name"), F.try_element_at("old", n).alias("old_value"), F.try_element_at("new", n).alias("new_value")
+    ))
+    wanted = F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]) & (
+        F.col("columns").isNull() | F.array_contains("columns", v["column_name"])
+    ))
+    return images.withColumn("value", F.explode(wanted)).select(
+        "source", "seq", "value.column_name", "table_id", "table_name", "op", "user_id", "changed_at", "value.old_value", "value.new_value"
+    )
+
+
 # ---------------------------------------------------------------- replicas
 
 def keyed_changes(log: DataFrame, tables: DataFrame, keys: Mapping[int, Sequence[str]]) -> DataFrame:
