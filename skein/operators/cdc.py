@@ -658,6 +658,7 @@ def keyed_changes(log: DataFrame, tables: DataFrame, keys: Mapping[int, Sequence
         .withColumn("_key", F.when(F.col("rec_type") != TRUNCATE, key))
         .select(
             "source", "table_id", "table_name", "rec_type", F.struct(F.col("term_seq").alias("commit_seq"), "seq").alias("at"),
+            F.col("term_epoch_s").alias("commit_epoch_s"),
             F.when(~F.exists("_key", lambda v: v.isNull()), F.col("_key")).alias("key"),
             F.when(F.col("columns").isNull(), F.col("row"))
             .otherwise(F.map_filter("row", lambda k, v: F.array_contains(F.col("columns"), k))).alias("row"),
@@ -686,3 +687,29 @@ def current_rows(changes: DataFrame) -> DataFrame:
             "source", "table_id", "r.table_name", F.array_join("key", "|").alias("row_key"), "at.commit_seq", "at.seq", "r.row"
         )
     )
+
+
+def row_history(changes: DataFrame, chunk_span: int = 1 << 16) -> DataFrame:
+    """Every version of every row in :func:`keyed_changes`, with the commits between which it was valid.
+
+    A transaction shows as a whole, so only a key's last record in it counts.  A version ends
+    with the next commit that touches its key or empties its table.  Keys and
+    tables that change all through the log are spread over many tasks by log position.
+    """
+    commit = F.struct(F.col("at.commit_seq").alias("seq"), F.col("commit_epoch_s").alias("epoch_s"))
+    chunk = F.floor(F.col("at.commit_seq") / chunk_span)
+    last = changes.where(F.col("key").isNotNull()).groupBy("source", "table_id", "key", F.col("at.commit_seq").alias("_commit")).agg(
+        F.max("at").alias("at"), F.max_by(F.struct("table_name", "rec_type", "row", "commit_epoch_s"), "at").alias("r")
+    ).select("source", "table_id", "key", "at", "r.*")
+    touched = fill_within(last, ["source", "table_id", "key"], "at", first_after={"touched": commit}, chunk=chunk)
+    emptied = changes.where(F.col("rec_type") == TRUNCATE).select("source", "table_id", "at", "rec_type", "commit_epoch_s")
+    versions = fill_within(
+        touched.where(F.col("rec_type").isin(INSERT, UPDAFT)).unionByName(emptied, allowMissingColumns=True),
+        ["source", "table_id"], "at", first_after={"emptied": F.when(F.col("rec_type") == TRUNCATE, commit)}, chunk=chunk,
+    ).where((F.col("rec_type") != TRUNCATE) & ~F.coalesce(F.col("emptied.seq") == F.col("at.commit_seq"), F.lit(False)))
+    end = F.least("touched", "emptied")
+    return versions.select(
+        "source", "table_id", "table_name", F.array_join("key", "|").alias("row_key"), "at.commit_seq", "at.seq",
+        F.timestamp_seconds("commit_epoch_s").alias("valid_from"), end["seq"].alias("end_commit_seq"),
+        F.timestamp_seconds(end["epoch_s"]).alias("valid_to"), "row",
+    )
