@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions import hl7text as T
+from skein.functions.sizing import bounded_broadcast
 from skein.operators.hl7 import with_segments
 
 
@@ -128,3 +129,39 @@ def surviving_identifiers(merges: DataFrame, written: Callable[[DataFrame], Data
             (F.col("merges") + F.coalesce("more", F.lit(0))).alias("merges"),
         ))
         reach *= 2
+
+
+def patient_master(messages: DataFrame, survivors: DataFrame) -> DataFrame:
+    """One row per patient that is left after all merges, with the latest details and all identifiers merged into it.
+
+    ``survivors`` comes from :func:`surviving_identifiers`.  Every PID segment with
+    an identifier is a sighting of its patient; each detail comes from the latest
+    one that has it.  Tasks reduce their own sightings first, so a patient seen very often is
+    no burden on one of them.
+    """
+    born = F.substring(_decoded(_field(7)), 1, 8)
+    seen = _once(
+        _exploded(messages, ("PID",)).select(
+            "msg_id", "seg_no", "received_at", _component(_field(3), 1).alias("id"),
+            _component(_field(5), 1).alias("family_name"), _component(_field(5), 2).alias("given_name"),
+            F.when(born.rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(born, F.lit("yyyyMMdd"))).cast("date").alias("birth_date"),
+            _decoded(_field(8)).alias("sex"),
+        )
+    ).where(F.col("id").isNotNull())
+    merged = survivors.where(F.col("survivor_id").isNotNull()).select("retired_id", "survivor_id")
+    placed = seen.join(bounded_broadcast(merged), F.col("id") == F.col("retired_id"), "left").withColumn(
+        "patient_id", F.coalesce("survivor_id", "id")
+    )
+
+    def latest(name: str) -> Column:
+        when = F.struct("received_at", "msg_id", "seg_no")
+        return F.max_by(name, F.when(F.col(name).isNotNull(), when)).alias(name)
+
+    patients = placed.groupBy("patient_id").agg(
+        *[latest(name) for name in ("family_name", "given_name", "birth_date", "sex")],
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"), F.countDistinct("msg_id").alias("messages"),
+    )
+    others = merged.groupBy(F.col("survivor_id").alias("patient_id")).agg(F.array_sort(F.collect_list("retired_id")).alias("other_ids"))
+    return patients.join(others, "patient_id", "left").withColumn(
+        "other_ids", F.coalesce("other_ids", F.array().cast("array<string>"))
+    )

@@ -179,3 +179,8 @@ def hl7_patient_merges(spark, data_dir, out_dir: str | None = None):
         return spark.read.parquet(path)
 
     return R.surviving_identifiers(R.latest_merges(_messages(spark, data_dir)), written)
+
+
+def hl7_patient_master(spark, data_dir, out_dir: str | None = None):
+    """Every patient with current details and all identifiers that were merged into theirs."""
+    return R.patient_master(_messages(spark, data_dir), hl7_patient_merges(spark, data_dir, out_dir))
