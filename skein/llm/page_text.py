@@ -1,14 +1,14 @@
 """Main text of web pages.
 
 A page is read as a stream of blocks.  Where it marks its article or main
-part, that part is the text, less anything in it that is marked as a menu,
-notice, advert, form or comment.  Where it marks none, text that repeats
-across the pages of its host is taken for boilerplate: every span of
-``SPAN_WORDS`` words that also stands in another page of the host is removed
-and the unique runs stay, so copied passages of articles are lost there too.
-That comparison counts hashes of all such spans of a host.
-
-Marked articles keep what repeats: a copied article is no boilerplate.
+part, that part is taken, less anything in it that is marked as a menu,
+notice, advert, form or comment; otherwise the whole page is taken, less the
+same.  The texts of each site are then compared by sorting their suffixes (see
+:mod:`skein.llm.site_text`), and runs of words that most of them share are
+removed.  Passages that a few pages copy from each other stay.
+
+Marked parts are compared with marked parts only.  A mark is good evidence, so
+it takes more pages to overrule it.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ import html
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.store import stored
+from skein.llm.site_text import without_templates
 from skein.plans.common import table
 
-SPAN_WORDS = 8
+#: Different texts of a site that a run of words must stand in to be removed, without and with a marked main part.
+LEAST, LEAST_MARKED = 2, 20
 
 #: Elements whose content is not text, up to their end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object"}
@@ -122,55 +122,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space and blocks are joined by line
     feeds.  A page that is NULL, empty or has no text gives an empty text.
-    Repeated rows give repeated results, and copies under one page_id are no
-    reason to remove anything.
+    Repeated rows give repeated results, and copies of a text are no reason to
+    remove anything.
     """
-    read = stored(
-        pages.select("page_id", "url", "html").mapInArrow(_read_pages, "page_id long, url string, marked boolean, text string"),
-        "page-texts",
-    )
-    # Unmarked pages: every span of words of each host.
+    read = pages.select("page_id", "url", "html").mapInArrow(_read_pages, "page_id long, url string, marked boolean, text string")
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#:]+)", 1), F.lit(""))
-    words = (
-        read.where("not marked").select("page_id", F.xxhash64("text").alias("key"), host.alias("host"), F.split("text", r"[ \n]").alias("w"))
-        .where(F.size("w") >= SPAN_WORDS)
-    )
-    suffixes = words.select(
-        "page_id", "key", "host",
-        F.posexplode(F.transform(
-            F.sequence(F.lit(1), F.size("w") - SPAN_WORDS + 1), lambda i: F.xxhash64(F.slice("w", i, F.lit(SPAN_WORDS)))
-        )).alias("pos", "suffix"),
-    )
-    repeated = suffixes.groupBy("host", "suffix").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a != b")
-    covered = (
-        suffixes.join(repeated, ["host", "suffix"]).groupBy("page_id", "key").agg(F.collect_set("pos").alias("spans"))
-    )
-
-    @F.pandas_udf("string")
-    def unique_runs(text, spans):
-        import pandas as pd
-
-        def one(t: str, starts) -> str:
-            blocks = [b.split(" ") for b in t.split("\n")]
-            gone = np.zeros(sum(map(len, blocks)), bool)
-            for s in starts:
-                gone[s : s + SPAN_WORDS] = True
-            at, out = 0, []
-            for b in blocks:
-                kept = " ".join(w for w, g in zip(b, gone[at : at + len(b)]) if not g)
-                at += len(b)
-                if kept:
-                    out.append(kept)
-            return "\n".join(out)
-
-        return pd.Series([one(t, s) for t, s in zip(text, spans)], dtype=object)
-
-    plain = read.where("not marked").withColumn("key", F.xxhash64("text")).join(covered, ["page_id", "key"], "left")
-    cleaned = plain.where("spans is null").select("page_id", "url", "text").union(
-        plain.where("spans is not null").select("page_id", "url", unique_runs("text", "spans"))
+    compared = read.select(
+        "page_id", "url", F.xxhash64(host, "marked").alias("site"),
+        F.when(F.col("marked"), LEAST_MARKED).otherwise(LEAST).alias("least"), "text",
     )
-    whole = read.where("marked").select("page_id", "url", "text").union(cleaned)
-    return whole.withColumn("n_chars", F.length("text").cast("long"))
+    return without_templates(compared).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:

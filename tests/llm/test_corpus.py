@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skein.llm import (
-    decontamination, licences, mixing, page_text, repeated_spans, similarity_join, threads, token_files, toxicity, vector_search,
+    decontamination, licences, mixing, page_text, repeated_spans, similarity_join, site_text, threads, token_files, toxicity,
+    vector_search,
 )
 
 WORDS = "the of and tin copper lamp river stone glass ünder été bird seven eight moss rope field cloud paper night".split()
@@ -215,6 +216,60 @@ def test_page_text(spark):
     ])
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_text_that_most_pages_of_a_site_share(spark, coalesce):
+    """Made-up sites, with and without marked articles, against a count of every run of words."""
+    r = random.Random(4)
+    pages = []
+    for site, n, tags in [("a", 90, "<div>{}</div>"), ("b", 90, "<article>{}</article>"), ("c", 12, "<article>{}</article>"), ("d", 5, "<div>{}</div>"), ("e", 1, "<div>{}</div>")]:
+        notice, story, rare = prose(ord(site), 25), prose(1000 + ord(site), 40), prose(2000 + ord(site), 12)
+        for i in range(n):
+            blocks = [prose(r.randrange(10**6), r.randrange(1, 60)) for _ in range(3)]
+            if r.random() < 0.7:
+                blocks[1] += " " + notice
+            if r.random() < 0.3:
+                blocks.insert(1, story)  # a copied passage, which stays
+            if i % 2:
+                blocks.append(rare)
+            pages.append((len(pages), f"http://{site}.example/{i}", tags.format("".join(f"<p>{b}</p>" for b in blocks))))
+        pages += [(len(pages) + i, *pages[-1][1:]) for i in range(n)]  # copies of one page
+
+    want, removed = {}, set()
+    for site in "abcde":
+        texts = {i: [b.split() for b in re.findall("<p>(.*?)</p>", h)] for i, u, h in pages if u.startswith(f"http://{site}.")}
+        different = {" ".join(sum(t, [])) for t in texts.values()}
+        spans = lambda words: [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        found = [s for t in different for s in set(spans(t.split()))]
+        count = {s: 0 for s in found}
+        for s in found:
+            count[s] += 1
+        least = 20 if site in "bc" else 2
+        for i, blocks in texts.items():
+            gone = {k + j for k, s in enumerate(spans(sum(blocks, []))) if count[s] >= least and 2 * count[s] > len(different) for j in range(8)}
+            place = iter(range(10**6))
+            kept = [" ".join(w for w in b if next(place) not in gone) for b in blocks]
+            want[i] = "\n".join(b for b in kept if b)
+            removed |= {site} if gone else set()
+    assert removed == {"a", "b", "d"}
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.page_id: r.text for r in got} == want and len(got) == len(pages)
+
+
+def test_suffix_array():
+    r = random.Random(5)
+    words = [r.randrange(3) for _ in range(300)]
+    for depth in (1, 3, 8):
+        order, rank = site_text.suffix_array(np.array(words, np.uint64), depth)
+        heads = [tuple(words[i : i + depth]) for i in range(len(words))]
+        assert order.tolist() == sorted(range(len(words)), key=lambda i: (heads[i], i))
+        assert rank[order].tolist() == [sorted(set(heads)).index(heads[i]) for i in order]
+
+
 def test_token_files_round_trip(documents, texts, empty):
     from tokenizers import Tokenizer
 
