@@ -125,6 +125,14 @@ def test_files_and_lines(spark, tmp_path):
     assert [r.line for r in files.read_text_lines(spark, str(tmp_path / "sub")).collect()] == ["a", "", "b\rc"]
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for i in range(1500):
+        (tmp_path / f"{i}.hl7").write_bytes(b"x" * (i % 5 + 1))
+    got = files.read_message_files(spark, str(tmp_path))
+    assert got.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {r.file_name: bytes(r.value) for r in got.collect()} == {f"{i}.hl7": b"x" * (i % 5 + 1) for i in range(1500)}
+
+
 def test_topic_records(spark):
     rows = [("t", 0, 5, NOON, b"k", b"\x00\xff"), ("t", 0, 6, NOON, None, None)]
     records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary")
