@@ -137,6 +137,34 @@ def test_large_groups_are_compared_by_string_hashes(documents, monkeypatch):
     assert sorted((r.doc_id, bytes(r.kept)) for r in repeated_spans.remove_repeated(documents).collect()) == usual
 
 
+def test_frequent_strings_are_not_gathered(spark, documents, monkeypatch):
+    """A line that fills many texts, made up for the test: its anchors stay in the tasks that found them."""
+    usual = sorted((r.doc_id, bytes(r.kept)) for r in repeated_spans.remove_repeated(documents, 40).collect())
+    monkeypatch.setattr(repeated_spans, "FREQUENT", 3)
+    for group in (repeated_spans.GROUP, 2):
+        monkeypatch.setattr(repeated_spans, "GROUP", group)
+        assert sorted((r.doc_id, bytes(r.kept)) for r in repeated_spans.remove_repeated(documents, 40).collect()) == usual
+
+    tables = {}
+    stored = repeated_spans.stored
+
+    def watched(df, name):
+        tables[name] = stored(df.withColumn("task", F.spark_partition_id()), name)
+        return tables[name].drop("task")
+
+    monkeypatch.setattr(repeated_spans, "stored", watched)
+    monkeypatch.setattr(repeated_spans, "FREQUENT", 1000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.range(64, numPartitions=8).select(F.col("id").alias("doc_id"), F.expr("repeat('-- cut here --\n', 400)").alias("text"))
+        assert {bytes(r.kept) for r in repeated_spans.remove_repeated(lines).collect()} == {b""}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sizes = [r["count"] for r in tables["repeated-anchors"].groupBy("task").count().collect()]
+    assert sum(sizes) > 2000 and max(sizes) < sum(sizes) / 4
+
+
 def test_contaminated_documents(spark, documents, texts, empty):
     words = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     items = [(1, " ".join(texts[45][1].split()[30:60])), (2, "one, TWO"), (3, None), (4, "!"), (11, "seven eight moss"), (2, "one two"), (None, "a")]
